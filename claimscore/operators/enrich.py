@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimscore.config import DEFAULT, Scope
 from claimscore.functions.columns import event_kind
+from claimscore.operators.claims import CLAIMS_CTE
 from claimscore.operators.scope import select_book
 
 FILE_COLUMNS = ("file_id", "claim_id", "contract_id", "loss_date", "app_code", "carrier_code", "partition_month")
@@ -322,3 +323,42 @@ SELECT legal_unit_id,
   min(created_date) AS first_created_date, count(*) AS row_count
 FROM registry GROUP BY legal_unit_id
 """
+
+WITH_GUARANTEE_SQL = f"""
+WITH {CLAIMS_CTE}, {GUARANTEED_CTE}
+SELECT * FROM guaranteed
+"""
+
+FILES_WITH_CONTRACTS_SQL = f"WITH {FILES_CONTRACTS_CTE} SELECT * FROM files_contracts"
+
+FILES_WITH_PAYMENTS_SQL = f"WITH {FILES_CONTRACTS_CTE}, {FILES_PAYMENTS_CTE} SELECT * FROM files_payments"
+
+WITH_COMPANY_SQL = f"WITH {FILES_CONTRACTS_CTE}, {FILES_PAYMENTS_CTE}, {WITH_COMPANY_CTE} SELECT * FROM with_company"
+
+CLAIM_TIMELINE_SQL = (
+    f"WITH {FILES_CONTRACTS_CTE}, {FILES_PAYMENTS_CTE}, {WITH_COMPANY_CTE}, {TIMELINE_CTE} SELECT * FROM timeline"
+)
+
+TIMELINED_PREFIX = (
+    f"{CLAIMS_CTE}, {GUARANTEED_CTE}, {FILES_CONTRACTS_CTE}, {FILES_PAYMENTS_CTE}, {WITH_COMPANY_CTE}, "
+    f"{TIMELINE_CTE}, {TIMELINED_CTE}"
+)
+
+WITH_TIMELINE_SQL = f"WITH {TIMELINED_PREFIX} SELECT * FROM timelined"
+
+WITH_HEADCOUNT_SQL = f"WITH {TIMELINED_PREFIX}, {HEADCOUNT_CTE}, {ENRICHED_CTE} SELECT * FROM enriched"
+
+WITH_PORTFOLIO_SQL = f"""
+WITH {TIMELINED_PREFIX}, {UNITS_CTE}
+SELECT t.*, u.legal_unit_id, u.postal_code FROM timelined t LEFT JOIN units u ON t.contract_id = u.contract_id
+"""
+
+WITH_REGISTRY_SQL = f"WITH {TIMELINED_PREFIX}, {EMPLOYER_CTE} SELECT * FROM employer"
+
+WITH_LATEST_CONTRACT_DATES_SQL = f"""
+WITH {CLAIMS_CTE}, {GUARANTEED_CTE}, latest AS ({LATEST_CONTRACT_DATES_SQL})
+SELECT g.*, l.effective_date, l.amended_date,
+  CAST(l.effective_date - g.loss_date AS INTEGER) AS inception_delay,
+  CAST(l.amended_date - g.loss_date AS INTEGER) AS amendment_delay
+FROM guaranteed g LEFT JOIN latest l ON g.contract_id = l.contract_id
+"""

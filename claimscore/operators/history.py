@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscore.functions.columns import PERSON, person_known
+from claimscore.operators.claims import CLAIMS_CTE
 
 
 def person_claims(claims: DataFrame) -> DataFrame:
@@ -96,3 +97,36 @@ def person_contract_firsts(claims: DataFrame) -> DataFrame:
             ).alias("first")
         )
     )
+
+
+KNOWN_PERSON_SQL = "last_name IS NOT NULL AND first_name IS NOT NULL AND birth_date IS NOT NULL"
+
+PERSON_CLAIMS_SQL = f"""
+WITH {CLAIMS_CTE}, items AS (
+  SELECT DISTINCT last_name, first_name, birth_date, claim_id, loss_date, guarantee_code FROM claims
+)
+SELECT last_name, first_name, birth_date,
+  list({{'claim_id': claim_id, 'loss_date': loss_date, 'guarantee_code': guarantee_code}}
+       ORDER BY loss_date NULLS FIRST, claim_id NULLS FIRST, guarantee_code NULLS FIRST) AS claims,
+  CAST(count(*) AS INTEGER) AS claim_count
+FROM items GROUP BY last_name, first_name, birth_date
+"""
+
+PERSON_CONTRACT_HISTORY_SQL = f"""
+WITH {CLAIMS_CTE}, items AS (
+  SELECT DISTINCT last_name, first_name, birth_date, claim_id, loss_date, guarantee_code, contract_id FROM claims
+)
+SELECT last_name, first_name, birth_date,
+  list({{'claim_id': claim_id, 'loss_date': loss_date, 'guarantee_code': guarantee_code, 'contract_id': contract_id}}
+       ORDER BY claim_id NULLS FIRST, loss_date NULLS FIRST, guarantee_code NULLS FIRST, contract_id NULLS FIRST)
+    AS history
+FROM items GROUP BY last_name, first_name, birth_date
+"""
+
+PERSON_CONTRACTS_SQL = f"""
+WITH {CLAIMS_CTE}
+SELECT last_name, first_name, birth_date,
+  coalesce(list_sort(list(DISTINCT contract_id) FILTER (WHERE contract_id IS NOT NULL)), []) AS contracts,
+  CAST(count(DISTINCT contract_id) AS INTEGER) AS contract_count
+FROM claims GROUP BY last_name, first_name, birth_date
+"""

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimscore.operators.claims import CLAIMS_CTE
+
 
 def check_unique(df: DataFrame, key: str = "claim_id") -> DataFrame:
     """One row: rows, distinct keys (NULL counts as one), keys on several rows, and whether all are unique.
@@ -58,3 +60,12 @@ def check_row_count(before: DataFrame, stages: list[tuple[str, DataFrame]]) -> D
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.orderBy("_order").drop("_order")
+
+
+CHECK_UNIQUE_SQL = f"""
+WITH {CLAIMS_CTE}, per_key AS (SELECT claim_id, count(*) AS n FROM claims GROUP BY claim_id)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count, CAST(count(*) AS BIGINT) AS distinct_keys,
+  CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicated_keys,
+  coalesce(sum(n), 0) = count(*) AS passed
+FROM per_key
+"""

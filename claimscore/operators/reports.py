@@ -194,3 +194,101 @@ def monthly_claims_by_event(guaranteed: DataFrame) -> DataFrame:
         F.sum("net_total").cast("decimal(38,2)").alias("net_total"),
         F.sum("paid_days").alias("paid_days"),
     )
+
+
+# Reference SQL ---------------------------------------------------------------------------------
+
+
+def _prefix(name: str) -> str:
+    from claimscore.operators import enrich
+
+    return getattr(enrich, name)
+
+
+ACTIVITY_CLAIMS_SUMMARY_SQL = f"""
+WITH {_prefix("TIMELINED_PREFIX")}, {_prefix("EMPLOYER_CTE")}
+SELECT activity_code, count(DISTINCT claim_id) AS claim_count, count(*) AS row_count
+FROM employer GROUP BY activity_code
+"""
+
+APPROX_PERSONS_PER_CONTRACT_SQL = f"""
+WITH {_prefix("CLAIMS_CTE")}
+SELECT contract_id, CAST(count(DISTINCT CASE WHEN last_name IS NOT NULL AND first_name IS NOT NULL
+    AND birth_date IS NOT NULL THEN (last_name, first_name, birth_date) END) AS BIGINT) AS approx_persons
+FROM claims GROUP BY contract_id
+"""
+
+ORPHAN_CLAIM_FILES_SQL = """
+SELECT DISTINCT file_id, claim_id, contract_id FROM claim_files f
+WHERE partition_month = 202104 AND app_code = 13 AND carrier_code = 14
+  AND NOT EXISTS (SELECT 1 FROM settlements s WHERE s.claim_id = f.claim_id)
+"""
+
+CLAIM_ID_LENGTH_PROFILE_SQL = """
+SELECT CAST(length(claim_id) AS INTEGER) AS id_length, count(*) AS row_count, count(DISTINCT claim_id) AS distinct_ids
+FROM claim_files WHERE partition_month = 202104 GROUP BY length(claim_id)
+"""
+
+PAYMENT_TOTALS_PER_CLAIM_SQL = f"""
+WITH {_prefix("FILES_CONTRACTS_CTE")}, joined AS (
+  SELECT DISTINCT fc.contract_id, fc.claim_id, fc.loss_date, p.payment_loss_date,
+    p.payment_id, p.file_id, p.app_code, p.carrier_code, p.payment_date, p.payment_amount
+  FROM files_contracts fc JOIN (SELECT * FROM payments WHERE app_code = 13 AND carrier_code = 14) p
+    ON fc.file_id = p.file_id AND fc.contract_id = p.contract_id
+   AND fc.app_code = p.app_code AND fc.carrier_code = p.carrier_code
+)
+SELECT contract_id, claim_id, loss_date, payment_loss_date, count(*) AS payment_count,
+  CAST(sum(payment_amount) AS DECIMAL(28,2)) AS total_paid
+FROM joined GROUP BY contract_id, claim_id, loss_date, payment_loss_date
+"""
+
+
+def _fraud_sql(select: str) -> str:
+    """A statement over the fraud scores, given as the CTE ``fraud``."""
+    from claimscore.operators.rules import FRAUD_SCORE_SQL
+
+    return f"WITH fraud AS ({FRAUD_SCORE_SQL})\n{select}"
+
+
+SCORE_DISTRIBUTION_SQL = _fraud_sql(
+    "SELECT score, count(*) AS claim_count, count(*) / sum(count(*)) OVER () AS share FROM fraud GROUP BY score"
+)
+
+TOP_SCORED_CLAIMS_SQL = _fraud_sql(
+    """SELECT CAST(row_number() OVER (ORDER BY score DESC, claim_id NULLS FIRST, contract_id NULLS FIRST,
+    guarantee_code NULLS FIRST, handling_type NULLS FIRST, loss_date NULLS FIRST, last_name NULLS FIRST,
+    first_name NULLS FIRST, birth_date NULLS FIRST, risk_code NULLS FIRST) AS INTEGER) AS rank,
+  claim_id, contract_id, guarantee_code, handling_type, loss_date, last_name, first_name, birth_date, risk_code,
+  recurrence_count, contract_count, score
+FROM fraud WHERE score IS NOT NULL
+ORDER BY rank LIMIT 100"""
+)
+
+PERSON_RISK_PROFILE_SQL = _fraud_sql(
+    """SELECT last_name, first_name, birth_date, count(*) AS claim_count,
+  CAST(max(contract_count) AS INTEGER) AS contract_count, CAST(sum(recurrence_count) AS BIGINT) AS recurrence_total,
+  CAST(max(score) AS INTEGER) AS max_score, min(loss_date) AS first_loss_date, max(loss_date) AS last_loss_date
+FROM fraud WHERE last_name IS NOT NULL AND first_name IS NOT NULL AND birth_date IS NOT NULL
+GROUP BY last_name, first_name, birth_date"""
+)
+
+
+CONTRACT_CLAIM_SUMMARY_SQL = f"""
+WITH {_prefix("CLAIMS_CTE")}, {_prefix("HEADCOUNT_CTE")}, per_contract AS (
+  SELECT contract_id, count(*) AS claim_count,
+    CAST(count(DISTINCT CASE WHEN last_name IS NOT NULL AND first_name IS NOT NULL AND birth_date IS NOT NULL
+      THEN (last_name, first_name, birth_date) END) AS BIGINT) AS person_count,
+    CAST(sum(gross_total) AS DECIMAL(38,2)) AS gross_total, CAST(sum(net_total) AS DECIMAL(38,2)) AS net_total,
+    CAST(sum(paid_days) AS BIGINT) AS paid_days
+  FROM claims GROUP BY contract_id
+)
+SELECT p.*, h.headcount FROM per_contract p LEFT JOIN headcount h ON p.contract_id = h.contract_id
+"""
+
+MONTHLY_CLAIMS_BY_EVENT_SQL = f"""
+WITH {_prefix("CLAIMS_CTE")}, {_prefix("GUARANTEED_CTE")}
+SELECT CAST(date_trunc('month', loss_date) AS DATE) AS loss_month, event_kind, count(*) AS claim_count,
+  CAST(sum(gross_total) AS DECIMAL(38,2)) AS gross_total, CAST(sum(net_total) AS DECIMAL(38,2)) AS net_total,
+  CAST(sum(paid_days) AS BIGINT) AS paid_days
+FROM guaranteed GROUP BY ALL
+"""

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from claimscore.config import DEFAULT, Thresholds, Weights
 from claimscore.functions.columns import CLAIM_KEY, PERSON, is_yearly_recurrence, person_known
+from claimscore.operators.claims import CLAIMS_CTE
 from claimscore.operators.history import dated_triples, person_contract_firsts, person_dates
 
 _OTHER_ITEM = "struct<contract_id:string,claim_id:string,loss_date:date,guarantee_code:string>"
@@ -499,3 +500,176 @@ def weighted_score(
     names = ["same_day_count", "nearby_count", "anniversary_count", "near_anniversary_count", "month_count", "contract_count"]
     out = with_rules(rows, table, names, thresholds)
     return out.select(*_FLAG_COLUMNS, weighted_score_column(thresholds, weights).alias("weighted_score"))
+
+
+# Reference SQL ---------------------------------------------------------------------------------
+# Written as correlated self-joins over each person's claims, independently of
+# the window and band-join plan above.
+
+_KEYS_SQL = ", ".join(f"c.{k}" for k in CLAIM_KEY)
+_SAME_PERSON_SQL = (
+    "h.last_name = c.last_name AND h.first_name = c.first_name AND h.birth_date = c.birth_date"
+)
+_DATED_PERSON_SQL = (
+    "c.last_name IS NOT NULL AND c.first_name IS NOT NULL AND c.birth_date IS NOT NULL AND c.loss_date IS NOT NULL"
+)
+_HIST_CTE = """hist AS (
+  SELECT DISTINCT last_name, first_name, birth_date, claim_id, loss_date, guarantee_code FROM claims
+  WHERE last_name IS NOT NULL AND first_name IS NOT NULL AND birth_date IS NOT NULL AND loss_date IS NOT NULL
+)"""
+_MATCH_SQL = "(c.loss_date - h.loss_date) >= 366 AND ((c.loss_date - h.loss_date) - 2 + 30) % 365 <= 60"
+
+_RECURRENCE_COUNT_SQL = (
+    f"CAST((SELECT count(*) FROM hist h WHERE {_SAME_PERSON_SQL} AND {_MATCH_SQL}) AS INTEGER)"
+)
+_CONTRACT_COUNT_SQL = (
+    "CASE WHEN c.last_name IS NOT NULL AND c.first_name IS NOT NULL AND c.birth_date IS NOT NULL THEN "
+    f"CAST((SELECT count(DISTINCT h.contract_id) FROM claims h WHERE {_SAME_PERSON_SQL}) AS INTEGER) END"
+)
+
+
+def _calendar_sql(condition: str, minus_self: bool) -> str:
+    count = f"(SELECT count(*) FROM claims h WHERE {_SAME_PERSON_SQL} AND h.loss_date IS NOT NULL AND {condition})"
+    if minus_self:
+        count += " - 1"
+    return f"CAST(CASE WHEN {_DATED_PERSON_SQL} THEN {count} ELSE 0 END AS BIGINT)"
+
+
+_SAME_DAY_SQL = _calendar_sql("h.loss_date = c.loss_date", True)
+_NEARBY_SQL = _calendar_sql("abs(h.loss_date - c.loss_date) BETWEEN 1 AND 3", False)
+_ANNIVERSARY_SQL = _calendar_sql(
+    "month(h.loss_date) = month(c.loss_date) AND day(h.loss_date) = day(c.loss_date) "
+    "AND year(h.loss_date) <> year(c.loss_date)",
+    False,
+)
+_NEAR_ANNIVERSARY_SQL = _calendar_sql(
+    "month(h.loss_date) = month(c.loss_date) AND year(h.loss_date) <> year(c.loss_date) "
+    "AND abs(day(h.loss_date) - day(c.loss_date)) BETWEEN 1 AND 3",
+    False,
+)
+_MONTH_COUNT_SQL = _calendar_sql(
+    "year(h.loss_date) = year(c.loss_date) AND month(h.loss_date) = month(c.loss_date)", False
+)
+
+ANNUAL_RECURRENCE_SQL = f"""
+WITH {CLAIMS_CTE}, {_HIST_CTE}
+SELECT {_KEYS_SQL}, {_RECURRENCE_COUNT_SQL} AS recurrence_count,
+  {_RECURRENCE_COUNT_SQL} > 0 AS has_recurrence
+FROM claims c
+"""
+
+RECURRENCE_EVIDENCE_SQL = f"""
+WITH {CLAIMS_CTE}, {_HIST_CTE}
+SELECT {_KEYS_SQL},
+  coalesce((SELECT list({{'claim_id': h.claim_id, 'loss_date': h.loss_date, 'guarantee_code': h.guarantee_code}}
+              ORDER BY h.loss_date DESC, h.claim_id DESC, h.guarantee_code DESC NULLS LAST)
+            FROM hist h WHERE {_SAME_PERSON_SQL} AND {_MATCH_SQL}), []) AS evidence
+FROM claims c
+"""
+
+RECURRENCE_PAIRS_SQL = f"""
+WITH {CLAIMS_CTE}, {_HIST_CTE}
+SELECT DISTINCT c.claim_id, c.contract_id, c.guarantee_code, c.loss_date,
+  h.claim_id AS earlier_claim_id, h.loss_date AS earlier_loss_date, h.guarantee_code AS earlier_guarantee_code,
+  CAST(c.loss_date - h.loss_date AS INTEGER) AS gap_days
+FROM claims c JOIN hist h ON {_SAME_PERSON_SQL} AND {_MATCH_SQL}
+"""
+
+CONTRACT_MULTIPLICITY_SQL = f"""
+WITH {CLAIMS_CTE}
+SELECT {_KEYS_SQL}, {_CONTRACT_COUNT_SQL} AS contract_count FROM claims c
+"""
+
+OTHER_CONTRACT_EVIDENCE_SQL = f"""
+WITH {CLAIMS_CTE}, cand AS (
+  SELECT DISTINCT last_name, first_name, birth_date, claim_id, loss_date, guarantee_code, contract_id FROM claims
+  WHERE last_name IS NOT NULL AND first_name IS NOT NULL AND birth_date IS NOT NULL AND loss_date IS NOT NULL
+), keyed AS (
+  SELECT row_number() OVER () AS rid, * FROM claims
+), ranked AS (
+  SELECT c.rid, h.contract_id, h.claim_id, h.loss_date, h.guarantee_code,
+    row_number() OVER (PARTITION BY c.rid, h.contract_id
+                       ORDER BY h.loss_date, h.claim_id, h.guarantee_code NULLS FIRST) AS rn
+  FROM keyed c JOIN cand h ON {_SAME_PERSON_SQL} AND h.loss_date <= c.loss_date AND h.contract_id <> c.contract_id
+), lists AS (
+  SELECT rid, list({{'contract_id': contract_id, 'claim_id': claim_id, 'loss_date': loss_date,
+                     'guarantee_code': guarantee_code}} ORDER BY contract_id) AS others
+  FROM ranked WHERE rn = 1 GROUP BY rid
+)
+SELECT {_KEYS_SQL}, coalesce(l.others, []) AS others FROM keyed c LEFT JOIN lists l ON c.rid = l.rid
+"""
+
+FRAUD_SCORE_SQL = f"""
+WITH {CLAIMS_CTE}, {_HIST_CTE}, scored AS (
+  SELECT {_KEYS_SQL}, {_RECURRENCE_COUNT_SQL} AS recurrence_count, {_CONTRACT_COUNT_SQL} AS contract_count
+  FROM claims c
+)
+SELECT *, CAST(contract_count + recurrence_count AS INTEGER) AS score FROM scored
+"""
+
+SAME_DAY_CLAIMS_SQL = f"WITH {CLAIMS_CTE} SELECT {_KEYS_SQL}, {_SAME_DAY_SQL} AS same_day_count FROM claims c"
+NEARBY_CLAIMS_SQL = f"WITH {CLAIMS_CTE} SELECT {_KEYS_SQL}, {_NEARBY_SQL} AS nearby_count FROM claims c"
+EXACT_ANNIVERSARY_SQL = f"WITH {CLAIMS_CTE} SELECT {_KEYS_SQL}, {_ANNIVERSARY_SQL} AS anniversary_count FROM claims c"
+NEAR_ANNIVERSARY_SQL = (
+    f"WITH {CLAIMS_CTE} SELECT {_KEYS_SQL}, {_NEAR_ANNIVERSARY_SQL} AS near_anniversary_count FROM claims c"
+)
+MONTHLY_BURST_SQL = f"""
+WITH {CLAIMS_CTE}
+SELECT {_KEYS_SQL}, {_MONTH_COUNT_SQL} AS month_count, {_MONTH_COUNT_SQL} > 3 AS is_burst FROM claims c
+"""
+
+
+def _timelined_sql() -> str:
+    from claimscore.operators.enrich import TIMELINED_PREFIX
+
+    return TIMELINED_PREFIX
+
+
+def _enriched_sql() -> str:
+    from claimscore.operators.enrich import ENRICHED_CTE, HEADCOUNT_CTE, TIMELINED_PREFIX
+
+    return f"{TIMELINED_PREFIX}, {HEADCOUNT_CTE}, {ENRICHED_CTE}"
+
+
+_FLAG_SQL = "c.claim_id, c.contract_id, c.guarantee_code, c.loss_date, c.last_name, c.first_name, c.birth_date, c.payment_loss_date"
+
+INCEPTION_PROXIMITY_SQL = f"""
+WITH {_timelined_sql()}
+SELECT {_FLAG_SQL}, c.effective_date, CAST(c.effective_date - c.loss_date AS INTEGER) AS inception_delay,
+  CASE WHEN c.effective_date - c.loss_date < 30 THEN 1 ELSE 0 END AS inception_points
+FROM timelined c
+"""
+
+AMENDMENT_PROXIMITY_SQL = f"""
+WITH {_timelined_sql()}
+SELECT {_FLAG_SQL}, c.amended_date, CAST(c.amended_date - c.loss_date AS INTEGER) AS amendment_delay,
+  CASE WHEN c.amended_date - c.loss_date < 30 THEN 1 ELSE 0 END AS amendment_points
+FROM timelined c
+"""
+
+SMALL_GROUP_SQL = f"""
+WITH {_enriched_sql()}
+SELECT {_FLAG_SQL}, c.headcount, CASE WHEN c.headcount < 3 THEN 1 ELSE 0 END AS small_group_points
+FROM enriched c
+"""
+
+WEIGHTED_SCORE_SQL = f"""
+WITH {_enriched_sql()}, counted AS (
+  SELECT c.*, {_SAME_DAY_SQL} AS same_day_count, {_NEARBY_SQL} AS nearby_count,
+    {_ANNIVERSARY_SQL} AS anniversary_count, {_NEAR_ANNIVERSARY_SQL} AS near_anniversary_count,
+    {_MONTH_COUNT_SQL} AS month_count, {_CONTRACT_COUNT_SQL} AS contract_count
+  FROM enriched c
+)
+SELECT {_FLAG_SQL}, CAST(
+    (CASE WHEN same_day_count > 0 THEN 4 ELSE 0 END)
+  + (CASE WHEN nearby_count > 0 THEN 3 ELSE 0 END)
+  + (CASE WHEN anniversary_count > 0 THEN 2 ELSE 0 END)
+  + (CASE WHEN near_anniversary_count > 0 THEN 1 ELSE 0 END)
+  + (CASE WHEN month_count > 3 THEN 2 ELSE 0 END)
+  + (CASE WHEN contract_count > 1 THEN 2 ELSE 0 END)
+  + (CASE WHEN headcount < 3 THEN 1 ELSE 0 END)
+  + (CASE WHEN loss_date - effective_date >= 0 AND loss_date - effective_date < 30 THEN 1 ELSE 0 END)
+  + (CASE WHEN loss_date - amended_date >= 0 AND loss_date - amended_date < 30 THEN 1 ELSE 0 END)
+  AS INTEGER) AS weighted_score
+FROM counted c
+"""
