@@ -1,0 +1,124 @@
+"""A table maintained by merging partial aggregates, one unit of input at a time.
+
+Used by the monthly claims upsert (a unit is a settlement partition) and by
+the streams (a unit is a micro-batch). Partial aggregates (sums, minima,
+maxima, counts) of disjoint inputs combine exactly, so merging a unit is
+``combine(current rows of the touched slices + the unit's partial)``.
+
+Layout under ``root``::
+
+    data/version=N/slice=S/   rows of slice S as of version N
+    staging/unit=U/           the unit's partial aggregate, written once
+    log/                      append-only rows (unit, version, slice)
+
+A merge writes the touched slices into a new version folder and then appends
+its log rows; readers take, for each slice, the latest logged version. A stop
+before the log append leaves an unlogged folder that the retried merge
+replaces, and a unit already in the log is skipped, so a unit is never
+counted twice. Only the slices a unit touches are rewritten: for claims the
+slice is the loss year, so a month of settlements rewrites the few years it
+touches rather than the whole table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+LOG_SCHEMA = StructType(
+    [
+        StructField("unit", LongType(), False),
+        StructField("version", LongType(), False),
+        StructField("slice", LongType(), True),
+    ]
+)
+
+
+@dataclass(frozen=True)
+class MergeState:
+    merged_units: frozenset[int]
+    version: int
+    slice_versions: dict[int, int]
+
+
+@dataclass
+class MergeTable:
+    """Rows keyed by ``key``, kept as the combination of every merged unit."""
+
+    spark: SparkSession
+    root: str
+    schema: StructType
+    combine: Callable[[DataFrame], DataFrame]
+    slice_of: Callable[[], Column]
+
+    def _path(self, *parts: str) -> str:
+        return "/".join([self.root.rstrip("/"), *parts])
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self._path("log"))
+        except AnalysisException:
+            return None
+
+    def state(self) -> MergeState:
+        """The merged units and, per slice, its latest version (one small read of the log)."""
+        log = self._log()
+        if log is None:
+            return MergeState(frozenset(), 0, {})
+        rows = log.collect()
+        units = frozenset(r["unit"] for r in rows)
+        version = max((r["version"] for r in rows), default=0)
+        slices: dict[int, int] = {}
+        for r in rows:
+            if r["slice"] is not None:
+                slices[r["slice"]] = max(slices.get(r["slice"], 0), r["version"])
+        return MergeState(units, version, slices)
+
+    def _slice_path(self, version: int, slice_id: int) -> str:
+        return self._path("data", f"version={version}", f"slice={slice_id}")
+
+    def _read_slices(self, state: MergeState, slices: list[int] | None = None) -> DataFrame:
+        wanted = sorted(state.slice_versions) if slices is None else [s for s in slices if s in state.slice_versions]
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [self._slice_path(state.slice_versions[s], s) for s in wanted]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        """The current table."""
+        return self._read_slices(self.state())
+
+    def merge(self, partial: DataFrame, unit: int, state: MergeState | None = None) -> MergeState:
+        """Merge one unit's partial aggregate and return the new state.
+
+        A unit that was merged before is skipped. ``state`` is the state this
+        writer last returned; without it the log is read.
+        """
+        state = self.state() if state is None else state
+        if unit in state.merged_units:
+            return state
+        staged_path = self._path("staging", f"unit={unit}")
+        partial.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(staged_path)
+        staged = self.spark.read.schema(self.schema).parquet(staged_path).withColumn("_slice", self.slice_of())
+        touched = sorted(r["_slice"] for r in staged.select("_slice").distinct().collect())
+        version = state.version + 1
+        if touched:
+            base = self._read_slices(state, touched).withColumn("_slice", self.slice_of())
+            merged = self.combine(base.unionByName(staged).drop("_slice"))
+            out = merged.withColumn("slice", self.slice_of()).repartition("slice")
+            out.write.mode("overwrite").partitionBy("slice").parquet(self._path("data", f"version={version}"))
+        log_rows = [(int(unit), version, int(s)) for s in touched] or [(int(unit), version, None)]
+        self.spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("log"))
+        slices = dict(state.slice_versions)
+        slices.update({int(s): version for s in touched})
+        return MergeState(state.merged_units | {int(unit)}, version, slices)
+
+
+def loss_year_slice() -> Column:
+    """Slice of a claims row: its loss year, or 0 without a loss date."""
+    return F.coalesce(F.year("loss_date"), F.lit(0)).cast("bigint")
