@@ -292,3 +292,15 @@ SELECT CAST(date_trunc('month', loss_date) AS DATE) AS loss_month, event_kind, c
   CAST(sum(paid_days) AS BIGINT) AS paid_days
 FROM guaranteed GROUP BY ALL
 """
+
+CHECK_ROW_COUNT_SQL = f"""
+WITH {_prefix("TIMELINED_PREFIX")}, {_prefix("HEADCOUNT_CTE")}, {_prefix("ENRICHED_CTE")},
+before AS (SELECT count(*) AS n FROM claims), stages AS (
+  SELECT 'guarantee' AS stage, 0 AS o, count(*) AS n FROM guaranteed
+  UNION ALL SELECT 'timeline', 1, count(*) FROM timelined
+  UNION ALL SELECT 'headcount', 2, count(*) FROM enriched
+  UNION ALL SELECT 'scoring', 3, count(*) FROM enriched
+)
+SELECT s.stage, b.n AS rows_before, s.n AS rows_after, b.n = s.n AS passed
+FROM stages s, before b ORDER BY s.o
+"""

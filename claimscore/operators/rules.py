@@ -673,3 +673,17 @@ SELECT {_FLAG_SQL}, CAST(
   AS INTEGER) AS weighted_score
 FROM counted c
 """
+
+RULE_FIRING_SUMMARY_SQL = f"""
+WITH {_enriched_sql()}, {_HIST_CTE}, scored AS (
+  SELECT c.*, {_RECURRENCE_COUNT_SQL} AS recurrence_count, {_CONTRACT_COUNT_SQL} AS contract_count FROM enriched c
+)
+SELECT count(*) AS rows,
+  count(*) FILTER (WHERE recurrence_count > 0) AS recurrence_rows,
+  count(*) FILTER (WHERE contract_count > 1) AS multi_contract_rows,
+  count(*) FILTER (WHERE effective_date - loss_date < 30) AS inception_rows,
+  count(*) FILTER (WHERE amended_date - loss_date < 30) AS amendment_rows,
+  count(*) FILTER (WHERE headcount < 3) AS small_group_rows,
+  count(*) FILTER (WHERE contract_count IS NULL) AS null_score_rows
+FROM scored
+"""

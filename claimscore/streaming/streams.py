@@ -113,3 +113,10 @@ def payment_stream_totals(
     table = payment_totals_table(spark, f"{root}/table")
     _run(stream, table, partial_payment_totals, f"{root}/checkpoint", max_files_per_trigger)
     return table.read().select(*PAYMENT_TOTALS_COLUMNS)
+
+
+PAYMENT_STREAM_TOTALS_SQL = """
+SELECT file_id, count(*) AS payment_count, CAST(sum(payment_amount) AS DECIMAL(28,2)) AS total_amount,
+  max(payment_date) AS last_payment_date
+FROM payments WHERE app_code = 13 AND carrier_code = 14 GROUP BY file_id
+"""
