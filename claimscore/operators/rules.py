@@ -259,13 +259,16 @@ def person_rules(
     """
     table = person_date_rules(claims, thresholds, calendar=calendar, contracts=contracts)
     tol = thresholds.recurrence_tolerance
+    if recurrence is None:
+        return table
     if recurrence == "evidence":
         rec = recurrence_evidence_table(claims, table, tol)
-        table = table.join(rec, [*PERSON, "loss_date"], "left")
-    elif recurrence == "count":
+    else:
         rec = recurrence_counts(claims, table, tol)
-        table = table.join(rec, [*PERSON, "loss_date"], "left")
-    return table
+    if not (calendar or contracts):
+        # Dates without a match get their defaults at the join back to the claims.
+        return rec
+    return table.join(rec, [*PERSON, "loss_date"], "left")
 
 
 def join_person_rules(rows: DataFrame, table: DataFrame) -> DataFrame:
