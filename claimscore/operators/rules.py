@@ -411,16 +411,35 @@ def monthly_burst(claims: DataFrame, thresholds: Thresholds = DEFAULT.thresholds
 # Contract-date and group-size rules ------------------------------------------------------
 
 
-def inception_points(thresholds: Thresholds = DEFAULT.thresholds, weights: Weights = DEFAULT.weights) -> Column:
-    """Weight when the effective date is less than the threshold after the loss (NULL gives 0)."""
-    delay = F.datediff("effective_date", "loss_date")
-    return F.when(delay < thresholds.inception_days, F.lit(weights.inception)).otherwise(F.lit(0))
+def _proximity_points(date_col: str, days: int, weight: int, mode: str) -> Column:
+    """Weight when the loss is close to a contract date; NULL dates give 0.
+
+    ``'reference'``: the contract date is less than ``days`` after the loss, so
+    every loss from ``days - 1`` days before the date onwards counts.
+    ``'elapsed'``: the loss falls 0 to ``days - 1`` days after the date.
+    """
+    if mode == "reference":
+        cond = F.datediff(date_col, "loss_date") < days
+    elif mode == "elapsed":
+        since = F.datediff("loss_date", date_col)
+        cond = (since >= 0) & (since < days)
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
+    return F.when(cond, F.lit(weight)).otherwise(F.lit(0))
+
+
+def inception_points(
+    thresholds: Thresholds = DEFAULT.thresholds, weights: Weights = DEFAULT.weights, mode: str = "reference"
+) -> Column:
+    """Points for a loss close to the contract's effective date."""
+    return _proximity_points("effective_date", thresholds.inception_days, weights.inception, mode)
 
 
-def amendment_points(thresholds: Thresholds = DEFAULT.thresholds, weights: Weights = DEFAULT.weights) -> Column:
-    """Weight when the last amendment is less than the threshold after the loss (NULL gives 0)."""
-    delay = F.datediff("amended_date", "loss_date")
-    return F.when(delay < thresholds.amendment_days, F.lit(weights.amendment)).otherwise(F.lit(0))
+def amendment_points(
+    thresholds: Thresholds = DEFAULT.thresholds, weights: Weights = DEFAULT.weights, mode: str = "reference"
+) -> Column:
+    """Points for a loss close to the contract's last amendment."""
+    return _proximity_points("amended_date", thresholds.amendment_days, weights.amendment, mode)
 
 
 def small_group_points(thresholds: Thresholds = DEFAULT.thresholds, weights: Weights = DEFAULT.weights) -> Column:
@@ -477,8 +496,6 @@ def weighted_score_column(thresholds: Thresholds = DEFAULT.thresholds, weights:
     def add(cond: Column, weight: int) -> Column:
         return F.when(cond, F.lit(weight)).otherwise(F.lit(0))
 
-    since_effective = F.datediff("loss_date", "effective_date")
-    since_amended = F.datediff("loss_date", "amended_date")
     return (
         add(F.col("same_day_count") > 0, weights.same_day)
         + add(F.col("nearby_count") > 0, weights.nearby)
@@ -487,8 +504,8 @@ def weighted_score_column(thresholds: Thresholds = DEFAULT.thresholds, weights:
         + add(F.col("month_count") > thresholds.burst_limit, weights.monthly_burst)
         + add(F.col("contract_count") > 1, weights.multiple_contracts)
         + add(F.col("headcount") < thresholds.small_group_size, weights.small_group)
-        + add((since_effective >= 0) & (since_effective < thresholds.inception_days), weights.inception)
-        + add((since_amended >= 0) & (since_amended < thresholds.amendment_days), weights.amendment)
+        + inception_points(thresholds, weights, mode="elapsed")
+        + amendment_points(thresholds, weights, mode="elapsed")
     ).cast("int")
 
 

@@ -41,12 +41,25 @@ def scope_claims(settlements: DataFrame, scope: Scope = DEFAULT.scope) -> DataFr
     )
 
 
-def exclude_contracts(settlements: DataFrame, denied: tuple[str, ...] = DEFAULT.scope.denied_contracts) -> DataFrame:
-    """Drop lines without a contract and lines of denied contracts."""
+def exclude_contracts(
+    settlements: DataFrame,
+    denied: tuple[str, ...] = DEFAULT.scope.denied_contracts,
+    denied_table: DataFrame | None = None,
+) -> DataFrame:
+    """Drop lines without a contract and lines of denied contracts.
+
+    A short deny list is an ``IN`` predicate pushed to the scan; a long one
+    given as a table (column ``contract_id``) is a left anti join, left to
+    Spark to broadcast or shuffle by its size.
+    """
     cond = F.col("contract_id").isNotNull()
     if denied:
         cond = cond & ~F.col("contract_id").isin(*denied)
-    return settlements.where(cond)
+    kept = settlements.where(cond)
+    if denied_table is not None:
+        ids = denied_table.select("contract_id").where(F.col("contract_id").isNotNull()).distinct()
+        kept = kept.join(ids, "contract_id", "left_anti").select(*settlements.columns)
+    return kept
 
 
 def in_scope_lines(settlements: DataFrame, scope: Scope = DEFAULT.scope) -> DataFrame:

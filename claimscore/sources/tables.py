@@ -1,8 +1,9 @@
 """Scans of the input tables.
 
 Each table is one Parquet dataset ``<base_dir>/<name>.parquet`` (a file or a
-folder of files). Reads use the declared schema so that filters and column
-pruning reach the Parquet scan.
+folder of files), or, when ``base_dir`` is ``catalog:<database>``, the catalog
+table ``<database>.<name>`` conformed to the declared names and types. Reads
+use the declared schema so that filters and column pruning reach the scan.
 """
 
 from __future__ import annotations
@@ -18,8 +19,16 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one input table with its declared schema."""
+    if base_dir.startswith(CATALOG_PREFIX):
+        from claimscore.sources.conform import conform_columns
+
+        database = base_dir[len(CATALOG_PREFIX) :]
+        return conform_columns(spark.table(f"{database}.{name}" if database else name), name)
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
 
 
