@@ -6,7 +6,7 @@ the job decides whether a failed check stops it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimscore.operators.claims import CLAIMS_CTE
@@ -40,26 +40,32 @@ def row_count_report(spark: SparkSession, rows_before: int, stages: list[tuple[s
 def check_row_count(before: DataFrame, stages: list[tuple[str, DataFrame]]) -> DataFrame:
     """One row per stage comparing its row count with ``before``'s, as one lazy plan.
 
-    Each count is a one-row aggregate; the rows are stacked with a union, so
-    the report is computed in a single job when it is collected.
+    Each count is a one-row aggregate; the counts are stacked with a union and
+    the claims count is spread to every stage row by a window over those few
+    rows, so the report is computed in a single job when it is collected.
     """
-    base = before.agg(F.count(F.lit(1)).alias("rows_before"))
-    parts = []
+    counts = before.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(None).cast("string").alias("stage"), F.lit(-1).alias("_order"), "n"
+    )
     for order, (name, df) in enumerate(stages):
-        after = df.agg(F.count(F.lit(1)).alias("rows_after"))
-        parts.append(
-            base.join(after, how="inner").select(
-                F.lit(name).alias("stage"),
-                F.lit(order).alias("_order"),
-                "rows_before",
-                "rows_after",
-                (F.col("rows_before") == F.col("rows_after")).alias("passed"),
-            )
+        counts = counts.unionByName(
+            df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("stage"), F.lit(order).alias("_order"), "n")
+        )
+    everything = Window.partitionBy()
+    rows_before = F.max(F.when(F.col("_order") == -1, F.col("n"))).over(everything)
+    return (
+        counts.select("stage", "_order", rows_before.alias("rows_before"), F.col("n").alias("rows_after"))
+        .where(F.col("_order") >= 0)
+        .select(
+            "stage",
+            F.col("rows_before").cast("bigint").alias("rows_before"),
+            F.col("rows_after").cast("bigint").alias("rows_after"),
+            (F.col("rows_before") == F.col("rows_after")).alias("passed"),
+            "_order",
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("_order").drop("_order")
+        .orderBy("_order")
+        .drop("_order")
+    )
 
 
 CHECK_UNIQUE_SQL = f"""
