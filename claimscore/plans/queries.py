@@ -349,3 +349,18 @@ def payment_stream_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
     root = job_dir(spark, "payment_stream_totals", base_dir)
     return run(spark, stream_source(base_dir, "payments"), root)
+
+
+# Spelling-insensitive identities ------------------------------------------------------------------
+
+
+def person_identity_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    from claimscore.operators.identity import person_identity_variants as run
+
+    return run(_claims(spark, base_dir))
+
+
+def normalized_contract_multiplicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    from claimscore.operators.identity import normalized_contract_multiplicity as run
+
+    return run(_claims(spark, base_dir))

@@ -150,3 +150,22 @@ def test_later_claim_never_changes_earlier_results(spark):
         assert after[key]["recurrence_count"] == res["recurrence_count"]
         assert after[key]["evidence"] == res["evidence"]
         assert after[key]["others"] == res["others"]
+
+
+def test_hot_identity_is_reduced_to_one_row_per_date(spark):
+    """Thousands of claims of one placeholder person become one row per loss date."""
+    base = dt.date(2015, 1, 1)
+    dates = [base + dt.timedelta(days=d) for d in (0, 1, 2, 370, 371, 740, 1100, 1461)]
+    lines = [
+        settlement(f"h{i}", f"K{i % 40}", dates[i % len(dates)].isoformat(), last="UNKNOWN", first="UNKNOWN", birth="1900-01-01")
+        for i in range(4000)
+    ]
+    claims = claims_of(spark, lines)
+    table = rules.person_rules(claims, calendar=True, contracts=True, recurrence="count")
+    assert table.count() == len(dates)
+    got = {r["loss_date"]: r for r in table.collect()}
+    per_date = {d: sum(1 for i in range(4000) if dates[i % len(dates)] == d) for d in dates}
+    for a in dates:
+        expected = sum(n for b, n in per_date.items() if (a - b).days >= 366 and ((a - b).days - 2 + 30) % 365 <= 60)
+        assert (got[a]["recurrence_count"] or 0) == expected
+        assert got[a]["contract_count"] == 40
