@@ -414,11 +414,11 @@ def monthly_burst(claims: DataFrame, thresholds: Thresholds = DEFAULT.thresholds
 def _proximity_points(date_col: str, days: int, weight: int, mode: str) -> Column:
     """Weight when the loss is close to a contract date; NULL dates give 0.
 
-    ``'reference'``: the contract date is less than ``days`` after the loss, so
+    ``'delay'``: the contract date is less than ``days`` after the loss, so
     every loss from ``days - 1`` days before the date onwards counts.
     ``'elapsed'``: the loss falls 0 to ``days - 1`` days after the date.
     """
-    if mode == "reference":
+    if mode == "delay":
         cond = F.datediff(date_col, "loss_date") < days
     elif mode == "elapsed":
         since = F.datediff("loss_date", date_col)
@@ -429,14 +429,14 @@ def _proximity_points(date_col: str, days: int, weight: int, mode: str) -> Colum
 
 
 def inception_points(
-    thresholds: Thresholds = DEFAULT.thresholds, weights: Weights = DEFAULT.weights, mode: str = "reference"
+    thresholds: Thresholds = DEFAULT.thresholds, weights: Weights = DEFAULT.weights, mode: str = "delay"
 ) -> Column:
     """Points for a loss close to the contract's effective date."""
     return _proximity_points("effective_date", thresholds.inception_days, weights.inception, mode)
 
 
 def amendment_points(
-    thresholds: Thresholds = DEFAULT.thresholds, weights: Weights = DEFAULT.weights, mode: str = "reference"
+    thresholds: Thresholds = DEFAULT.thresholds, weights: Weights = DEFAULT.weights, mode: str = "delay"
 ) -> Column:
     """Points for a loss close to the contract's last amendment."""
     return _proximity_points("amended_date", thresholds.amendment_days, weights.amendment, mode)

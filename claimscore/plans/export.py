@@ -1,7 +1,7 @@
 """Export of the scored claims as delimited text and as Parquet, both read back unchanged.
 
 Both exports are written by the executors in parallel; no row goes through
-the driver.
+the Spark driver.
 
 Delimited text follows RFC 4180 quoting (fields with separators, quotes or
 line breaks are quoted, quotes doubled), keeps leading and trailing spaces,

@@ -53,7 +53,7 @@ def test_proximity_modes(spark):
     rows = [(dt.date(2017, 3, 10), dt.date(2017, 3, 1)), (dt.date(2018, 3, 10), dt.date(2017, 3, 1)), (dt.date(2017, 3, 1), dt.date(2017, 3, 30)), (dt.date(2017, 3, 1), None)]
     df = spark.createDataFrame(rows, "loss_date date, effective_date date").withColumn("amended_date", F.col("effective_date"))
     got = df.select(
-        inception_points(mode="reference").alias("ref"),
+        inception_points(mode="delay").alias("ref"),
         inception_points(mode="elapsed").alias("ela"),
         amendment_points(mode="elapsed").alias("amd"),
     ).collect()
