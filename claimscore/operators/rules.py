@@ -707,3 +707,20 @@ SELECT count(*) AS rows,
   count(*) FILTER (WHERE contract_count IS NULL) AS null_score_rows
 FROM scored
 """
+
+SCORED_CLAIMS_WITHOUT_TEXT_SQL = f"""
+WITH {_enriched_sql()}, {_HIST_CTE}, scored AS (
+  SELECT c.*, {_RECURRENCE_COUNT_SQL} AS recurrence_count, {_CONTRACT_COUNT_SQL} AS contract_count FROM enriched c
+)
+SELECT claim_id, contract_id, guarantee_code, handling_type, loss_date, last_name, first_name, birth_date,
+  risk_code, first_period_start, first_period_end, gross_total, paid_days, net_total, risk_nature, event_kind,
+  guarantee_label, management_mode, effective_date, amended_date, payment_loss_date,
+  CAST(effective_date - loss_date AS INTEGER) AS inception_delay,
+  CAST(amended_date - loss_date AS INTEGER) AS amendment_delay,
+  headcount, recurrence_count, recurrence_count > 0 AS has_recurrence, contract_count,
+  CASE WHEN effective_date - loss_date < 30 THEN 1 ELSE 0 END AS inception_points,
+  CASE WHEN amended_date - loss_date < 30 THEN 1 ELSE 0 END AS amendment_points,
+  CASE WHEN headcount < 3 THEN 1 ELSE 0 END AS small_group_points,
+  CAST(contract_count + recurrence_count AS INTEGER) AS score
+FROM scored
+"""

@@ -79,3 +79,30 @@ def test_query_equals_reference_sql(spark, folder, name):
     base, con = folder
     df = getattr(queries, name)(spark, base)
     assert_same_rows(df, con, CASES[name])
+
+
+def test_scored_claims_equal_reference_sql_apart_from_text(spark, folder):
+    base, con = folder
+    df = queries.scored_claims(spark, base)
+    assert df.where("explanation IS NULL").count() == 0
+    assert_same_rows(df.drop("explanation"), con, rules.SCORED_CLAIMS_WITHOUT_TEXT_SQL)
+
+
+def test_paid_days_quantiles_within_rank_tolerance(spark, folder):
+    base, con = folder
+    got = {r["guarantee_code"]: r for r in queries.paid_days_quantiles(spark, base).collect()}
+    values = con.sql(
+        f"WITH {claims.CLAIMS_CTE} SELECT guarantee_code, list(paid_days ORDER BY paid_days) AS v "
+        "FROM claims WHERE paid_days IS NOT NULL GROUP BY guarantee_code"
+    ).fetchall()
+    assert len(values) == len(got)
+    for code, v in values:
+        row = got[code]
+        n = len(v)
+        assert row["claim_count"] == n
+        for q, name in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")]:
+            x = row[name]
+            lo = sum(1 for y in v if y < x)
+            hi = sum(1 for y in v if y <= x)
+            # Some rank of x lies within 1% of n of the exact rank q * n.
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (code, name)
