@@ -142,7 +142,11 @@ def _unique_report(stage: str, df: DataFrame) -> DataFrame:
 
 
 def run_enriched_claims_build(
-    spark: SparkSession, base_dir: str, output_dir: str, config: JobConfig = DEFAULT
+    spark: SparkSession,
+    base_dir: str,
+    output_dir: str,
+    config: JobConfig = DEFAULT,
+    write_row_counts: bool = True,
 ) -> JobResult:
     """Write the claims and the master table, with uniqueness and row-count reports."""
     tables = load_tables(spark, base_dir)
@@ -167,7 +171,8 @@ def run_enriched_claims_build(
         rows_before,
         [("guarantee", unique_rows[1]["row_count"]), ("timeline", master_rows), ("headcount", master_rows)],
     )
-    _write(report, f"{output_dir}/checks/row_count")
+    if write_row_counts:
+        _write(report, f"{output_dir}/checks/row_count")
     _write(spark.createDataFrame(unique_rows, unique.schema), f"{output_dir}/checks/unique")
     return JobResult(master, report, master_path)
 
@@ -176,7 +181,7 @@ def run_claim_scoring_job(
     spark: SparkSession, base_dir: str, output_dir: str, config: JobConfig = DEFAULT
 ) -> JobResult:
     """The whole job: claims, master table, checks, scores; every output replaced on rerun."""
-    built = run_enriched_claims_build(spark, base_dir, output_dir, config)
+    built = run_enriched_claims_build(spark, base_dir, output_dir, config, write_row_counts=False)
     claims_lazy = rollup_claims(load_tables(spark, base_dir).settlements, config.scope)
     claims = _read(spark, f"{output_dir}/claims", claims_lazy)
     scored_path = f"{output_dir}/scored"

@@ -93,16 +93,20 @@ class MergeTable:
         """The current table."""
         return self._read_slices(self.state())
 
-    def merge(self, partial: DataFrame, unit: int, state: MergeState | None = None) -> MergeState:
-        """Merge one unit's partial aggregate and return the new state.
+    def merge(self, partial: DataFrame, units: int | list[int], state: MergeState | None = None) -> MergeState:
+        """Merge the partial aggregate of one unit (or of several, as one version).
 
-        A unit that was merged before is skipped. ``state`` is the state this
-        writer last returned; without it the log is read.
+        Units already merged must not feed ``partial``; if every unit was
+        merged before, nothing happens. ``state`` is the state this writer last
+        returned; without it the log is read.
         """
         state = self.state() if state is None else state
-        if unit in state.merged_units:
+        units = [int(units)] if isinstance(units, int) else sorted(int(u) for u in units)
+        if not units or all(u in state.merged_units for u in units):
             return state
-        staged_path = self._path("staging", f"unit={unit}")
+        if any(u in state.merged_units for u in units):
+            raise ValueError("a merged unit cannot be merged again with new ones")
+        staged_path = self._path("staging", f"unit={units[0]}-{units[-1]}-{len(units)}")
         partial.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(staged_path)
         staged = self.spark.read.schema(self.schema).parquet(staged_path).withColumn("_slice", self.slice_of())
         touched = sorted(r["_slice"] for r in staged.select("_slice").distinct().collect())
@@ -112,11 +116,11 @@ class MergeTable:
             merged = self.combine(base.unionByName(staged).drop("_slice"))
             out = merged.withColumn("slice", self.slice_of()).repartition("slice")
             out.write.mode("overwrite").partitionBy("slice").parquet(self._path("data", f"version={version}"))
-        log_rows = [(int(unit), version, int(s)) for s in touched] or [(int(unit), version, None)]
+        log_rows = [(u, version, int(s)) for u in units for s in touched] or [(u, version, None) for u in units]
         self.spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("log"))
         slices = dict(state.slice_versions)
         slices.update({int(s): version for s in touched})
-        return MergeState(state.merged_units | {int(unit)}, version, slices)
+        return MergeState(state.merged_units | set(units), version, slices)
 
 
 def loss_year_slice() -> Column:

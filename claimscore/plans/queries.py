@@ -332,22 +332,23 @@ def monthly_claims_by_event(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def claims_monthly_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    from claimscore.plans.upsert import run_monthly_upsert
+    from claimscore.plans.upsert import run_monthly_upsert_with_backfill
 
-    return run_monthly_upsert(spark, base_dir, job_dir(spark, "claims_monthly_upsert", base_dir))
+    root = job_dir(spark, "claims_monthly_upsert", base_dir, ("settlements",))
+    return run_monthly_upsert_with_backfill(spark, base_dir, root)
 
 
 def settlement_stream_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     from claimscore.streaming.streams import settlement_stream_rollup as run, stream_source
 
-    root = job_dir(spark, "settlement_stream_rollup", base_dir)
+    root = job_dir(spark, "settlement_stream_rollup", base_dir, ("settlements",))
     return run(spark, stream_source(base_dir, "settlements"), root)
 
 
 def payment_stream_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     from claimscore.streaming.streams import payment_stream_totals as run, stream_source
 
-    root = job_dir(spark, "payment_stream_totals", base_dir)
+    root = job_dir(spark, "payment_stream_totals", base_dir, ("payments",))
     return run(spark, stream_source(base_dir, "payments"), root)
 
 

@@ -24,20 +24,36 @@ def claims_table(spark: SparkSession, root: str) -> MergeTable:
     return MergeTable(spark, root, schema, combine_claims, loss_year_slice)
 
 
-def merge_partition(
+def merge_partitions(
     table: MergeTable,
     settlements: DataFrame,
-    partition: int,
+    partitions: int | list[int],
     scope: Scope = DEFAULT.scope,
     state: MergeState | None = None,
 ) -> MergeState:
-    """Merge the in-scope lines of one settlement partition, unless it was merged before.
+    """Merge the in-scope lines of settlement partitions not merged yet, as one version.
 
     The partition filter is pushed into the scan, so a run reads only the new
-    partition and the loss years it touches.
+    partitions and rewrites only the loss years they touch.
     """
-    lines = in_scope_lines(settlements.where(F.col("partition_month") == partition), scope)
-    return table.merge(combine_claims(partial_claims(lines)), partition, state)
+    state = table.state() if state is None else state
+    wanted = [partitions] if isinstance(partitions, int) else list(partitions)
+    pending = sorted(p for p in wanted if p not in state.merged_units and p != scope.excluded_partition)
+    if not pending:
+        return state
+    lines = in_scope_lines(settlements.where(F.col("partition_month").isin(*pending)), scope)
+    return table.merge(combine_claims(partial_claims(lines)), pending, state)
+
+
+def merge_partition(
+    table: MergeTable,
+    settlements: DataFrame,
+    partition: int,
+    scope: Scope = DEFAULT.scope,
+    state: MergeState | None = None,
+) -> MergeState:
+    """Merge one newly arrived settlement partition, unless it was merged before."""
+    return merge_partitions(table, settlements, [partition], scope, state)
 
 
 def arrived_partitions(settlements: DataFrame) -> list[int]:
@@ -52,17 +68,29 @@ def run_monthly_upsert(
     root: str,
     partitions: list[int] | None = None,
     scope: Scope = DEFAULT.scope,
+    backfill_until: int | None = None,
 ) -> DataFrame:
-    """Merge each arrived partition not yet merged, in order, and return the table.
+    """Merge the arrived partitions not yet merged and return the table.
 
-    A restart re-reads the log and skips the partitions already merged.
+    Partitions up to ``backfill_until`` are merged together in one run (the
+    initial load); every later partition is merged in its own run, in
+    arrival order, as a monthly run would. A restart re-reads the log and
+    skips the partitions already merged.
     """
     settlements = read_table(spark, base_dir, "settlements")
     table = claims_table(spark, root)
-    todo = arrived_partitions(settlements) if partitions is None else partitions
+    todo = arrived_partitions(settlements) if partitions is None else list(partitions)
     state = table.state()
+    if backfill_until is not None:
+        state = merge_partitions(table, settlements, [p for p in todo if p <= backfill_until], scope, state)
+        todo = [p for p in todo if p > backfill_until]
     for partition in todo:
-        if partition == scope.excluded_partition or partition in state.merged_units:
-            continue
-        state = merge_partition(table, settlements, partition, scope, state)
+        state = merge_partitions(table, settlements, [partition], scope, state)
     return table.read().select(*CLAIM_COLUMNS)
+
+
+def run_monthly_upsert_with_backfill(spark: SparkSession, base_dir: str, root: str, recent_months: int = 12) -> DataFrame:
+    """Load all but the last ``recent_months`` arrived partitions at once, then merge those one by one."""
+    months = arrived_partitions(read_table(spark, base_dir, "settlements"))
+    backfill_until = months[-recent_months - 1] if len(months) > recent_months else None
+    return run_monthly_upsert(spark, base_dir, root, partitions=months, backfill_until=backfill_until)

@@ -112,3 +112,13 @@ def test_payment_stream_totals_after_restart(spark):
 
     expected = partial_payment_totals(select_book_payments(read_table(spark, base, "payments")))
     assert same(out, expected)
+
+
+def test_backfill_then_monthly_runs_equal_batch(spark):
+    from claimscore.plans.upsert import run_monthly_upsert_with_backfill
+
+    base = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="claimscore-backfill-")
+    out = run_monthly_upsert_with_backfill(spark, base, root, recent_months=3)
+    assert same(out, rollup_claims(read_table(spark, base, "settlements")))
+    assert same(run_monthly_upsert_with_backfill(spark, base, root, recent_months=3), out)
