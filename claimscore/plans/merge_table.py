@@ -44,6 +44,13 @@ class MergeState:
     merged_units: frozenset[int]
     version: int
     slice_versions: dict[int, int]
+    max_unit: int | None = None
+    monotonic: bool = False
+
+    def is_merged(self, unit: int) -> bool:
+        if self.monotonic:
+            return self.max_unit is not None and unit <= self.max_unit
+        return unit in self.merged_units
 
 
 @dataclass
@@ -55,6 +62,9 @@ class MergeTable:
     schema: StructType
     combine: Callable[[DataFrame], DataFrame]
     slice_of: Callable[[], Column]
+    # Units arrive in increasing order (stream batch ids): the state keeps only
+    # the highest merged unit, so reading it stays small however long the log.
+    monotonic_units: bool = False
 
     def _path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -66,18 +76,19 @@ class MergeTable:
             return None
 
     def state(self) -> MergeState:
-        """The merged units and, per slice, its latest version (one small read of the log)."""
+        """The merged units and the latest version of each slice, aggregated from the log."""
         log = self._log()
         if log is None:
-            return MergeState(frozenset(), 0, {})
-        rows = log.collect()
-        units = frozenset(r["unit"] for r in rows)
+            return MergeState(frozenset(), 0, {}, None, self.monotonic_units)
+        per_slice = log.groupBy("slice").agg(F.max("version").alias("version"), F.max("unit").alias("max_unit"))
+        rows = per_slice.collect()
         version = max((r["version"] for r in rows), default=0)
-        slices: dict[int, int] = {}
-        for r in rows:
-            if r["slice"] is not None:
-                slices[r["slice"]] = max(slices.get(r["slice"], 0), r["version"])
-        return MergeState(units, version, slices)
+        max_unit = max((r["max_unit"] for r in rows), default=None)
+        slices = {r["slice"]: r["version"] for r in rows if r["slice"] is not None}
+        units: frozenset[int] = frozenset()
+        if not self.monotonic_units:
+            units = frozenset(r["unit"] for r in log.select("unit").distinct().collect())
+        return MergeState(units, version, slices, max_unit, self.monotonic_units)
 
     def _slice_path(self, version: int, slice_id: int) -> str:
         return self._path("data", f"version={version}", f"slice={slice_id}")
@@ -102,9 +113,9 @@ class MergeTable:
         """
         state = self.state() if state is None else state
         units = [int(units)] if isinstance(units, int) else sorted(int(u) for u in units)
-        if not units or all(u in state.merged_units for u in units):
+        if not units or all(state.is_merged(u) for u in units):
             return state
-        if any(u in state.merged_units for u in units):
+        if any(state.is_merged(u) for u in units):
             raise ValueError("a merged unit cannot be merged again with new ones")
         staged_path = self._path("staging", f"unit={units[0]}-{units[-1]}-{len(units)}")
         partial.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(staged_path)
@@ -120,7 +131,9 @@ class MergeTable:
         self.spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("log"))
         slices = dict(state.slice_versions)
         slices.update({int(s): version for s in touched})
-        return MergeState(state.merged_units | set(units), version, slices)
+        merged = state.merged_units if state.monotonic else state.merged_units | set(units)
+        top = max(units) if state.max_unit is None else max(state.max_unit, max(units))
+        return MergeState(merged, version, slices, top, state.monotonic)
 
 
 def loss_year_slice() -> Column:

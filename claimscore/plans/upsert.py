@@ -18,10 +18,10 @@ def claims_schema(spark: SparkSession):
     return partial_claims(empty).select(*CLAIM_COLUMNS).schema
 
 
-def claims_table(spark: SparkSession, root: str) -> MergeTable:
+def claims_table(spark: SparkSession, root: str, monotonic_units: bool = False) -> MergeTable:
     """The claims table under ``root``, sliced by loss year."""
     schema = combine_claims(spark.createDataFrame([], claims_schema(spark))).schema
-    return MergeTable(spark, root, schema, combine_claims, loss_year_slice)
+    return MergeTable(spark, root, schema, combine_claims, loss_year_slice, monotonic_units)
 
 
 def merge_partitions(
@@ -38,7 +38,7 @@ def merge_partitions(
     """
     state = table.state() if state is None else state
     wanted = [partitions] if isinstance(partitions, int) else list(partitions)
-    pending = sorted(p for p in wanted if p not in state.merged_units and p != scope.excluded_partition)
+    pending = sorted(p for p in wanted if not state.is_merged(p) and p != scope.excluded_partition)
     if not pending:
         return state
     lines = in_scope_lines(settlements.where(F.col("partition_month").isin(*pending)), scope)

@@ -53,7 +53,7 @@ def settlement_stream_rollup(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = in_scope_lines(reader.parquet(source), scope)
-    table = claims_table(spark, f"{root}/table")
+    table = claims_table(spark, f"{root}/table", monotonic_units=True)
     _run(
         stream,
         table,
@@ -93,6 +93,7 @@ def payment_totals_table(spark: SparkSession, root: str, slices: int = 16) -> Me
         schema,
         combine_payment_totals,
         lambda: F.pmod(F.xxhash64("file_id"), F.lit(slices)).cast("bigint"),
+        monotonic_units=True,
     )
 
 
