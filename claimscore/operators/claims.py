@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscore.config import DEFAULT, Scope
@@ -71,3 +71,50 @@ CLAIMS_CTE = """claims AS (
 )"""
 
 ROLLUP_CLAIMS_SQL = f"WITH {CLAIMS_CTE} SELECT * FROM claims"
+
+
+def _month_index(year: Column, month: Column) -> Column:
+    return year * 12 + month
+
+
+def late_settlements(settlements: DataFrame, scope: Scope = DEFAULT.scope, late_months: int = 12) -> DataFrame:
+    """Per claim, its lines settled long after their period ended.
+
+    A line is late when its settlement month is more than ``late_months``
+    months after the month its period ends. Reported per claim (the nine claim
+    columns, in scope as for the rollup): the last period end, the last
+    settlement month, the number of late lines, the largest lag in months and
+    whether any line is late. Late re-settlement of old claims is a review
+    signal, and it is why a settlement month can change claims of past years.
+    """
+    lines = in_scope_lines(settlements, scope)
+    lag = _month_index(F.floor(F.col("partition_month") / 100), F.col("partition_month") % 100) - _month_index(
+        F.year("period_end"), F.month("period_end")
+    )
+    return (
+        lines.withColumn("_lag", lag.cast("int"))
+        .groupBy(*CLAIM_KEY)
+        .agg(
+            F.max("period_end").alias("last_period_end"),
+            F.max("partition_month").alias("last_settled_month"),
+            F.count(F.when(F.col("_lag") > late_months, 1)).alias("late_lines"),
+            F.max("_lag").alias("max_lag_months"),
+        )
+        .withColumn("is_late", F.col("late_lines") > 0)
+    )
+
+
+LATE_SETTLEMENTS_SQL = """
+WITH lines AS (
+  SELECT *, CAST((partition_month // 100) * 12 + partition_month % 100
+                 - (year(period_end) * 12 + month(period_end)) AS INTEGER) AS lag
+  FROM settlements
+  WHERE partition_month <> 202012 AND status = 'CLOS' AND handling_type <> 'DEL'
+    AND contract_id IS NOT NULL AND contract_id NOT IN ('10000003', '10000005')
+)
+SELECT claim_id, contract_id, guarantee_code, handling_type, loss_date, last_name, first_name, birth_date,
+  risk_code, max(period_end) AS last_period_end, max(partition_month) AS last_settled_month,
+  count(*) FILTER (WHERE lag > 12) AS late_lines, max(lag) AS max_lag_months,
+  count(*) FILTER (WHERE lag > 12) > 0 AS is_late
+FROM lines GROUP BY ALL
+"""

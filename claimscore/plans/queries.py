@@ -365,3 +365,9 @@ def normalized_contract_multiplicity(spark: SparkSession, base_dir: str) -> Data
     from claimscore.operators.identity import normalized_contract_multiplicity as run
 
     return run(_claims(spark, base_dir))
+
+
+def late_settlements(spark: SparkSession, base_dir: str) -> DataFrame:
+    from claimscore.operators.claims import late_settlements as run
+
+    return run(load_tables(spark, base_dir).settlements)

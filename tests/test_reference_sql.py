@@ -17,6 +17,7 @@ CASES = {
     "exclude_contracts": scope.EXCLUDE_CONTRACTS_SQL,
     "scope_funnel": scope.SCOPE_FUNNEL_SQL,
     "rollup_claims": claims.ROLLUP_CLAIMS_SQL,
+    "late_settlements": claims.LATE_SETTLEMENTS_SQL,
     "classify_event": enrich.CLASSIFY_EVENT_SQL,
     "with_guarantee": enrich.WITH_GUARANTEE_SQL,
     "files_with_contracts": enrich.FILES_WITH_CONTRACTS_SQL,
