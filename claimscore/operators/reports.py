@@ -14,25 +14,18 @@ from pyspark.sql import functions as F
 
 from claimscore.config import DEFAULT
 from claimscore.functions.columns import CLAIM_KEY, PERSON, person_known
-from claimscore.operators.enrich import select_book_files, select_book_payments
-from claimscore.operators.quality import check_row_count
-from claimscore.sources.tables import Tables
-
-
-def stage_row_counts(tables: Tables) -> DataFrame:
-    """Row counts of the guarantee, timeline, headcount and scoring stages against the claims."""
-    from claimscore.operators.claims import rollup_claims
-    from claimscore.plans import jobs
-
-    claims = rollup_claims(tables.settlements, DEFAULT.scope)
-    guaranteed = jobs.with_guarantee(claims, tables.guarantees)
-    timelined = jobs.timelined_claims(tables, claims)
-    enriched = jobs.enriched_claims(tables, claims)
-    scored = jobs.score_claims(enriched, claims)
-    return check_row_count(
-        claims,
-        [("guarantee", guaranteed), ("timeline", timelined), ("headcount", enriched), ("scoring", scored)],
-    )
+from claimscore.operators.claims import CLAIMS_CTE
+from claimscore.operators.enrich import (
+    EMPLOYER_CTE,
+    ENRICHED_CTE,
+    FILES_CONTRACTS_CTE,
+    GUARANTEED_CTE,
+    HEADCOUNT_CTE,
+    TIMELINED_PREFIX,
+    select_book_files,
+    select_book_payments,
+)
+from claimscore.operators.rules import FRAUD_SCORE_SQL
 
 
 def activity_claims_summary(employer_rows: DataFrame) -> DataFrame:
@@ -199,20 +192,14 @@ def monthly_claims_by_event(guaranteed: DataFrame) -> DataFrame:
 # Reference SQL ---------------------------------------------------------------------------------
 
 
-def _prefix(name: str) -> str:
-    from claimscore.operators import enrich
-
-    return getattr(enrich, name)
-
-
 ACTIVITY_CLAIMS_SUMMARY_SQL = f"""
-WITH {_prefix("TIMELINED_PREFIX")}, {_prefix("EMPLOYER_CTE")}
+WITH {TIMELINED_PREFIX}, {EMPLOYER_CTE}
 SELECT activity_code, count(DISTINCT claim_id) AS claim_count, count(*) AS row_count
 FROM employer GROUP BY activity_code
 """
 
 APPROX_PERSONS_PER_CONTRACT_SQL = f"""
-WITH {_prefix("CLAIMS_CTE")}
+WITH {CLAIMS_CTE}
 SELECT contract_id, CAST(count(DISTINCT CASE WHEN last_name IS NOT NULL AND first_name IS NOT NULL
     AND birth_date IS NOT NULL THEN (last_name, first_name, birth_date) END) AS BIGINT) AS approx_persons
 FROM claims GROUP BY contract_id
@@ -230,7 +217,7 @@ FROM claim_files WHERE partition_month = 202104 GROUP BY length(claim_id)
 """
 
 PAYMENT_TOTALS_PER_CLAIM_SQL = f"""
-WITH {_prefix("FILES_CONTRACTS_CTE")}, joined AS (
+WITH {FILES_CONTRACTS_CTE}, joined AS (
   SELECT DISTINCT fc.contract_id, fc.claim_id, fc.loss_date, p.payment_loss_date,
     p.payment_id, p.file_id, p.app_code, p.carrier_code, p.payment_date, p.payment_amount
   FROM files_contracts fc JOIN (SELECT * FROM payments WHERE app_code = 13 AND carrier_code = 14) p
@@ -245,8 +232,6 @@ FROM joined GROUP BY contract_id, claim_id, loss_date, payment_loss_date
 
 def _fraud_sql(select: str) -> str:
     """A statement over the fraud scores, given as the CTE ``fraud``."""
-    from claimscore.operators.rules import FRAUD_SCORE_SQL
-
     return f"WITH fraud AS ({FRAUD_SCORE_SQL})\n{select}"
 
 
@@ -274,7 +259,7 @@ GROUP BY last_name, first_name, birth_date"""
 
 
 CONTRACT_CLAIM_SUMMARY_SQL = f"""
-WITH {_prefix("CLAIMS_CTE")}, {_prefix("HEADCOUNT_CTE")}, per_contract AS (
+WITH {CLAIMS_CTE}, {HEADCOUNT_CTE}, per_contract AS (
   SELECT contract_id, count(*) AS claim_count,
     CAST(count(DISTINCT CASE WHEN last_name IS NOT NULL AND first_name IS NOT NULL AND birth_date IS NOT NULL
       THEN (last_name, first_name, birth_date) END) AS BIGINT) AS person_count,
@@ -286,7 +271,7 @@ SELECT p.*, h.headcount FROM per_contract p LEFT JOIN headcount h ON p.contract_
 """
 
 MONTHLY_CLAIMS_BY_EVENT_SQL = f"""
-WITH {_prefix("CLAIMS_CTE")}, {_prefix("GUARANTEED_CTE")}
+WITH {CLAIMS_CTE}, {GUARANTEED_CTE}
 SELECT CAST(date_trunc('month', loss_date) AS DATE) AS loss_month, event_kind, count(*) AS claim_count,
   CAST(sum(gross_total) AS DECIMAL(38,2)) AS gross_total, CAST(sum(net_total) AS DECIMAL(38,2)) AS net_total,
   CAST(sum(paid_days) AS BIGINT) AS paid_days
@@ -294,7 +279,7 @@ FROM guaranteed GROUP BY ALL
 """
 
 CHECK_ROW_COUNT_SQL = f"""
-WITH {_prefix("TIMELINED_PREFIX")}, {_prefix("HEADCOUNT_CTE")}, {_prefix("ENRICHED_CTE")},
+WITH {TIMELINED_PREFIX}, {HEADCOUNT_CTE}, {ENRICHED_CTE},
 before AS (SELECT count(*) AS n FROM claims), stages AS (
   SELECT 'guarantee' AS stage, 0 AS o, count(*) AS n FROM guaranteed
   UNION ALL SELECT 'timeline', 1, count(*) FROM timelined

@@ -28,7 +28,7 @@ from claimscore.operators.enrich import (
     with_timeline,
 )
 from claimscore.operators.explain import explanation_column
-from claimscore.operators.quality import check_unique, row_count_report
+from claimscore.operators.quality import check_row_count, check_unique, row_count_report
 from claimscore.operators.rules import (
     amendment_points,
     inception_points,
@@ -119,6 +119,19 @@ def score_claims(enriched: DataFrame, claims: DataFrame, config: JobConfig = DEF
     return scored.withColumn("explanation", explanation_column()).select(*SCORED_COLUMNS)
 
 
+def stage_row_counts(tables: Tables, config: JobConfig = DEFAULT) -> DataFrame:
+    """Row counts of the guarantee, timeline, headcount and scoring stages against the claims."""
+    claims = rollup_claims(tables.settlements, config.scope)
+    guaranteed = with_guarantee(claims, tables.guarantees)
+    timelined = timelined_claims(tables, claims)
+    enriched = enriched_claims(tables, claims)
+    scored = score_claims(enriched, claims)
+    return check_row_count(
+        claims,
+        [("guarantee", guaranteed), ("timeline", timelined), ("headcount", enriched), ("scoring", scored)],
+    )
+
+
 # Running the jobs ---------------------------------------------------------------------------
 
 

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscore.config import DEFAULT
-from claimscore.operators import enrich, history, reports, rules, scope
+from claimscore.operators import claims as claims_ops
+from claimscore.operators import enrich, history, identity, reports, rules, scope
 from claimscore.operators.claims import rollup_claims as _rollup
 from claimscore.operators.explain import claim_summary_column
 from claimscore.operators.quality import check_unique as _check_unique
-from claimscore.plans import export, jobs
+from claimscore.plans import export, jobs, upsert
 from claimscore.session import job_dir
 from claimscore.sources.tables import load_tables
+from claimscore.streaming import streams
 
 
 def _claims(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,7 +154,7 @@ def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.stage_row_counts(load_tables(spark, base_dir))
+    return jobs.stage_row_counts(load_tables(spark, base_dir))
 
 
 # Person views and rules -------------------------------------------------------------------------
@@ -332,42 +334,30 @@ def monthly_claims_by_event(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def claims_monthly_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    from claimscore.plans.upsert import run_monthly_upsert_with_backfill
-
     root = job_dir(spark, "claims_monthly_upsert", base_dir, ("settlements",))
-    return run_monthly_upsert_with_backfill(spark, base_dir, root)
+    return upsert.run_monthly_upsert_with_backfill(spark, base_dir, root)
 
 
 def settlement_stream_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    from claimscore.streaming.streams import settlement_stream_rollup as run, stream_source
-
     root = job_dir(spark, "settlement_stream_rollup", base_dir, ("settlements",))
-    return run(spark, stream_source(base_dir, "settlements"), root)
+    return streams.settlement_stream_rollup(spark, streams.stream_source(base_dir, "settlements"), root)
 
 
 def payment_stream_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    from claimscore.streaming.streams import payment_stream_totals as run, stream_source
-
     root = job_dir(spark, "payment_stream_totals", base_dir, ("payments",))
-    return run(spark, stream_source(base_dir, "payments"), root)
+    return streams.payment_stream_totals(spark, streams.stream_source(base_dir, "payments"), root)
 
 
 # Spelling-insensitive identities ------------------------------------------------------------------
 
 
 def person_identity_variants(spark: SparkSession, base_dir: str) -> DataFrame:
-    from claimscore.operators.identity import person_identity_variants as run
-
-    return run(_claims(spark, base_dir))
+    return identity.person_identity_variants(_claims(spark, base_dir))
 
 
 def normalized_contract_multiplicity(spark: SparkSession, base_dir: str) -> DataFrame:
-    from claimscore.operators.identity import normalized_contract_multiplicity as run
-
-    return run(_claims(spark, base_dir))
+    return identity.normalized_contract_multiplicity(_claims(spark, base_dir))
 
 
 def late_settlements(spark: SparkSession, base_dir: str) -> DataFrame:
-    from claimscore.operators.claims import late_settlements as run
-
-    return run(load_tables(spark, base_dir).settlements)
+    return claims_ops.late_settlements(load_tables(spark, base_dir).settlements)
