@@ -232,3 +232,18 @@ def test_same_day_claim_on_other_contract_is_listed(spark):
     assert [(o["contract_id"], o["claim_id"]) for o in rows["a"]["others"]] == [("K2", "c")]
     assert [(o["contract_id"], o["claim_id"]) for o in rows["b"]["others"]] == [("K1", "a")]
     assert [o["contract_id"] for o in rows["d"]["others"]] == ["K1", "K2"]
+
+
+def test_claim_summary_names_every_field(spark, scoring_dir):
+    rows = {r["claim_id"]: r["summary"] for r in queries.claim_summary(spark, scoring_dir).collect()}
+    text = rows["c4"]
+    for part in ["Claim: c4", "Contract: K3", "Loss date: 30-12-2019", "Guarantee: Sick leave cover", "Last name: BRAVO", "First name: Bob"]:
+        assert part in text
+    assert all(t is not None and t.count("\n") == 9 for t in rows.values())
+
+
+def test_summary_prints_a_placeholder_for_missing_values(spark):
+    lines = [settlement("z1", "K1", None, guarantee="DC", first=None)]
+    folder = write_tables(spark, tempfile.mkdtemp(prefix="claimscore-summary-"), {"settlements": lines})
+    text = queries.claim_summary(spark, folder).collect()[0]["summary"]
+    assert "Loss date: -" in text and "Guarantee: -" in text and "First name: -" in text
