@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from claimscore.plans.runs import finish_run, new_run
+
 NULL_MARK = "\\N"
 CSV_OPTIONS = {
     "header": "true",
@@ -45,10 +47,10 @@ def _unescape(col: Column) -> Column:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write header-bearing delimited text with quoted multi-line fields, replacing ``path``."""
+    """Write header-bearing delimited text with quoted multi-line fields to a new ``path``."""
     strings = _string_columns(df.schema)
     encoded = df.select(*[(_escape(F.col(c)) if c in strings else F.col(c)).alias(c) for c in df.columns])
-    encoded.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    encoded.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -59,7 +61,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
 
 
 @dataclass(frozen=True)
@@ -71,13 +73,16 @@ class Export:
 
 
 def export_scored_claims(spark: SparkSession, scored: DataFrame, output_dir: str) -> Export:
-    """Write both exports of ``scored`` and return what each reads back.
+    """Write both exports of ``scored`` into a fresh run folder and return what each reads back.
 
     The scored rows are written once as Parquet and the text export is
-    written from that table, so the scoring runs a single time.
+    written from that table, so the scoring runs a single time. The run is
+    logged as the current export once both are written.
     """
-    parquet_path, csv_path = f"{output_dir}/parquet", f"{output_dir}/csv"
+    run_dir = new_run(output_dir)
+    parquet_path, csv_path = f"{run_dir}/parquet", f"{run_dir}/csv"
     write_parquet(scored, parquet_path)
     table = spark.read.schema(scored.schema).parquet(parquet_path)
     write_csv(table, csv_path)
+    finish_run(spark, output_dir, run_dir)
     return Export(read_csv(spark, csv_path, scored.schema), table, csv_path, parquet_path)

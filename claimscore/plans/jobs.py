@@ -2,10 +2,11 @@
 
 The stage functions are lazy ``DataFrame -> DataFrame`` compositions. The
 ``run_*`` functions execute a job: they write each stage that is read more
-than once as a Parquet table in the job's output folder (which cuts the
-lineage, so a lost executor recomputes from the table rather than from the
-raw scans), run the checks as single aggregate passes over the written
-tables, and replace their output on every run.
+than once as a Parquet table in a fresh run folder under the job's root
+(which cuts the lineage, so a lost executor recomputes from the table rather
+than from the raw scans), run the checks as single aggregate passes over the
+written tables, and then log the run as the job's current output (see
+:mod:`claimscore.plans.runs`).
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ from claimscore.operators.rules import (
     small_group_points,
     with_rules,
 )
+from claimscore.plans.runs import finish_run, new_run, write_new
 from claimscore.sources.tables import Tables, load_tables
 
 SCORED_COLUMNS = (
@@ -136,7 +138,7 @@ def stage_row_counts(tables: Tables, config: JobConfig = DEFAULT) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    write_new(df, path)
 
 
 def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -160,10 +162,17 @@ def run_enriched_claims_build(
     output_dir: str,
     config: JobConfig = DEFAULT,
     write_row_counts: bool = True,
+    run_dir: str | None = None,
 ) -> JobResult:
-    """Write the claims and the master table, with uniqueness and row-count reports."""
+    """Write the claims and the master table, with uniqueness and row-count reports.
+
+    ``output_dir`` is the job's root; the tables go to a fresh run folder
+    (``run_dir`` when given), logged as current once written.
+    """
     tables = load_tables(spark, base_dir)
-    claims_path, master_path = f"{output_dir}/claims", f"{output_dir}/master"
+    own_run = run_dir is None
+    run_dir = new_run(output_dir) if own_run else run_dir
+    claims_path, master_path = f"{run_dir}/claims", f"{run_dir}/master"
     claims_lazy = rollup_claims(tables.settlements, config.scope)
     _write(claims_lazy, claims_path)
     claims = _read(spark, claims_path, claims_lazy)
@@ -185,19 +194,22 @@ def run_enriched_claims_build(
         [("guarantee", unique_rows[1]["row_count"]), ("timeline", master_rows), ("headcount", master_rows)],
     )
     if write_row_counts:
-        _write(report, f"{output_dir}/checks/row_count")
-    _write(spark.createDataFrame(unique_rows, unique.schema), f"{output_dir}/checks/unique")
+        _write(report, f"{run_dir}/checks/row_count")
+    _write(spark.createDataFrame(unique_rows, unique.schema), f"{run_dir}/checks/unique")
+    if own_run:
+        finish_run(spark, output_dir, run_dir)
     return JobResult(master, report, master_path)
 
 
 def run_claim_scoring_job(
     spark: SparkSession, base_dir: str, output_dir: str, config: JobConfig = DEFAULT
 ) -> JobResult:
-    """The whole job: claims, master table, checks, scores; every output replaced on rerun."""
-    built = run_enriched_claims_build(spark, base_dir, output_dir, config, write_row_counts=False)
+    """The whole job: claims, master table, checks, scores; a rerun replaces the current output."""
+    run_dir = new_run(output_dir)
+    built = run_enriched_claims_build(spark, base_dir, output_dir, config, write_row_counts=False, run_dir=run_dir)
     claims_lazy = rollup_claims(load_tables(spark, base_dir).settlements, config.scope)
-    claims = _read(spark, f"{output_dir}/claims", claims_lazy)
-    scored_path = f"{output_dir}/scored"
+    claims = _read(spark, f"{run_dir}/claims", claims_lazy)
+    scored_path = f"{run_dir}/scored"
     scored_lazy = score_claims(built.output, claims, config)
     _write(scored_lazy, scored_path)
     scored = _read(spark, scored_path, scored_lazy)
@@ -208,7 +220,8 @@ def run_claim_scoring_job(
         rows_before,
         [(r["stage"], r["rows_after"]) for r in before] + [("scoring", scored.count())],
     )
-    _write(report, f"{output_dir}/checks/row_count")
+    _write(report, f"{run_dir}/checks/row_count")
+    finish_run(spark, output_dir, run_dir)
     return JobResult(scored, report, scored_path)
 
 
@@ -218,9 +231,11 @@ def run_employer_enrichment_job(
     """Write the employer-enriched claims as their own table."""
     tables = load_tables(spark, base_dir)
     claims = rollup_claims(tables.settlements, config.scope)
-    path = f"{output_dir}/employer"
+    run_dir = new_run(output_dir)
+    path = f"{run_dir}/employer"
     lazy = employer_claims(tables, claims, config)
     _write(lazy, path)
     out = _read(spark, path, lazy)
+    finish_run(spark, output_dir, run_dir)
     checks = _unique_report("employer", out)
     return JobResult(out, checks, path)

@@ -7,34 +7,37 @@ maxima, counts) of disjoint inputs combine exactly, so merging a unit is
 
 Layout under ``root``::
 
-    data/version=N/slice=S/   rows of slice S as of version N
-    staging/unit=U/           the unit's partial aggregate, written once
-    log/                      append-only rows (unit, version, slice)
-
-A merge writes the touched slices into a new version folder and then appends
-its log rows; readers take, for each slice, the latest logged version. A stop
-before the log append leaves an unlogged folder that the retried merge
-replaces, and a unit already in the log is skipped, so a unit is never
-counted twice. Only the slices a unit touches are rewritten: for claims the
+    data/version=N-<attempt>/slice=S/   rows of slice S as of version N
+    staging/units=<units>-<attempt>/    the units' partial aggregate
+    log/                                append-only rows (unit, version, slice, folder)
+
+A merge writes the touched slices into a new folder and then appends its log
+rows; readers take, for each slice, the folder of its latest logged version.
+Every attempt writes folders of its own, so nothing is ever overwritten or
+removed: a stop before the log append leaves an unlogged folder that readers
+never see, the retried merge writes a new one, and a unit already in the log
+is skipped, so a unit is never counted twice. Only the slices a unit touches are rewritten: for claims the
 slice is the loss year, so a month of settlements rewrites the few years it
 touches rather than the whole table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 LOG_SCHEMA = StructType(
     [
         StructField("unit", LongType(), False),
         StructField("version", LongType(), False),
         StructField("slice", LongType(), True),
+        StructField("folder", StringType(), True),
     ]
 )
 
@@ -43,7 +46,7 @@ LOG_SCHEMA = StructType(
 class MergeState:
     merged_units: frozenset[int]
     version: int
-    slice_versions: dict[int, int]
+    slice_folders: dict[int, str]
     max_unit: int | None = None
     monotonic: bool = False
 
@@ -76,28 +79,27 @@ class MergeTable:
             return None
 
     def state(self) -> MergeState:
-        """The merged units and the latest version of each slice, aggregated from the log."""
+        """The merged units and the folder of each slice's latest version, aggregated from the log."""
         log = self._log()
         if log is None:
             return MergeState(frozenset(), 0, {}, None, self.monotonic_units)
-        per_slice = log.groupBy("slice").agg(F.max("version").alias("version"), F.max("unit").alias("max_unit"))
+        per_slice = log.groupBy("slice").agg(
+            F.max(F.struct("version", "folder")).alias("latest"), F.max("unit").alias("max_unit")
+        )
         rows = per_slice.collect()
-        version = max((r["version"] for r in rows), default=0)
+        version = max((r["latest"]["version"] for r in rows), default=0)
         max_unit = max((r["max_unit"] for r in rows), default=None)
-        slices = {r["slice"]: r["version"] for r in rows if r["slice"] is not None}
+        folders = {r["slice"]: r["latest"]["folder"] for r in rows if r["slice"] is not None}
         units: frozenset[int] = frozenset()
         if not self.monotonic_units:
             units = frozenset(r["unit"] for r in log.select("unit").distinct().collect())
-        return MergeState(units, version, slices, max_unit, self.monotonic_units)
-
-    def _slice_path(self, version: int, slice_id: int) -> str:
-        return self._path("data", f"version={version}", f"slice={slice_id}")
+        return MergeState(units, version, folders, max_unit, self.monotonic_units)
 
     def _read_slices(self, state: MergeState, slices: list[int] | None = None) -> DataFrame:
-        wanted = sorted(state.slice_versions) if slices is None else [s for s in slices if s in state.slice_versions]
+        wanted = sorted(state.slice_folders) if slices is None else [s for s in slices if s in state.slice_folders]
         if not wanted:
             return self.spark.createDataFrame([], self.schema)
-        paths = [self._slice_path(state.slice_versions[s], s) for s in wanted]
+        paths = [self._path(state.slice_folders[s], f"slice={s}") for s in wanted]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self) -> DataFrame:
@@ -117,20 +119,24 @@ class MergeTable:
             return state
         if any(state.is_merged(u) for u in units):
             raise ValueError("a merged unit cannot be merged again with new ones")
-        staged_path = self._path("staging", f"unit={units[0]}-{units[-1]}-{len(units)}")
-        partial.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(staged_path)
+        attempt = uuid.uuid4().hex[:12]
+        staged_path = self._path("staging", f"units={units[0]}-{units[-1]}-{len(units)}-{attempt}")
+        partial.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(staged_path)
         staged = self.spark.read.schema(self.schema).parquet(staged_path).withColumn("_slice", self.slice_of())
         touched = sorted(r["_slice"] for r in staged.select("_slice").distinct().collect())
         version = state.version + 1
+        folder = f"data/version={version}-{attempt}"
         if touched:
             base = self._read_slices(state, touched).withColumn("_slice", self.slice_of())
             merged = self.combine(base.unionByName(staged).drop("_slice"))
             out = merged.withColumn("slice", self.slice_of()).repartition("slice")
-            out.write.mode("overwrite").partitionBy("slice").parquet(self._path("data", f"version={version}"))
-        log_rows = [(u, version, int(s)) for u in units for s in touched] or [(u, version, None) for u in units]
+            out.write.mode("errorifexists").partitionBy("slice").parquet(self._path(folder))
+        log_rows = [(u, version, int(s), folder) for u in units for s in touched] or [
+            (u, version, None, None) for u in units
+        ]
         self.spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("log"))
-        slices = dict(state.slice_versions)
-        slices.update({int(s): version for s in touched})
+        slices = dict(state.slice_folders)
+        slices.update({int(s): folder for s in touched})
         merged = state.merged_units if state.monotonic else state.merged_units | set(units)
         top = max(units) if state.max_unit is None else max(state.max_unit, max(units))
         return MergeState(merged, version, slices, top, state.monotonic)

@@ -67,7 +67,7 @@ def write_tables(spark: SparkSession, folder: str, rows: dict[str, list[tuple]])
     """Write each table (missing ones empty) as ``<folder>/<name>.parquet``."""
     for name, schema in TABLES.items():
         data = rows.get(name, GUARANTEES if name == "guarantees" else [])
-        spark.createDataFrame(data, schema).coalesce(1).write.mode("overwrite").parquet(
+        spark.createDataFrame(data, schema).coalesce(1).write.mode("errorifexists").parquet(
             os.path.join(folder, f"{name}.parquet")
         )
     return folder

@@ -52,11 +52,11 @@ def test_monthly_upsert_survives_restarts_and_any_order(spark):
     run_monthly_upsert(spark, base, root, partitions=first)
 
     # A stop after writing the next version but before logging it leaves an
-    # unlogged folder; the rerun must replace it, not add to it.
+    # unlogged folder; readers must never see it and the rerun must not add to it.
     table = claims_table(spark, root)
     state = table.state()
     partial = rollup_claims(settlements.where(f"partition_month = {rest[0]}"))
-    partial.write.mode("overwrite").parquet(f"{root}/data/version={state.version + 1}/slice=2015")
+    partial.write.mode("errorifexists").parquet(f"{root}/data/version={state.version + 1}-stopped/slice=2015")
 
     out = run_monthly_upsert(spark, base, root, partitions=rest + first[:3])
     assert same(out, expected)
@@ -71,7 +71,7 @@ def _split_into_files(spark, base: str, name: str, schema, pieces: int) -> list[
     paths = []
     for i, part in enumerate(df.randomSplit([1.0] * pieces, seed=11)):
         path = os.path.join(folder, f"part{i}")
-        part.coalesce(1).write.mode("overwrite").parquet(path)
+        part.coalesce(1).write.mode("errorifexists").parquet(path)
         paths.append(path)
     return paths
 
@@ -122,3 +122,16 @@ def test_backfill_then_monthly_runs_equal_batch(spark):
     out = run_monthly_upsert_with_backfill(spark, base, root, recent_months=3)
     assert same(out, rollup_claims(read_table(spark, base, "settlements")))
     assert same(run_monthly_upsert_with_backfill(spark, base, root, recent_months=3), out)
+
+
+def test_job_reruns_publish_a_new_run_and_keep_the_old(spark):
+    from claimscore.plans.jobs import run_employer_enrichment_job
+    from claimscore.plans.runs import latest_run
+
+    base = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="claimscore-runs-")
+    first = run_employer_enrichment_job(spark, base, root)
+    second = run_employer_enrichment_job(spark, base, root)
+    assert first.output_path != second.output_path
+    assert latest_run(spark, root) == os.path.dirname(second.output_path)
+    assert os.path.isdir(first.output_path) and same(first.output, second.output)
