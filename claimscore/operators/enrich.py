@@ -1,10 +1,11 @@
 """Enrichment of claims with guarantee, contract, payment, membership and employer data.
 
-Join strategy. The guarantee and company tables have a fixed size, so they are
-broadcast. Every other dimension grows with the data, so no broadcast is
-forced: Spark broadcasts it when its estimated size is under
-``spark.sql.autoBroadcastJoinThreshold`` and AQE re-plans at run time from the
-real size; otherwise it is a sort-merge join, where AQE splits skewed
+Join strategy. The guarantee and company tables are small code lists; each is
+broadcast once a row count proves it small (see
+:func:`claimscore.operators.lookup.broadcast_if_small`). Every other
+dimension grows with the data, so no broadcast is forced: Spark broadcasts
+it when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``
+and AQE re-plans at run time from the real size; otherwise it is a sort-merge join, where AQE splits skewed
 partitions of the claims side (the large employer contract). Dimensions are
 aggregated or deduplicated before they are joined, so a join never fans out
 and then collapses again.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from claimscore.config import DEFAULT, Scope
 from claimscore.functions.columns import event_kind
 from claimscore.operators.claims import CLAIMS_CTE
+from claimscore.operators.lookup import broadcast_if_small
 from claimscore.operators.scope import select_book
 
 FILE_COLUMNS = ("file_id", "claim_id", "contract_id", "loss_date", "app_code", "carrier_code", "partition_month")
@@ -57,10 +59,10 @@ def classify_event(guarantees: DataFrame) -> DataFrame:
 def with_guarantee(claims: DataFrame, guarantees: DataFrame) -> DataFrame:
     """Claims with risk nature, event kind and label; NULL for an unknown code.
 
-    The lookup has one row per code and a fixed size, so it is broadcast and
-    the claims are not shuffled.
+    The lookup has one row per code; once its size is checked it is broadcast
+    and the claims are not shuffled.
     """
-    lookup = F.broadcast(classify_event(guarantees))
+    lookup = broadcast_if_small(classify_event(guarantees))
     return claims.join(lookup, "guarantee_code", "left").select(
         *claims.columns, "risk_nature", "event_kind", "guarantee_label"
     )
@@ -102,11 +104,11 @@ def files_with_payments(files_contracts: DataFrame, payments: DataFrame) -> Data
 def with_company(files_payments: DataFrame, companies: DataFrame, scope: Scope = DEFAULT.scope) -> DataFrame:
     """Paid claim files with the company name of the snapshot (left join).
 
-    Companies have a fixed size and at most one row per company and snapshot,
-    so the lookup is broadcast and the row count does not change.
+    Companies have at most one row per company and snapshot, so the row count
+    does not change; the lookup is broadcast once its size is checked.
     """
     lookup = companies.where(F.col("partition_month") == scope.snapshot).select("company_id", "company_name")
-    return files_payments.join(F.broadcast(lookup), "company_id", "left").select(
+    return files_payments.join(broadcast_if_small(lookup), "company_id", "left").select(
         *files_payments.columns, "company_name"
     )
 

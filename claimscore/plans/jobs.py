@@ -121,9 +121,14 @@ def score_claims(enriched: DataFrame, claims: DataFrame, config: JobConfig = DEF
     return scored.withColumn("explanation", explanation_column()).select(*SCORED_COLUMNS)
 
 
-def stage_row_counts(tables: Tables, config: JobConfig = DEFAULT) -> DataFrame:
-    """Row counts of the guarantee, timeline, headcount and scoring stages against the claims."""
-    claims = rollup_claims(tables.settlements, config.scope)
+def stage_row_counts(tables: Tables, config: JobConfig = DEFAULT, claims: DataFrame | None = None) -> DataFrame:
+    """Row counts of the guarantee, timeline, headcount and scoring stages against the claims.
+
+    ``claims`` is the rolled-up claims when they are already written; by
+    default they are rolled up from the settlements.
+    """
+    if claims is None:
+        claims = rollup_claims(tables.settlements, config.scope)
     guaranteed = with_guarantee(claims, tables.guarantees)
     timelined = timelined_claims(tables, claims)
     enriched = enriched_claims(tables, claims)

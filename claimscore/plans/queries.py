@@ -17,6 +17,7 @@ from claimscore.operators.claims import rollup_claims as _rollup
 from claimscore.operators.explain import claim_summary_column
 from claimscore.operators.quality import check_unique as _check_unique
 from claimscore.plans import export, jobs, upsert
+from claimscore.plans.runs import new_run, write_new
 from claimscore.session import job_dir
 from claimscore.sources.tables import load_tables
 from claimscore.streaming import streams
@@ -26,19 +27,35 @@ def _claims(spark: SparkSession, base_dir: str) -> DataFrame:
     return _rollup(load_tables(spark, base_dir).settlements, DEFAULT.scope)
 
 
-def _guaranteed(spark: SparkSession, base_dir: str) -> DataFrame:
+def _staged_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The claims, written once to a fresh folder in the shared working folder and read back.
+
+    For queries that read the claims in more than one branch (per-person
+    tables, then the join back to each claim): Spark pushes each branch's own
+    filters into its scan, so the branches never share one roll-up and would
+    each scan and shuffle the settlements again. Reading the written table
+    keeps the settlements to one scan and one shuffle, and a lost executor
+    recomputes from the table instead of from the settlements.
+    """
+    lazy = _claims(spark, base_dir)
+    path = f"{new_run(job_dir(spark, 'staged_claims', base_dir))}/claims"
+    write_new(lazy, path)
+    return spark.read.schema(lazy.schema).parquet(path)
+
+
+def _guaranteed(spark: SparkSession, base_dir: str, claims: DataFrame | None = None) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return enrich.with_guarantee(_claims(spark, base_dir), t.guarantees)
+    return enrich.with_guarantee(_claims(spark, base_dir) if claims is None else claims, t.guarantees)
 
 
-def _timelined(spark: SparkSession, base_dir: str) -> DataFrame:
+def _timelined(spark: SparkSession, base_dir: str, claims: DataFrame | None = None) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return jobs.timelined_claims(t, _claims(spark, base_dir))
+    return jobs.timelined_claims(t, _claims(spark, base_dir) if claims is None else claims)
 
 
-def _enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+def _enriched(spark: SparkSession, base_dir: str, claims: DataFrame | None = None) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return jobs.enriched_claims(t, _claims(spark, base_dir))
+    return jobs.enriched_claims(t, _claims(spark, base_dir) if claims is None else claims)
 
 
 def _files_payments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,7 +171,7 @@ def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stage_row_counts(load_tables(spark, base_dir))
+    return jobs.stage_row_counts(load_tables(spark, base_dir), claims=_staged_claims(spark, base_dir))
 
 
 # Person views and rules -------------------------------------------------------------------------
@@ -173,23 +190,23 @@ def person_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def annual_recurrence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules.annual_recurrence(_claims(spark, base_dir))
+    return rules.annual_recurrence(_staged_claims(spark, base_dir))
 
 
 def recurrence_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules.recurrence_evidence(_claims(spark, base_dir))
+    return rules.recurrence_evidence(_staged_claims(spark, base_dir))
 
 
 def recurrence_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules.recurrence_pairs(_claims(spark, base_dir))
+    return rules.recurrence_pairs(_staged_claims(spark, base_dir))
 
 
 def contract_multiplicity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules.contract_multiplicity(_claims(spark, base_dir))
+    return rules.contract_multiplicity(_staged_claims(spark, base_dir))
 
 
 def other_contract_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules.other_contract_evidence(_claims(spark, base_dir))
+    return rules.other_contract_evidence(_staged_claims(spark, base_dir))
 
 
 def inception_proximity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,31 +222,32 @@ def small_group(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fraud_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules.fraud_score(_claims(spark, base_dir))
+    return rules.fraud_score(_staged_claims(spark, base_dir))
 
 
 def same_day_claims(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules.same_day_claims(_claims(spark, base_dir))
+    return rules.same_day_claims(_staged_claims(spark, base_dir))
 
 
 def nearby_claims(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules.nearby_claims(_claims(spark, base_dir))
+    return rules.nearby_claims(_staged_claims(spark, base_dir))
 
 
 def exact_anniversary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules.exact_anniversary(_claims(spark, base_dir))
+    return rules.exact_anniversary(_staged_claims(spark, base_dir))
 
 
 def near_anniversary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules.near_anniversary(_claims(spark, base_dir))
+    return rules.near_anniversary(_staged_claims(spark, base_dir))
 
 
 def monthly_burst(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules.monthly_burst(_claims(spark, base_dir))
+    return rules.monthly_burst(_staged_claims(spark, base_dir))
 
 
 def weighted_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules.weighted_score(_enriched(spark, base_dir), _claims(spark, base_dir))
+    claims = _staged_claims(spark, base_dir)
+    return rules.weighted_score(_enriched(spark, base_dir, claims), claims)
 
 
 def claim_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -242,7 +260,7 @@ def claim_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scored_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lazy scored claims, not written."""
-    claims = _claims(spark, base_dir)
+    claims = _staged_claims(spark, base_dir)
     return jobs.score_claims(jobs.enriched_claims(load_tables(spark, base_dir), claims), claims)
 
 
@@ -352,11 +370,11 @@ def payment_stream_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def person_identity_variants(spark: SparkSession, base_dir: str) -> DataFrame:
-    return identity.person_identity_variants(_claims(spark, base_dir))
+    return identity.person_identity_variants(_staged_claims(spark, base_dir))
 
 
 def normalized_contract_multiplicity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return identity.normalized_contract_multiplicity(_claims(spark, base_dir))
+    return identity.normalized_contract_multiplicity(_staged_claims(spark, base_dir))
 
 
 def late_settlements(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,3 +45,29 @@ def test_snapshot_filter_reaches_contracts_scan(spark):
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "contracts.parquet" in line]
     assert scans and "EqualTo(partition_month,202104)" in scans[0]
 
+
+
+def test_rule_queries_scan_the_settlements_once(spark):
+    # The claims are written once and read back, so the returned plan reads the
+    # written claims, never the settlements themselves.
+    for build in (queries.fraud_score, queries.weighted_score, queries.check_row_count):
+        plan = executed(build(spark, data_dir("sf0.001")))
+        assert "settlements.parquet" not in plan
+        assert "FileScan parquet" in plan
+
+
+def test_lookup_is_broadcast_only_below_its_row_limit(spark):
+    from claimscore.operators.lookup import broadcast_if_small
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        facts = spark.range(1000).selectExpr("id % 10 AS code", "id")
+        lookup = spark.range(10).selectExpr("id AS code", "id * 2 AS label")
+        small = executed(facts.join(broadcast_if_small(lookup, max_rows=10), "code", "left"))
+        large = executed(facts.join(broadcast_if_small(lookup, max_rows=9), "code", "left"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
