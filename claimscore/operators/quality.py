@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimscore.config import DEFAULT, Scope
+from claimscore.functions.columns import CLAIM_KEY
 from claimscore.operators.claims import CLAIMS_CTE
+from claimscore.operators.scope import in_scope_lines
 
 
 def check_unique(df: DataFrame, key: str = "claim_id") -> DataFrame:
@@ -31,6 +34,33 @@ def check_unique(df: DataFrame, key: str = "claim_id") -> DataFrame:
     )
 
 
+def duplicate_settlement_lines(settlements: DataFrame, scope: Scope = DEFAULT.scope) -> DataFrame:
+    """Per claim, the in-scope settlement lines that repeat exactly, and what the copies add.
+
+    The claims sum every line, repeats included, so each extra copy of a line
+    adds its amounts and its period days to the claim's totals once more. One
+    row per claim (the nine claim columns of the roll-up) with at least one
+    repeated line: ``repeated_lines`` distinct lines that occur more than once,
+    ``extra_copies`` the occurrences beyond the first, and the gross, net and
+    paid days those extra copies add. Lines are equal when every column is,
+    NULLs included, as for DISTINCT.
+
+    Both aggregations combine map-side: the first is keyed by the whole line
+    and the second by the claim, so a hot person or contract never gathers in
+    one task.
+    """
+    lines = in_scope_lines(settlements, scope)
+    copies = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    extra = F.col("_n") - 1
+    return copies.groupBy(*CLAIM_KEY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("repeated_lines"),
+        F.sum(extra).cast("bigint").alias("extra_copies"),
+        F.sum(extra * F.col("gross_amount")).cast("decimal(28,2)").alias("extra_gross"),
+        F.sum(extra * F.col("net_amount")).cast("decimal(28,2)").alias("extra_net"),
+        F.sum(extra * F.datediff("period_end", "period_start")).cast("bigint").alias("extra_paid_days"),
+    )
+
+
 def row_count_report(spark: SparkSession, rows_before: int, stages: list[tuple[str, int]]) -> DataFrame:
     """One row per stage comparing its row count with the claims count."""
     data = [(name, int(rows_before), int(after), int(after) == int(rows_before)) for name, after in stages]
@@ -75,3 +105,22 @@ SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count, CAST(count(*) AS BIGINT
   coalesce(sum(n), 0) = count(*) AS passed
 FROM per_key
 """
+
+DUPLICATE_SETTLEMENT_LINES_SQL = """
+WITH lines AS (
+  SELECT * FROM settlements
+  WHERE partition_month <> 202012 AND status = 'CLOS' AND handling_type <> 'DEL'
+    AND contract_id IS NOT NULL AND contract_id NOT IN ('10000003', '10000005')
+), copies AS (
+  SELECT *, count(*) AS n FROM lines GROUP BY ALL
+)
+SELECT claim_id, contract_id, guarantee_code, handling_type, loss_date, last_name, first_name, birth_date,
+  risk_code,
+  CAST(count(*) AS BIGINT) AS repeated_lines,
+  CAST(sum(n - 1) AS BIGINT) AS extra_copies,
+  CAST(sum((n - 1) * gross_amount) AS DECIMAL(28,2)) AS extra_gross,
+  CAST(sum((n - 1) * net_amount) AS DECIMAL(28,2)) AS extra_net,
+  CAST(sum((n - 1) * (period_end - period_start)) AS BIGINT) AS extra_paid_days
+FROM copies WHERE n > 1
+GROUP BY ALL
+"""

@@ -38,7 +38,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``. Only when
-    none is set, as in local runs, a fresh folder is made and set.
+    none is set and Spark runs in local mode is a fresh local folder made and
+    set; on a cluster a missing setting is an error, since a folder on one
+    machine is not seen by the executors and is lost with that machine.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -46,6 +48,8 @@ def work_dir(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="claimscore-")
         sc.setCheckpointDir(base)
         return sc.getCheckpointDir().rstrip("/")

@@ -34,6 +34,7 @@ CASES = {
     "with_registry": enrich.WITH_REGISTRY_SQL,
     "registry_by_unit": enrich.REGISTRY_BY_UNIT_SQL,
     "check_unique": quality.CHECK_UNIQUE_SQL,
+    "duplicate_settlement_lines": quality.DUPLICATE_SETTLEMENT_LINES_SQL,
     "check_row_count": reports.CHECK_ROW_COUNT_SQL,
     "rule_firing_summary": rules.RULE_FIRING_SUMMARY_SQL,
     "person_claims": history.PERSON_CLAIMS_SQL,
