@@ -121,18 +121,25 @@ def score_claims(enriched: DataFrame, claims: DataFrame, config: JobConfig = DEF
     return scored.withColumn("explanation", explanation_column()).select(*SCORED_COLUMNS)
 
 
-def stage_row_counts(tables: Tables, config: JobConfig = DEFAULT, claims: DataFrame | None = None) -> DataFrame:
+def stage_row_counts(
+    tables: Tables,
+    config: JobConfig = DEFAULT,
+    claims: DataFrame | None = None,
+    timelined: DataFrame | None = None,
+) -> DataFrame:
     """Row counts of the guarantee, timeline, headcount and scoring stages against the claims.
 
-    ``claims`` is the rolled-up claims when they are already written; by
-    default they are rolled up from the settlements.
+    ``claims`` and ``timelined`` are the rolled-up and the timelined claims
+    when they are already written; by default they are built from the inputs.
+    Each later stage is built on the previous one, as in the job.
     """
     if claims is None:
         claims = rollup_claims(tables.settlements, config.scope)
+    if timelined is None:
+        timelined = timelined_claims(tables, claims, config)
     guaranteed = with_guarantee(claims, tables.guarantees)
-    timelined = timelined_claims(tables, claims)
-    enriched = enriched_claims(tables, claims)
-    scored = score_claims(enriched, claims)
+    enriched = with_headcount(timelined, contract_headcount(tables.memberships))
+    scored = score_claims(enriched, claims, config)
     return check_row_count(
         claims,
         [("guarantee", guaranteed), ("timeline", timelined), ("headcount", enriched), ("scoring", scored)],

@@ -38,8 +38,12 @@ def _staged_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     keeps the settlements to one scan and one shuffle, and a lost executor
     recomputes from the table instead of from the settlements.
     """
-    lazy = _claims(spark, base_dir)
-    path = f"{new_run(job_dir(spark, 'staged_claims', base_dir))}/claims"
+    return _staged(spark, base_dir, "claims", _claims(spark, base_dir))
+
+
+def _staged(spark: SparkSession, base_dir: str, name: str, lazy: DataFrame) -> DataFrame:
+    """``lazy`` written to a fresh folder under the shared working folder, read back."""
+    path = f"{new_run(job_dir(spark, 'staged_' + name, base_dir))}/{name}"
     write_new(lazy, path)
     return spark.read.schema(lazy.schema).parquet(path)
 
@@ -176,7 +180,10 @@ def duplicate_settlement_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stage_row_counts(load_tables(spark, base_dir), claims=_staged_claims(spark, base_dir))
+    t = load_tables(spark, base_dir)
+    claims = _staged_claims(spark, base_dir)
+    timelined = _staged(spark, base_dir, "timelined", jobs.timelined_claims(t, claims))
+    return jobs.stage_row_counts(t, claims=claims, timelined=timelined)
 
 
 # Person views and rules -------------------------------------------------------------------------
