@@ -61,6 +61,56 @@ def duplicate_settlement_lines(settlements: DataFrame, scope: Scope = DEFAULT.sc
     )
 
 
+def contract_date_anomalies(
+    contracts: DataFrame, settlements: DataFrame, scope: Scope = DEFAULT.scope
+) -> DataFrame:
+    """Contracts of the snapshot whose dates would mislead the contract-date rules.
+
+    The inception and amendment rules compare each loss with the contract's
+    dates, so a contract whose amendment precedes its start, whose start
+    follows its first in-scope loss, or which holds several amended dates in
+    one snapshot flags claims for its data rather than for their timing. One
+    row per such contract: ``snapshot_rows`` and ``amended_dates`` (distinct,
+    non-NULL) in the snapshot, ``amended_before_effective`` when some row's
+    amended date is before its effective date, the earliest
+    ``effective_date``, the earliest in-scope ``first_loss_date`` and
+    ``effective_after_first_loss``.
+
+    Both sides are one row per contract after map-side combined aggregates
+    (the losses straight from the in-scope lines, without the claim roll-up),
+    so the join is one-to-one and a large contract never gathers its lines in
+    one task.
+    """
+    per_contract = (
+        contracts.where(F.col("partition_month") == scope.snapshot)
+        .groupBy("contract_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("snapshot_rows"),
+            F.count_distinct("amended_date").cast("bigint").alias("amended_dates"),
+            F.coalesce(F.max(F.col("amended_date") < F.col("effective_date")), F.lit(False)).alias(
+                "amended_before_effective"
+            ),
+            F.min("effective_date").alias("effective_date"),
+        )
+    )
+    losses = in_scope_lines(settlements, scope).groupBy("contract_id").agg(F.min("loss_date").alias("first_loss_date"))
+    late_start = F.coalesce(F.col("effective_date") > F.col("first_loss_date"), F.lit(False))
+    return (
+        per_contract.join(losses, "contract_id", "left")
+        .withColumn("effective_after_first_loss", late_start)
+        .where((F.col("amended_dates") > 1) | F.col("amended_before_effective") | F.col("effective_after_first_loss"))
+        .select(
+            "contract_id",
+            "snapshot_rows",
+            "amended_dates",
+            "amended_before_effective",
+            "effective_date",
+            "first_loss_date",
+            "effective_after_first_loss",
+        )
+    )
+
+
 def row_count_report(spark: SparkSession, rows_before: int, stages: list[tuple[str, int]]) -> DataFrame:
     """One row per stage comparing its row count with the claims count."""
     data = [(name, int(rows_before), int(after), int(after) == int(rows_before)) for name, after in stages]
@@ -124,3 +174,23 @@ SELECT claim_id, contract_id, guarantee_code, handling_type, loss_date, last_nam
 FROM copies WHERE n > 1
 GROUP BY ALL
 """
+
+CONTRACT_DATE_ANOMALIES_SQL = """
+WITH per AS (
+  SELECT contract_id, count(*) AS snapshot_rows, count(DISTINCT amended_date) AS amended_dates,
+    coalesce(bool_or(amended_date < effective_date), false) AS amended_before_effective,
+    min(effective_date) AS effective_date
+  FROM contracts WHERE partition_month = 202104 GROUP BY contract_id
+), losses AS (
+  SELECT contract_id, min(loss_date) AS first_loss_date FROM settlements
+  WHERE partition_month <> 202012 AND status = 'CLOS' AND handling_type <> 'DEL'
+    AND contract_id IS NOT NULL AND contract_id NOT IN ('10000003', '10000005')
+  GROUP BY contract_id
+), flagged AS (
+  SELECT p.contract_id, CAST(p.snapshot_rows AS BIGINT) AS snapshot_rows,
+    CAST(p.amended_dates AS BIGINT) AS amended_dates, p.amended_before_effective, p.effective_date,
+    l.first_loss_date, coalesce(p.effective_date > l.first_loss_date, false) AS effective_after_first_loss
+  FROM per p LEFT JOIN losses l ON p.contract_id = l.contract_id
+)
+SELECT * FROM flagged WHERE amended_dates > 1 OR amended_before_effective OR effective_after_first_loss
+"""

@@ -16,6 +16,7 @@ from claimscore.operators import enrich, history, identity, reports, rules, scop
 from claimscore.operators.claims import rollup_claims as _rollup
 from claimscore.operators.explain import claim_summary_column
 from claimscore.operators.quality import check_unique as _check_unique
+from claimscore.operators.quality import contract_date_anomalies as _contract_date_anomalies
 from claimscore.operators.quality import duplicate_settlement_lines as _duplicate_settlement_lines
 from claimscore.plans import export, jobs, upsert
 from claimscore.plans.runs import new_run, write_new
@@ -179,6 +180,11 @@ def duplicate_settlement_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return _duplicate_settlement_lines(load_tables(spark, base_dir).settlements)
 
 
+def contract_date_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return _contract_date_anomalies(t.contracts, t.settlements)
+
+
 def check_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
     claims = _staged_claims(spark, base_dir)

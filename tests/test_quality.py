@@ -6,7 +6,7 @@ import tempfile
 from decimal import Decimal
 
 from claimscore.plans import queries
-from tests.fixtures import settlement, write_tables
+from tests.fixtures import D, contract, settlement, write_tables
 
 
 def test_duplicate_settlement_lines(spark):
@@ -40,3 +40,45 @@ def test_duplicate_settlement_lines(spark):
         Decimal("100.00"),
         10,
     )
+
+
+def test_contract_date_anomalies(spark):
+    # Made-up contracts. K1 is amended before it starts; K2 has two amended
+    # dates in the snapshot (a third row in an older snapshot does not count);
+    # K3 starts after its first in-scope loss; K4 starts after a loss that is
+    # out of scope only; K5 repeats one amended date next to a NULL one; K6 has
+    # no claims.
+    contracts = [
+        contract("K1", "2019-01-01", "2018-06-01"),
+        contract("K2", "2015-01-01", "2016-01-01"),
+        contract("K2", "2015-01-01", "2017-01-01"),
+        contract("K2", "2015-01-01", "2014-01-01", snapshot=202101),
+        contract("K3", "2020-03-01", None),
+        contract("K4", "2020-06-01", None),
+        contract("K5", "2015-01-01", "2016-01-01"),
+        contract("K5", "2015-01-01", "2016-01-01"),
+        contract("K5", "2015-01-01", None),
+        contract("K6", "2015-01-01", None),
+    ]
+    settlements = [
+        settlement("c1", "K1", "2019-05-01"),
+        settlement("c3", "K3", "2020-02-15"),
+        settlement("c3b", "K3", "2020-04-15"),
+        settlement("c4", "K4", "2020-07-01"),
+        settlement("c4b", "K4", "2020-01-01", status="OUV"),
+        settlement("c5", "K5", "2016-05-01"),
+    ]
+    folder = write_tables(
+        spark,
+        tempfile.mkdtemp(prefix="claimscore-contract-dates-"),
+        {"contracts": contracts, "settlements": settlements},
+    )
+
+    got = {r["contract_id"]: r for r in queries.contract_date_anomalies(spark, folder).collect()}
+
+    assert sorted(got) == ["K1", "K2", "K3"]
+    assert got["K1"]["amended_before_effective"] and not got["K1"]["effective_after_first_loss"]
+    assert (got["K2"]["snapshot_rows"], got["K2"]["amended_dates"]) == (2, 2)
+    assert not got["K2"]["amended_before_effective"] and got["K2"]["first_loss_date"] is None
+    assert got["K3"]["effective_after_first_loss"]
+    assert (got["K3"]["effective_date"], got["K3"]["first_loss_date"]) == (D("2020-03-01"), D("2020-02-15"))

@@ -35,6 +35,7 @@ CASES = {
     "registry_by_unit": enrich.REGISTRY_BY_UNIT_SQL,
     "check_unique": quality.CHECK_UNIQUE_SQL,
     "duplicate_settlement_lines": quality.DUPLICATE_SETTLEMENT_LINES_SQL,
+    "contract_date_anomalies": quality.CONTRACT_DATE_ANOMALIES_SQL,
     "check_row_count": reports.CHECK_ROW_COUNT_SQL,
     "rule_firing_summary": rules.RULE_FIRING_SUMMARY_SQL,
     "person_claims": history.PERSON_CLAIMS_SQL,
