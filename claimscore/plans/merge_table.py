@@ -129,7 +129,10 @@ class MergeTable:
         if touched:
             base = self._read_slices(state, touched).withColumn("_slice", self.slice_of())
             merged = self.combine(base.unionByName(staged).drop("_slice"))
-            out = merged.withColumn("slice", self.slice_of()).repartition("slice")
+            # The combine is hash-partitioned by the row key; each task writes its
+            # share of every slice it holds, so no slice (a whole loss year) is
+            # written by a single task.
+            out = merged.withColumn("slice", self.slice_of())
             out.write.mode("errorifexists").partitionBy("slice").parquet(self._path(folder))
         log_rows = [(u, version, int(s), folder) for u in units for s in touched] or [
             (u, version, None, None) for u in units
