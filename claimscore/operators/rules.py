@@ -180,10 +180,13 @@ def _bucketed(df: DataFrame, tolerance: int, date_col: str) -> DataFrame:
 def recurrence_counts(claims: DataFrame, dates: DataFrame, tolerance: int) -> DataFrame:
     """Per person and claim date: distinct earlier (claim, date, guarantee) about whole years before."""
     probes = _recurrence_probes(dates, tolerance)
+    # The earlier side needs no window column, so it is taken from the per-date
+    # counts before the rule table's person partitioning: the band join
+    # distributes it by (person, bucket) itself.
     earlier = _bucketed(
-        dates.where(F.col("loss_date").isNotNull()).select(
-            *PERSON, F.col("loss_date").alias("earlier_date"), "n_triples"
-        ),
+        person_dates(claims)
+        .where(F.col("loss_date").isNotNull())
+        .select(*PERSON, F.col("loss_date").alias("earlier_date"), "n_triples"),
         tolerance,
         "earlier_date",
     )
