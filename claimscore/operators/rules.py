@@ -272,7 +272,13 @@ def person_rules(
     if not (calendar or contracts):
         # Dates without a match get their defaults at the join back to the claims.
         return rec
-    return table.join(rec, [*PERSON, "loss_date"], "left")
+    # Joined on the same null-safe keys as the join back to the claims, so the
+    # result is already distributed the way that join needs it.
+    keys = (*PERSON, "loss_date")
+    values = [c for c in rec.columns if c not in keys]
+    r = rec.select(*[F.col(c).alias(f"_q_{c}") for c in keys], *values)
+    cond = [table[c] == r[f"_q_{c}"] for c in PERSON] + [table["loss_date"].eqNullSafe(r["_q_loss_date"])]
+    return table.join(r, cond, "left").select(*table.columns, *values)
 
 
 def join_person_rules(rows: DataFrame, table: DataFrame) -> DataFrame:
