@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows of a lookup that is copied to every task: short code and name rows,
-# a few megabytes at most.
+# Largest row count of a lookup that is copied to every executor: short code
+# and name rows, a few megabytes at most.
 BROADCAST_MAX_ROWS = 100_000
 
 
