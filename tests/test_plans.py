@@ -71,3 +71,15 @@ def test_lookup_is_broadcast_only_below_its_row_limit(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
+def test_rule_table_is_not_shuffled_again_for_the_join_back(spark):
+    # The rule table meets the recurrence counts on the join-back keys, so its
+    # join result already has the distribution the join back to the claims needs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = executed(queries.fraud_score(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
+    assert not re.search(r"Exchange hashpartitioning\(_p_last_name", plan)
