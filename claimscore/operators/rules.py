@@ -265,10 +265,13 @@ def person_rules(
     tol = thresholds.recurrence_tolerance
     if recurrence is None:
         return table
+    # The probes need only each person's first loss date, so they take a table
+    # of the date rows alone rather than windowing the per-contract rows too.
+    dates = person_date_rules(claims, thresholds, calendar=False, contracts=False) if contracts else table
     if recurrence == "evidence":
-        rec = recurrence_evidence_table(claims, table, tol)
+        rec = recurrence_evidence_table(claims, dates, tol)
     else:
-        rec = recurrence_counts(claims, table, tol)
+        rec = recurrence_counts(claims, dates, tol)
     if not (calendar or contracts):
         # Dates without a match get their defaults at the join back to the claims.
         return rec
