@@ -131,52 +131,64 @@ def _parts_near(top: np.ndarray, values: np.ndarray, max_bits: int) -> tuple[np.
 def close_pairs(values: np.ndarray, own: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows of sorted distinct ``values`` (uint64) at most ``max_bits`` apart.
 
-    At least one row of a pair is ``own``. A trie node is a range of rows;
-    node pairs are walked together, and a pair is left when its branches differ
-    in too many bits or holds no own row.
+    At least one row of a pair is ``own``. Node pairs are walked together from
+    the root, and a pair is left when its branches differ in too many bits or
+    hold no own row. A node of two or more rows is a number in its level's
+    table; a node of one row r is stored as -1 - r, so that the tables stay as
+    small as the rows.
     """
     n, levels = len(values), []
-    starts = np.zeros(1, np.int64)
+    if n < 2:
+        return
+    absent = n + 1
     owned = np.concatenate([[0], np.cumsum(own)])
-    for depth in range(BITS + 1):
-        ends = np.append(starts[1:], n)
-        single, has_own = ends - starts == 1, owned[ends] > owned[starts]
-        if depth == BITS or single.all():
-            levels.append((starts, single, has_own, None))
-            break
-        prefix = values >> np.uint64(BITS - 1 - depth)
-        below = np.concatenate([[0], np.flatnonzero(prefix[1:] != prefix[:-1]) + 1])
-        children = np.full((len(starts), 2), -1, np.int64)
-        parent = np.searchsorted(starts, below, "right") - 1
-        children[parent, (prefix[below] & np.uint64(1)).astype(np.int64)] = np.arange(len(below))
-        levels.append((starts, single, has_own, children))
-        starts = below
+    starts, ends = np.zeros(1, np.int64), np.full(1, n)
+    while len(starts):
+        bit = np.uint64(BITS - 1 - len(levels))
+        prefix = values[starts] >> bit | np.uint64(1)
+        middle = np.clip(np.searchsorted(values, prefix << bit), starts, ends)
+        sides = np.stack([starts, middle, middle, ends], 1).reshape(-1, 2)
+        size = sides[:, 1] - sides[:, 0]
+        inner = size > 1
+        children = np.where(size == 1, -1 - sides[:, 0], absent)
+        children[inner] = np.arange(inner.sum())
+        levels.append((children.reshape(-1, 2), owned[ends] > owned[starts]))
+        starts, ends = sides[inner].T
+    levels.append((np.zeros((1, 2), np.int64), np.zeros(1, bool)))
+
+    def child(depth: int, node: np.ndarray, side: int) -> np.ndarray:
+        row = -1 - np.minimum(node, -1)
+        same = (values[row] >> np.uint64(BITS - 1 - depth) & np.uint64(1)) == side
+        return np.where(node < 0, np.where(same, node, absent), levels[depth][0][np.maximum(node, 0), side])
+
+    def has_own(depth: int, node: np.ndarray) -> np.ndarray:
+        return np.where(node < 0, own[-1 - np.minimum(node, -1)], levels[depth][1][np.maximum(node, 0)])
+
     waiting = [(0, np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while waiting:
         depth, a, b, diff = waiting.pop()
-        starts, single, has_own, children = levels[depth]
-        ended = single[a] & single[b]
-        left, right = starts[a[ended & (a != b)]], starts[b[ended & (a != b)]]
+        a0, a1, b0, b1 = (child(depth, node, side) for node in (a, b) for side in (0, 1))
+        more = diff < max_bits
+        crossed = more & (a != b)
+        a = np.concatenate([a0, a1, a0[more], a1[crossed]])
+        b = np.concatenate([b0, b1, b1[more], b0[crossed]])
+        diff = np.concatenate([diff, diff, diff[more] + 1, diff[crossed] + 1])
+        there = (a != absent) & (b != absent) & ~((a == b) & (a < 0))
+        a, b, diff = a[there], b[there], diff[there]
+        ours = has_own(depth + 1, a) | has_own(depth + 1, b)
+        a, b, diff = a[ours], b[ours], diff[ours]
+        ended = (a < 0) & (b < 0)
+        left, right = -1 - a[ended], -1 - b[ended]
         near = np.bitwise_count(values[left] ^ values[right]) <= max_bits
         if near.any():
             yield left[near], right[near]
         a, b, diff = a[~ended], b[~ended], diff[~ended]
-        if not len(a):
-            continue
-        more, apart = diff < max_bits, a != b
-        crossed = more & apart
-        x = np.concatenate([children[a, 0], children[a, 1], children[a[more], 0], children[a[crossed], 1]])
-        y = np.concatenate([children[b, 0], children[b, 1], children[b[more], 1], children[b[crossed], 0]])
-        diff = np.concatenate([diff, diff, diff[more] + 1, diff[crossed] + 1])
-        below_own = levels[depth + 1][2]
-        keep = (x >= 0) & (y >= 0) & (below_own[x] | below_own[y])
-        x, y, diff = x[keep], y[keep], diff[keep]
-        for at in range(0, len(x), _PAIRS_AT_ONCE):
+        for at in range(0, len(a), _PAIRS_AT_ONCE):
             cut = slice(at, at + _PAIRS_AT_ONCE)
-            waiting.append((depth + 1, x[cut], y[cut], diff[cut]))
+            waiting.append((depth + 1, a[cut], b[cut], diff[cut]))
 
 
-def close_links(prints: DataFrame, max_bits: int, part_rows: int = 20_000) -> DataFrame:
+def close_links(prints: DataFrame, max_bits: int, part_rows: int = 1 << 16) -> DataFrame:
     """Links (a long, b long) that connect all distinct ``simhash`` values within ``max_bits``.
 
     Each part of the trie keeps a spanning set of the links found in it, so
