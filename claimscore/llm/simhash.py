@@ -245,3 +245,21 @@ def near_duplicate_groups(
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = groups.join(smallest, "component").select("simhash", "component_id")
     return rows.join(named, "simhash").select(doc_id, "simhash", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` (doc_id, text and more) with one row of each near-duplicate group: that of the smallest id.
+
+    Where that id has several rows one of them stays. A row without an id stays,
+    as it can't be named in a group.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    rows_of_id = groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+    chosen = rows_of_id.where("doc_id = first").select("doc_id", "n").checkpoint()
+    kept = docs.where("doc_id IS NULL").union(
+        docs.join(chosen.where("n = 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    )
+    repeated = chosen.where("n > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
