@@ -12,36 +12,55 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 from claimscore.session import work_dir
 
 # The white space of the split pattern of byte-level BPE (Unicode's White_Space).
 _SPACES = "\t-\r \x85\xa0  -     　"
-_WORD = f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+"
+# Letters and digits up to another mark, or all up to the next space; no token crosses the end of either.
+_WORD = re.compile(f"[{_SPACES}]*+[^\\W_]++(?=[^\\w{_SPACES}])|[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 _BLOCK = "block long, part int, words binary, texts binary"
-_IDS = pa.list_(pa.int32())
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _pack(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
+def _pack(**columns: np.ndarray | str | pa.Array) -> bytes:
+    """Named columns, compressed. Numbers are laid out byte by byte, so that their leading zeros take no room."""
+
+    def laid_out(values: np.ndarray | str | pa.Array) -> pa.Array:
+        if isinstance(values, np.ndarray):
+            return pa.array([values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()])
+        return pa.array([values.encode()]) if isinstance(values, str) else pa.array([values.to_pylist()], pa.list_(values.type))
+
+    sink, table = pa.BufferOutputStream(), pa.table({name: laid_out(values) for name, values in columns.items()})
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(packed: bytes) -> pa.Table:
-    return pa.ipc.open_stream(packed).read_all()
+def _unpack(packed: bytes) -> dict:
+    table = pa.ipc.open_stream(packed).read_all()
+    return {name: column[0].as_py() for name, column in zip(table.column_names, table.columns)}
+
+
+def _numbers(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
+def _pieces(joined: str, lengths: np.ndarray) -> list[str]:
+    ends = np.cumsum(lengths).tolist()
+    return [joined[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def piece_bytes(tokenizer: Tokenizer) -> list[bytes]:
@@ -57,64 +76,67 @@ def piece_bytes(tokenizer: Tokenizer) -> list[bytes]:
     return pieces
 
 
-def _split(batches: Iterator[pa.RecordBatch], split: re.Pattern, parts: int, block_chars: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of up to ``block_chars`` characters: a row with the texts as word numbers, and a row of words per part."""
-    from pyspark import TaskContext
-
-    first, made = TaskContext.get().partitionId() << 32, 0
-
-    def block(keys: list, known: dict[str, int], numbers: list[np.ndarray]) -> pa.RecordBatch:
-        nonlocal made
-        words = pa.array(known, pa.string())
-        frame = pd.Series(words.to_pandas())
-        part = pd.util.hash_array(frame.to_numpy(object), categorize=False) % parts if len(frame) else np.zeros(0)
-        order = np.argsort(part, kind="stable")
-        # Word numbers count in the order of the parts, so that the parts' lists need no numbers.
-        renumber = np.empty(len(order), np.int32)
-        renumber[order] = np.arange(len(order), dtype=np.int32)
-        ends = np.searchsorted(part[order], np.arange(parts), "right")
-        lists = [words.take(pa.array(order[a:b])) for a, b in zip(np.concatenate([[0], ends[:-1]]), ends)]
-        rows = [(p, _pack(pa.table({"word": own})), None) for p, own in enumerate(lists) if len(own)]
-        keys_and_words = pa.table({"key": pa.concat_arrays(keys), "words": pa.array([renumber[n] for n in numbers], _IDS)})
-        rows.append((-1, None, _pack(keys_and_words)))
-        made += 1
-        columns = [pa.array([first + made] * len(rows), pa.int64()), *(pa.array(c) for c in zip(*rows))]
-        types = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-        return pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, types)], ["block", "part", "words", "texts"])
-
-    keys, known, numbers, chars = [], {}, [], 0
-    for batch in batches:
-        start = 0
-        for at, text in enumerate(batch.column(1).to_pylist()):
-            words = split.findall(text or "")
-            numbers.append(np.array([known.setdefault(w, len(known)) for w in words], np.int32))
-            chars += len(text or "")
-            if chars >= block_chars:
-                yield block([*keys, batch.column(0)[start : at + 1]], known, numbers)
-                keys, known, numbers, chars, start = [], {}, [], 0, at + 1
-        keys.append(batch.column(0)[start:])
-    if numbers:
-        yield block(keys, known, numbers)
-
-
-def _encode_part(tokenizer_json: str, asked: pa.Table) -> pa.Table:
+def _block(keys: list, known: dict[str, int], texts: list[np.ndarray], parts: int) -> list[tuple]:
+    """Rows (part, words, texts) of a block: the words of each part, and all texts as word numbers.
+
+    The i-th word of part p has the number i x parts + p. Frequent words come
+    first, so that most numbers are small.
+    """
+    words, numbers = np.array([*known, None], object)[:-1], np.concatenate(texts)
+    part = (pd.util.hash_array(words, categorize=False) % parts).astype(np.int64) if len(words) else np.zeros(0, np.int64)
+    order = np.lexsort((-np.bincount(numbers, minlength=len(words)), part))
+    starts = np.searchsorted(part[order], np.arange(parts + 1))
+    number = np.empty(len(words), np.int64)
+    number[order] = (np.arange(len(words)) - starts[part[order]]) * parts + part[order]
+    rows = []
+    for p in np.flatnonzero(np.diff(starts)).tolist():
+        own = words[order[starts[p] : starts[p + 1]]].tolist()
+        rows.append((p, _pack(words="".join(own), lengths=np.array(list(map(len, own)))), None))
+    sizes = np.array(list(map(len, texts)))
+    return [*rows, (-1, None, _pack(keys=pa.concat_arrays(keys), sizes=sizes, numbers=number[numbers]))]
+
+
+def _encode_part(tokenizer: Tokenizer, asked: pa.Table) -> pa.Table:
     """The ids of each block's words of one part, every distinct word encoded once."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
     ids: dict[str, list[int]] = {}
     answers = []
     for packed in asked.column("words"):
-        words = _unpack(packed.as_py()).column("word").to_pylist()
+        own = _unpack(packed.as_py())
+        words = _pieces(own["words"].decode(), _numbers(own["lengths"]))
         new = [w for w in words if w not in ids]
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids.update((w, np.array(e.ids, np.uint16 if tokenizer.get_vocab_size() < 65536 else np.int32)) for w, e in zip(some, encoded))
-        answers.append(_pack(pa.table({"ids": pa.array([ids[w] for w in words])})))
+            ids.update(zip(some, (e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+        found = [ids[w] for w in words]
+        flat = np.fromiter(chain.from_iterable(found), np.int64)
+        answers.append(_pack(ids=flat, lengths=np.array(list(map(len, found)))))
     return pa.table({"block": asked.column("block"), "part": asked.column("part"), "ids": pa.array(answers, pa.binary())})
 
 
+class _BlockWords:
+    """What the words of a block stand for, by word number: ids, decimal ids and bytes."""
+
+    def __init__(self, answers: pa.Table, parts: int, pieces: list[bytes]) -> None:
+        found = [(part, _unpack(ids)) for part, ids in zip(answers.column("part").to_pylist(), answers.column("ids").to_pylist())]
+        found = [(part, _numbers(own["ids"]), _numbers(own["lengths"])) for part, own in found]
+        size = parts * max((len(lengths) for _, _, lengths in found), default=0)
+        self.size, self.start = np.zeros(size, np.int64), np.zeros(size, np.int64)
+        self.decimal, self.spelt, at = [""] * size, [b""] * size, 0
+        self.ids = np.concatenate([ids for _, ids, _ in found]) if found else np.zeros(0, np.int32)
+        for part, ids, lengths in found:
+            ends = np.cumsum(lengths)
+            places = slice(part, part + parts * len(lengths), parts)
+            self.size[places], self.start[places] = lengths, at + ends - lengths
+            at, own, spans = at + len(ids), ids.tolist(), list(zip((ends - lengths).tolist(), ends.tolist()))
+            self.decimal[places] = [",".join(map(str, own[a:b])) for a, b in spans]
+            self.spelt[places] = [b"".join([pieces[i] for i in own[a:b]]) for a, b in spans]
+
+    def ids_of(self, numbers: np.ndarray) -> np.ndarray:
+        sizes = self.size[numbers]
+        shift = self.start[numbers] - np.cumsum(sizes) + sizes
+        return self.ids[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+
+
 def encode_and_decode(
     docs: DataFrame,
     text: str = "text",
@@ -128,9 +150,8 @@ def encode_and_decode(
 
     Returns the key with ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by
     commas), ``decoded_sha256`` and, if ``full``, ``ids`` and ``decoded``. Results equal
-    the tokenizer's own on whole texts: words start at white space, where no
-    token of its split pattern crosses, and its special tokens are words of
-    their own. A null text counts as empty. Key values may repeat or be null.
+    the tokenizer's own on whole texts: words end where no token of its
+    split pattern goes on, and its special tokens are words of their own. A null text counts as empty. Key values may repeat or be null.
 
     ``block_chars`` bounds the texts that one task holds at a time and ``parts`` is
     the number of tasks that share the distinct words.
@@ -140,49 +161,66 @@ def encode_and_decode(
     with open(tokenizer_path or default_tokenizer()) as file:
         tokenizer_json = file.read()
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
-    # A special token ends the word before it and is not part of the word after it.
-    inner = "".join(f"(?!{s})" for s in special)
-    split = re.compile(
-        "|".join([*special, f"(?:{inner}[{_SPACES}])*(?:{inner}[^{_SPACES}])+|(?:{inner}[{_SPACES}])+"]) if special else _WORD
-    )
-    plain, signs = re.compile(_WORD), re.compile("|".join(special)) if special else None
+    signs = "|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())
+    special = re.compile(f"({signs})") if signs else None
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = spark.sparkContext.broadcast(piece_bytes(tokenizer))
 
-    class Words:
-        """Finds words; the pattern that looks out for special tokens runs only on texts that hold one."""
-
-        @staticmethod
-        def findall(value: str) -> list[str]:
-            return (split if signs and signs.search(value) else plain).findall(value)
+    def split(value: str) -> list[str]:
+        if not special or not special.search(value):
+            return _WORD.findall(value)
+        between = special.split(value)
+        return [w for i, part in enumerate(between) for w in ([part] if i % 2 else _WORD.findall(part))]
 
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _split(batches, Words, parts, block_chars)
+        number, types = TaskContext.get().partitionId() << 32, [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+        keys, known, texts, chars = [], {}, [], 0
+
+        def full_block() -> pa.RecordBatch:
+            columns = zip(*((number, *row) for row in _block(keys, known, texts, parts)))
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["block", "part", "words", "texts"])
+
+        for batch in batches:
+            start = 0
+            for at, value in enumerate(batch.column(1)):
+                value = value.as_py() or ""
+                texts.append(np.array([known.setdefault(w, len(known)) for w in split(value)], np.int64))
+                chars += len(value)
+                if chars >= block_chars:
+                    keys.append(batch.column(0)[start : at + 1])
+                    yield full_block()
+                    keys, known, texts, chars, start, number = [], {}, [], 0, at + 1, number + 1
+            keys.append(batch.column(0)[start:])
+        if texts:
+            yield full_block()
 
     def encode(asked: pa.Table) -> pa.Table:
-        return _encode_part(tokenizer_json, asked)
+        own = Tokenizer.from_str(tokenizer_json)
+        own.no_truncation()
+        own.no_padding()
+        return _encode_part(own, asked)
 
     def restore(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        """The texts of one block: word numbers select ids, and ids select the bytes of pieces."""
-        order = np.argsort(answers.column("part").to_numpy())
-        ids = [_unpack(answers.column("ids")[int(i)].as_py()).column("ids").combine_chunks() for i in order]
-        ids = pa.concat_arrays(ids).to_pylist() if ids else []
-        decimal, size = [",".join(map(str, i)) for i in ids], np.array([len(i) for i in ids], np.int64)
-        spelt = [b"".join([pieces.value[i] for i in own]) for own in ids]
-        block = _unpack(texts.column("texts")[0].as_py())
-        rows = []
-        for numbers in block.column("words").combine_chunks():
-            own = numbers.values.to_numpy().tolist()
-            joined = ",".join([decimal[n] for n in own])
-            decoded = b"".join([spelt[n] for n in own]).decode("utf-8", "replace")
-            row = [int(size[own].sum()) if own else 0, *(hashlib.sha256(x.encode()).hexdigest() for x in (joined, decoded))]
-            rows.append([*row, [i for n in own for i in ids[n]], decoded] if full else row)
-        types = [pa.int64(), pa.string(), pa.string(), _IDS, pa.string()]
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
-        return pa.table([block.column("key"), *columns], names=[key, *names])
-
-    names = ["n_tokens", "ids_sha256", "decoded_sha256", *(["ids", "decoded"] if full else [])]
+        """The texts of one block: word numbers select ids, and ids the bytes of pieces."""
+        block, words = _unpack(texts.column("texts")[0].as_py()), _BlockWords(answers, parts, pieces.value)
+        numbers, ends = _numbers(block["numbers"]), np.cumsum(_numbers(block["sizes"]))
+        n_tokens, digests, ids, decoded = [], ([], []), [], []
+        for a, b in zip([0, *ends.tolist()], ends.tolist()):
+            own = numbers[a:b].tolist()
+            text = b"".join([words.spelt[n] for n in own]).decode("utf-8", "replace")
+            for to, value in zip(digests, (",".join([words.decimal[n] for n in own]), text)):
+                to.append(hashlib.sha256(value.encode()).hexdigest())
+            n_tokens.append(int(words.size[numbers[a:b]].sum()))
+            if full:
+                ids.append(words.ids_of(numbers[a:b]))
+                decoded.append(text)
+        columns = [pa.array(block["keys"], texts_key), pa.array(n_tokens, pa.int64()), *(pa.array(d, pa.string()) for d in digests)]
+        if full:
+            places = pa.array(np.concatenate([[0], np.cumsum(n_tokens)]), pa.int32())
+            columns += [pa.ListArray.from_arrays(places, pa.array(np.concatenate(ids), pa.int32())), pa.array(decoded, pa.string())]
+        return pa.table(columns, names=[key, "n_tokens", "ids_sha256", "decoded_sha256", *["ids", "decoded"][: 2 * full]])
+
+    texts_key = to_arrow_type(docs.schema[key].dataType)
     blocks = docs.select(key, text).mapInArrow(pack_blocks, _BLOCK).checkpoint()
     asked = blocks.where("texts IS NULL").select("block", "part", "words")
     answers = asked.groupBy("part").applyInArrow(encode, "block long, part int, ids binary")
