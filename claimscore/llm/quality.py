@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _RUN = re.compile(r"(.)\1+", re.DOTALL)
 _BINS = 1024
+_PLAIN_SHAPES = {signs: zlib.crc32(signs.encode()) for signs in ("a", "A", "Aa")}
 
 
 class ShapeNgrams:
@@ -37,6 +38,10 @@ class ShapeNgrams:
         self.buckets, self.cached, self.known = buckets, cached, {}
 
     def _shape(self, word: str) -> int:
+        if word.isalpha() and word[1:].islower():
+            return _PLAIN_SHAPES["Aa" if word[0].isupper() else "a"]
+        if word.isascii() and word.isalpha() and word.isupper():
+            return _PLAIN_SHAPES["A"]
         signs = "".join("A" if c.isupper() else "a" if c.isalpha() else "9" if c.isdigit() else c for c in word)
         return zlib.crc32(_RUN.sub(r"\1", signs).encode("utf-8", "replace"))
 
