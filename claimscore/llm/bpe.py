@@ -40,7 +40,7 @@ def _pack(**columns: np.ndarray | str | pa.Array) -> bytes:
 
     def laid_out(values: np.ndarray | str | pa.Array) -> pa.Array:
         if isinstance(values, np.ndarray):
-            return pa.array([values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()])
+            return pa.array([values.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes()])
         return pa.array([values.encode()]) if isinstance(values, str) else pa.array([values.to_pylist()], pa.list_(values.type))
 
     sink, table = pa.BufferOutputStream(), pa.table({name: laid_out(values) for name, values in columns.items()})
@@ -82,17 +82,17 @@ def _block(keys: list, known: dict[str, int], texts: list[np.ndarray], parts: in
     The i-th word of part p has the number i x parts + p. Frequent words come
     first, so that most numbers are small.
     """
-    words, numbers = np.array([*known, None], object)[:-1], np.concatenate(texts)
+    words, numbers, sizes = np.array([*known, None], object)[:-1], np.concatenate(texts), np.array(list(map(len, texts)))
+    texts.clear()
     part = (pd.util.hash_array(words, categorize=False) % parts).astype(np.int64) if len(words) else np.zeros(0, np.int64)
     order = np.lexsort((-np.bincount(numbers, minlength=len(words)), part))
     starts = np.searchsorted(part[order], np.arange(parts + 1))
-    number = np.empty(len(words), np.int64)
+    number = np.empty(len(words), np.int32)
     number[order] = (np.arange(len(words)) - starts[part[order]]) * parts + part[order]
     rows = []
     for p in np.flatnonzero(np.diff(starts)).tolist():
         own = words[order[starts[p] : starts[p + 1]]].tolist()
         rows.append((p, _pack(words="".join(own), lengths=np.array(list(map(len, own)))), None))
-    sizes = np.array(list(map(len, texts)))
     return [*rows, (-1, None, _pack(keys=pa.concat_arrays(keys), sizes=sizes, numbers=number[numbers]))]
 
 
@@ -184,12 +184,13 @@ def encode_and_decode(
             start = 0
             for at, value in enumerate(batch.column(1)):
                 value = value.as_py() or ""
-                texts.append(np.array([known.setdefault(w, len(known)) for w in split(value)], np.int64))
+                texts.append(np.array([known.setdefault(w, len(known)) for w in split(value)], np.int32))
                 chars += len(value)
                 if chars >= block_chars:
                     keys.append(batch.column(0)[start : at + 1])
-                    yield full_block()
+                    done = full_block()
                     keys, known, texts, chars, start, number = [], {}, [], 0, at + 1, number + 1
+                    yield done
             keys.append(batch.column(0)[start:])
         if texts:
             yield full_block()
