@@ -82,8 +82,11 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
 
-    base = F.filter("pii", lambda s: s.kind.isin(*pii.BASE_KINDS))
-    counts = [F.size(F.filter("pii", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in pii.BASE_KINDS]
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii", lambda s: s.kind.isin(*kinds))
+
+    base = of_kinds(*pii.BASE_KINDS)
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS]
     return found.select(
         "doc_id", *counts, _digest(written(base)).alias("base_sha256"), F.array_join(written(F.col("pii")), ",").alias("spans")
     )

@@ -192,7 +192,7 @@ def calibrated(tagger: Tagger, expected: np.ndarray, toxic: np.ndarray, steps: i
     return tagger._replace(scale=(float(weights[0]), max(0.0, float(weights[1]))))
 
 
-def fit_tagger(docs: DataFrame, labels: DataFrame, toxic_docs: int = 2000, clean_docs: int = 3000) -> Tagger | None:
+def fit_tagger(docs: DataFrame, labels: DataFrame, toxic_docs: int = 1200, clean_docs: int = 2000) -> Tagger | None:
     """Train on the texts of at most ``toxic_docs`` toxic and ``clean_docs`` other labelled documents.
 
     ``labels`` has doc_id and toxic (1 or 0); rows with a null are ignored, and of
