@@ -11,104 +11,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimscore.functions.columns import CLAIM_KEY, day_text, text_or
-
-
-
-def _nl() -> Column:
-    return F.lit("\n")
+from claimscore.functions.columns import day_text, text_or
 
 
 def claim_summary_column() -> Column:
-    """Header naming the claim, contract, loss date, guarantee label and insured names."""
-    return F.concat(
-        F.lit("Claim overview:"),
-        _nl(),
-        _nl(),
-        F.lit("Claim: "),
+    """One sentence naming the claim, contract, loss date, guarantee label and insured names."""
+    return F.format_string(
+        "Claim %s on contract %s: loss of %s, guarantee \"%s\", insured %s, %s.",
         text_or(F.col("claim_id")),
-        _nl(),
-        F.lit("Contract: "),
         text_or(F.col("contract_id")),
-        _nl(),
-        F.lit("Loss date: "),
         text_or(day_text(F.col("loss_date"))),
-        _nl(),
-        F.lit("Guarantee: "),
         text_or(F.col("guarantee_label")),
-        _nl(),
-        F.lit("Last name: "),
         text_or(F.col("last_name")),
-        _nl(),
-        F.lit("First name: "),
         text_or(F.col("first_name")),
-        _nl(),
-        _nl(),
     )
 
 
+def _listed(items: Column, *fields: str) -> Column:
+    """The items as ``first (second, third, ...)``, separated by semicolons."""
+
+    def written(item: Column) -> Column:
+        first, *rest = (text_or(day_text(item[f]) if f == "loss_date" else item[f]) for f in fields)
+        return F.concat(first, F.lit(" ("), F.concat_ws(", ", *rest), F.lit(")"))
+
+    return F.array_join(F.transform(items, written), "; ")
+
+
 def other_contracts_text(others: Column) -> Column:
-    """A heading and one line per other contract, then a newline; just the newline when none."""
-    lines = F.array_join(
-        F.transform(
-            others,
-            lambda x: F.concat(
-                F.lit("    Contract: "),
-                text_or(x["contract_id"]),
-                F.lit(" | claim: "),
-                text_or(x["claim_id"]),
-                F.lit(" - guarantee: "),
-                text_or(x["guarantee_code"]),
-                F.lit(" - on: "),
-                text_or(day_text(x["loss_date"])),
-                _nl(),
-            ),
-        ),
-        "",
-    )
-    block = F.concat(F.lit("Other contracts of the insured person:"), _nl(), lines)
-    return F.concat(F.when(F.size(others) > 0, block).otherwise(F.lit("")), _nl())
+    """A sentence with the person's other contracts and a claim on each; NULL if there are none."""
+    listed = _listed(others, "contract_id", "claim_id", "guarantee_code", "loss_date")
+    return F.when(F.size(others) > 0, F.format_string("Also insured under %d more: %s.", F.size(others), listed))
 
 
 def recurrence_text(evidence: Column, count: Column) -> Column:
-    """A blank line, a heading with the points and one line per earlier claim, then a newline."""
-    lines = F.array_join(
-        F.transform(
-            evidence,
-            lambda x: F.concat(
-                F.lit("    Claim: "),
-                text_or(x["claim_id"]),
-                F.lit(" | "),
-                text_or(x["guarantee_code"]),
-                F.lit(" | "),
-                text_or(day_text(x["loss_date"])),
-                _nl(),
-            ),
-        ),
-        "",
-    )
-    block = F.concat(
-        _nl(),
-        F.lit("Score + "),
-        count.cast("string"),
-        F.lit(": claims about a whole number of years"),
-        _nl(),
-        F.lit("           before this one"),
-        _nl(),
-        lines,
-    )
-    return F.concat(F.when(F.size(evidence) > 0, block).otherwise(F.lit("")), _nl())
+    """A sentence with the points for yearly recurrence and the earlier claims; NULL if there are none."""
+    listed = _listed(evidence, "claim_id", "guarantee_code", "loss_date")
+    return F.when(F.size(evidence) > 0, F.format_string("Yearly recurrence adds %d: after %s.", count, listed))
 
 
 def explanation_column() -> Column:
-    """Header, then other contracts, then yearly recurrences."""
-    return F.concat(
+    """The summary, then other contracts, then yearly recurrences, each on a line of its own."""
+    return F.concat_ws(
+        "\n",
         claim_summary_column(),
         other_contracts_text(F.col("others")),
         recurrence_text(F.col("evidence"), F.col("recurrence_count")),
     )
-
-
-def claim_summary(claims_with_guarantee: DataFrame) -> DataFrame:
-    """Each claim with its readable header."""
-    return claims_with_guarantee.select(*CLAIM_KEY, "guarantee_label", claim_summary_column().alias("summary"))

@@ -19,8 +19,8 @@ COLLATION = "UNICODE_CI_AI"
 
 
 def name_key(col: str) -> Column:
-    """A name under the case- and accent-insensitive collation, trimmed, hyphens as spaces."""
-    return F.collate(F.trim(F.regexp_replace(F.col(col), "-", " ")), COLLATION)
+    """A name under the case- and accent-insensitive collation, with one space for each run of spaces and hyphens."""
+    return F.collate(F.trim(F.regexp_replace(F.col(col), r"[-\s]+", " ")), COLLATION)
 
 
 def _keyed(claims: DataFrame) -> DataFrame:

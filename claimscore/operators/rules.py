@@ -151,7 +151,7 @@ def _recurrence_probes(dates: DataFrame, tolerance: int) -> DataFrame:
     Band k (k = 1, 2, ...) holds the earlier dates 365k + 2 - T to 365k + 2 + T
     days before; only bands that reach back to the person's first date are
     probed, and each band of 2T + 1 days touches at most two buckets of that
-    width.
+    width. Bands of neighbouring years can share a bucket, which is probed once.
     """
     width = 2 * tolerance + 1
     d = _day()
@@ -160,17 +160,16 @@ def _recurrence_probes(dates: DataFrame, tolerance: int) -> DataFrame:
         dates.where(F.col("loss_date").isNotNull())
         .select(*PERSON, "loss_date", d.alias("_d"), bands.alias("_bands"))
         .where(F.col("_bands") >= 1)
-        .select(*PERSON, "loss_date", "_d", F.explode(F.sequence(F.lit(1), F.col("_bands"))).alias("_k"))
-    )
-    lo = F.col("_d") - 365 * F.col("_k") - 2 - tolerance
-    hi = F.col("_d") - 365 * F.col("_k") - 2 + tolerance
-    return probes.select(
-        *PERSON,
-        "loss_date",
-        "_d",
-        F.explode(F.sequence(F.floor(lo / width).cast("int"), F.floor(hi / width).cast("int"))).alias("_bucket"),
     )
 
+    def buckets(k: Column) -> Column:
+        middle = F.col("_d") - 365 * k - 2
+        first, last = (F.floor((middle + side) / width).cast("int") for side in (-tolerance, tolerance))
+        return F.sequence(first, last)
+
+    touched = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.col("_bands")), buckets)))
+    return probes.select(*PERSON, "loss_date", "_d", F.explode(touched).alias("_bucket"))
+
 
 def _bucketed(df: DataFrame, tolerance: int, date_col: str) -> DataFrame:
     width = 2 * tolerance + 1

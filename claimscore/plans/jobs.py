@@ -189,7 +189,10 @@ def run_enriched_claims_build(
     _write(claims_lazy, claims_path)
     claims = _read(spark, claims_path, claims_lazy)
 
-    master_lazy = enriched_claims(tables, claims, config)
+    timelined_lazy = timelined_claims(tables, claims, config)
+    _write(timelined_lazy, f"{run_dir}/timelined")
+    timelined = _read(spark, f"{run_dir}/timelined", timelined_lazy)
+    master_lazy = with_headcount(timelined, contract_headcount(tables.memberships))
     _write(master_lazy, master_path)
     master = _read(spark, master_path, master_lazy)
 
@@ -197,13 +200,10 @@ def run_enriched_claims_build(
     unique = _unique_report("rollup", claims).unionByName(_unique_report("guarantee", guaranteed))
     unique_rows = unique.collect()
     rows_before = unique_rows[0]["row_count"]
-    # The headcount lookup is grouped by contract, so the left join keeps the
-    # timeline's row count: both stages are counted from the master table.
-    master_rows = master.count()
     report = row_count_report(
         spark,
         rows_before,
-        [("guarantee", unique_rows[1]["row_count"]), ("timeline", master_rows), ("headcount", master_rows)],
+        [("guarantee", unique_rows[1]["row_count"]), ("timeline", timelined.count()), ("headcount", master.count())],
     )
     if write_row_counts:
         _write(report, f"{run_dir}/checks/row_count")

@@ -370,17 +370,17 @@ def monthly_claims_by_event(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def claims_monthly_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = job_dir(spark, "claims_monthly_upsert", base_dir, ("settlements",))
+    root = job_dir(spark, "claims_monthly_upsert", base_dir)
     return upsert.run_monthly_upsert_with_backfill(spark, base_dir, root)
 
 
 def settlement_stream_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = job_dir(spark, "settlement_stream_rollup", base_dir, ("settlements",))
+    root = job_dir(spark, "settlement_stream_rollup", base_dir)
     return streams.settlement_stream_rollup(spark, streams.stream_source(base_dir, "settlements"), root)
 
 
 def payment_stream_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = job_dir(spark, "payment_stream_totals", base_dir, ("payments",))
+    root = job_dir(spark, "payment_stream_totals", base_dir)
     return streams.payment_stream_totals(spark, streams.stream_source(base_dir, "payments"), root)
 
 

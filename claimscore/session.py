@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -58,19 +57,12 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, source: str, tables: tuple[str, ...] = ()) -> str:
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """The stable output folder of a job over one source folder.
 
-    Stable, so that a rerun after a stop replaces (or, for incremental jobs,
-    resumes) the earlier output. For a local source folder the size and
-    modification time of the named input tables enter the folder name, so
-    replaced input data starts a fresh folder instead of resuming stale state.
+    Stable, so that a rerun after a stop replaces the earlier output, and an
+    incremental job resumes it and reads only what has arrived since. The
+    name depends on the source's path alone, on every kind of storage.
     """
-    parts = [source.rstrip("/")]
-    for name in tables:
-        path = os.path.join(source, f"{name}.parquet")
-        if os.path.exists(path):
-            stat = os.stat(path)
-            parts.append(f"{name}:{stat.st_size}:{int(stat.st_mtime)}")
-    digest = hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/claimscore/{job}/{digest}"

@@ -54,6 +54,7 @@ SOURCE_COLUMNS: dict[str, dict[str, str]] = {
         "cdappli": "app_code",
         "cdcie": "carrier_code",
         "dtsurv": "payment_loss_date",
+        "mtprestation": "payment_amount",
     },
     "companies": {"cdsociete": "company_id", "dt_partition": "partition_month"},
     "memberships": {"nucontra": "contract_id", "idassureagi": "member_id"},
@@ -62,13 +63,26 @@ SOURCE_COLUMNS: dict[str, dict[str, str]] = {
 }
 
 
+# Columns that a source may lack; they are read as NULL.
+OPTIONAL_COLUMNS = {"payments": {"payment_id", "payment_date", "payment_amount"}, "companies": {"company_name"}}
+
+
+def check_columns(columns: list[str], table: str) -> None:
+    """Raise if a declared column that is not optional is missing, naming it."""
+    missing = [c for c in TABLES[table].fieldNames() if c not in columns and c not in OPTIONAL_COLUMNS.get(table, ())]
+    if missing:
+        raise ValueError(f"{table} lacks {', '.join(missing)}; it has {', '.join(columns)}")
+
+
 def conform_columns(df: DataFrame, table: str) -> DataFrame:
     """Rename source columns to library names and cast to the declared schema.
 
-    Columns the source lacks are added as NULLs of the declared type, so the
-    result always has exactly the declared columns, in order.
+    Optional columns that the source lacks are added as NULLs of the declared
+    type, so the result always has exactly the declared columns, in order; any
+    other missing column is an error.
     """
     renamed = df.withColumnsRenamed({k: v for k, v in SOURCE_COLUMNS[table].items() if k in df.columns})
+    check_columns(renamed.columns, table)
     schema = TABLES[table]
     return renamed.select(
         *[

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimscore.sources.conform import check_columns, conform_columns
 from claimscore.sources.schemas import TABLES
 
 
@@ -23,13 +24,13 @@ CATALOG_PREFIX = "catalog:"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan one input table with its declared schema."""
+    """Scan one input table with its declared schema; a missing column that is not optional is an error."""
     if base_dir.startswith(CATALOG_PREFIX):
-        from claimscore.sources.conform import conform_columns
-
         database = base_dir[len(CATALOG_PREFIX) :]
         return conform_columns(spark.table(f"{database}.{name}" if database else name), name)
-    return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    check_columns(spark.read.parquet(path).columns, name)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -82,7 +82,10 @@ def test_header_prints_calendar_year(spark, scoring_dir):
     rows = {r["claim_id"]: r for r in queries.scored_claims(spark, scoring_dir).collect()}
     assert "30-12-2019" in rows["c4"]["explanation"]
     assert "K1" in rows["c3"]["explanation"] and "c2" in rows["c3"]["explanation"]
-    assert rows["c5"]["explanation"].count("\n") > 5
+    text = rows["c3"]["explanation"]
+    # The claim itself, then other contracts with their claim, then earlier claims, newest first.
+    places = [text.index(part) for part in ["c3", "K1", "c1", "Yearly recurrence", "c2"]]
+    assert places == sorted(places)
 
 
 MATCH = [366, 397, 702, 730, 762, 1067, 1127]
@@ -237,13 +240,12 @@ def test_same_day_claim_on_other_contract_is_listed(spark):
 def test_claim_summary_names_every_field(spark, scoring_dir):
     rows = {r["claim_id"]: r["summary"] for r in queries.claim_summary(spark, scoring_dir).collect()}
     text = rows["c4"]
-    for part in ["Claim: c4", "Contract: K3", "Loss date: 30-12-2019", "Guarantee: Sick leave cover", "Last name: BRAVO", "First name: Bob"]:
-        assert part in text
-    assert all(t is not None and t.count("\n") == 9 for t in rows.values())
+    places = [text.index(part) for part in ["c4", "K3", "30-12-2019", "Sick leave cover", "BRAVO", "Bob"]]
+    assert places == sorted(places) and all(t is not None for t in rows.values())
 
 
 def test_summary_prints_a_placeholder_for_missing_values(spark):
     lines = [settlement("z1", "K1", None, guarantee="DC", first=None)]
     folder = write_tables(spark, tempfile.mkdtemp(prefix="claimscore-summary-"), {"settlements": lines})
     text = queries.claim_summary(spark, folder).collect()[0]["summary"]
-    assert "Loss date: -" in text and "Guarantee: -" in text and "First name: -" in text
+    assert text == 'Claim z1 on contract K1: loss of -, guarantee "-", insured DOE, -.'

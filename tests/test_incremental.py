@@ -9,6 +9,9 @@ import tempfile
 from claimscore.operators.claims import rollup_claims
 from claimscore.plans import queries
 from claimscore.plans.export import export_scored_claims, read_csv, write_csv
+from claimscore.session import job_dir
+from claimscore.plans.jobs import run_claim_scoring_job
+from tests.fixtures import book_file, contract, payment, settlement, write_tables
 from claimscore.plans.upsert import claims_table, merge_partition, run_monthly_upsert
 from claimscore.sources.schemas import PAYMENTS, SETTLEMENTS
 from claimscore.sources.tables import read_table
@@ -135,3 +138,38 @@ def test_job_reruns_publish_a_new_run_and_keep_the_old(spark):
     assert first.output_path != second.output_path
     assert latest_run(spark, root) == os.path.dirname(second.output_path)
     assert os.path.isdir(first.output_path) and same(first.output, second.output)
+
+
+def test_monthly_upsert_reads_only_the_month_that_arrives(spark):
+    # Made-up settlement lines of two months, and one of a third month that arrives later.
+    base = tempfile.mkdtemp(prefix="claimscore-arrivals-")
+    lines = [settlement(f"c{m}", "K1", "2020-01-01", partition=m) for m in (202001, 202002, 202003)]
+    write_tables(spark, base, {"settlements": lines[:2]})
+    assert queries.claims_monthly_upsert(spark, base).count() == 2
+    table = claims_table(spark, job_dir(spark, "claims_monthly_upsert", base))
+    before = table.state()
+    late = spark.createDataFrame(lines[2:], read_table(spark, base, "settlements").schema)
+    late.write.mode("append").parquet(f"{base}/settlements.parquet")
+    spark.catalog.refreshByPath(f"{base}/settlements.parquet")
+    assert queries.claims_monthly_upsert(spark, base).count() == 3
+    after = table.state()
+    assert after.merged_units - before.merged_units == {202003} and after.version == before.version + 1
+
+
+def test_each_stage_of_the_scoring_job_is_counted(spark):
+    # A made-up claim whose file was paid under two loss dates: the timeline doubles it.
+    base = tempfile.mkdtemp(prefix="claimscore-stages-")
+    rows = {
+        "settlements": [settlement("c1", "K1", "2020-01-01"), settlement("c2", "K2", "2020-01-01")],
+        "claim_files": [book_file("c1", "K1", "2020-01-01")],
+        "contracts": [contract("K1", "2015-01-01", None)],
+        "payments": [payment("p1", "Fc1", "K1", "2020-01-01"), payment("p2", "Fc1", "K1", "2020-01-09")],
+        "memberships": [("K1", "m1"), ("K1", "m2")],
+    }
+    write_tables(spark, base, rows)
+    out = tempfile.mkdtemp(prefix="claimscore-stages-out-")
+    for _ in range(2):
+        result = run_claim_scoring_job(spark, base, out)
+        counts = {r["stage"]: r["rows_after"] for r in result.checks.collect()}
+        assert counts == {"guarantee": 2, "timeline": 3, "headcount": 3, "scoring": 3}
+        assert sorted((r["claim_id"], r["headcount"]) for r in result.output.collect()) == [("c1", 2), ("c1", 2), ("c2", None)]

@@ -10,6 +10,7 @@ shuffle partitions.
 
 from __future__ import annotations
 
+from dataclasses import replace
 import datetime as dt
 import random
 from collections import defaultdict
@@ -18,6 +19,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from claimscore.functions.columns import CLAIM_KEY
+from claimscore.config import DEFAULT
 from claimscore.operators import rules
 from claimscore.operators.claims import partial_claims
 from claimscore.sources.schemas import SETTLEMENTS
@@ -140,6 +142,25 @@ def test_person_rules_match_brute_force(spark, seed, n, partitions):
         assert got[key] == expected[key], key
 
 
+@pytest.mark.parametrize("tolerance", [0, 100, 150])
+def test_recurrences_at_other_tolerances(spark, tolerance):
+    claims = claims_of(spark, make_lines(4, 200))
+    rows = [r.asDict() for r in claims.collect()]
+    thresholds = replace(DEFAULT.thresholds, recurrence_tolerance=tolerance)
+    table = rules.person_rules(claims, thresholds, recurrence="evidence")
+    got = rules.with_rules(claims.select(*CLAIM_KEY), table, ["recurrence_count"]).collect()
+    for r in got:
+        person = (r["last_name"], r["first_name"], r["birth_date"])
+        earlier = {
+            (m["claim_id"], m["loss_date"], m["guarantee_code"])
+            for m in rows
+            if None not in person and (m["last_name"], m["first_name"], m["birth_date"]) == person
+            if r["loss_date"] and m["loss_date"] and (gap := (r["loss_date"] - m["loss_date"]).days) >= 366
+            and (gap - 2 + tolerance) % 365 <= 2 * tolerance
+        }
+        assert r["recurrence_count"] == len(earlier), r
+
+
 def test_later_claim_never_changes_earlier_results(spark):
     lines = make_lines(7, 150)
     claims = claims_of(spark, lines)

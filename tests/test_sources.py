@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimscore.operators.rules import amendment_points, inception_points
@@ -14,21 +15,31 @@ from claimscore.sources.tables import read_table
 from tests.fixtures import settlement
 
 
-def test_conform_renames_source_names_and_fills_missing(spark):
+def test_conform_renames_source_names_and_fills_optional_columns(spark):
     # Made-up membership rows under the source system's column names.
     df = spark.createDataFrame([("K1", "m1", "extra")], "nucontra string, idassureagi string, other string")
     out = conform_columns(df, "memberships")
     assert out.columns == ["contract_id", "member_id"]
     assert out.collect()[0].asDict() == {"contract_id": "K1", "member_id": "m1"}
-    partial = conform_columns(spark.createDataFrame([("R1",)], "siren string"), "registry")
-    assert partial.schema == TABLES["registry"] and partial.collect()[0]["activity_code"] is None
+    partial = conform_columns(spark.createDataFrame([("S1", 202103)], "cdsociete string, dt_partition int"), "companies")
+    assert partial.schema == TABLES["companies"] and partial.collect()[0]["company_name"] is None
+
+
+def test_a_missing_column_is_named(spark, tmp_path):
+    # Made-up register rows with a misspelt date column.
+    rows = spark.createDataFrame([("R1", "1234Z", "2020-01-01")], "siren string, apet700 string, dcrte string")
+    with pytest.raises(ValueError, match="registry lacks created_date"):
+        conform_columns(rows, "registry")
+    rows.toDF("legal_unit_id", "activity_code", "creation_date").write.parquet(f"{tmp_path}/registry.parquet")
+    with pytest.raises(ValueError, match="registry lacks created_date"):
+        read_table(spark, str(tmp_path), "registry")
 
 
 def test_every_declared_column_has_a_source_name():
     for table, mapping in SOURCE_COLUMNS.items():
         missing = set(TABLES[table].fieldNames()) - set(mapping.values())
         # Payments and companies gained columns the source never had.
-        assert missing <= {"payment_id", "payment_date", "payment_amount", "company_name"}, table
+        assert missing <= {"payment_id", "payment_date", "company_name"}, table
 
 
 def test_catalog_tables_are_conformed(spark):
