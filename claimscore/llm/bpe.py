@@ -12,6 +12,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -96,6 +97,16 @@ def _block(keys: list, known: dict[str, int], texts: list[np.ndarray], parts: in
     return [*rows, (-1, None, _pack(keys=pa.concat_arrays(keys), sizes=sizes, numbers=number[numbers]))]
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The tokenizer that a worker keeps for all its parts, in one thread: a task has one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _encode_part(tokenizer: Tokenizer, asked: pa.Table) -> pa.Table:
     """The ids of each block's words of one part, every distinct word encoded once."""
     ids: dict[str, list[int]] = {}
@@ -196,10 +207,7 @@ def encode_and_decode(
             yield full_block()
 
     def encode(asked: pa.Table) -> pa.Table:
-        own = Tokenizer.from_str(tokenizer_json)
-        own.no_truncation()
-        own.no_padding()
-        return _encode_part(own, asked)
+        return _encode_part(_worker_tokenizer(tokenizer_json), asked)
 
     def restore(texts: pa.Table, answers: pa.Table) -> pa.Table:
         """The texts of one block: word numbers select ids, and ids the bytes of pieces."""
