@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscore.config import DEFAULT, Scope
-from claimscore.functions.columns import event_kind
+from claimscore.functions.columns import CLAIM_KEY, event_kind
 from claimscore.operators.claims import CLAIMS_CTE
 from claimscore.operators.lookup import broadcast_if_small
 from claimscore.operators.scope import select_book
@@ -238,6 +238,26 @@ def registry_by_unit(registry: DataFrame) -> DataFrame:
     )
 
 
+def claim_employers(claims: DataFrame, portfolio: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each claim with its employer's legal units, postal codes and register data as sorted lists.
+
+    The lists are built once per contract before the join, so there stays one
+    row per claim. They are empty where there is nothing to list.
+    """
+    units = distinct_portfolio_units(portfolio).join(registry_by_unit(registry), "legal_unit_id", "left")
+    employers = units.groupBy("contract_id").agg(
+        F.sort_array(F.collect_set("legal_unit_id")).alias("legal_unit_ids"),
+        F.sort_array(F.collect_set("postal_code")).alias("postal_codes"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("activity_codes")))).alias("activity_codes"),
+        F.min("first_created_date").alias("first_created_date"),
+    )
+    lists = [
+        F.coalesce(name, F.array().cast("array<string>")).alias(name)
+        for name in ("legal_unit_ids", "postal_codes", "activity_codes")
+    ]
+    return claims.join(employers, "contract_id", "left").select(*CLAIM_KEY, *lists, "first_created_date")
+
+
 # Reference SQL -------------------------------------------------------------------
 
 CLASSIFY_EVENT_SQL = """
@@ -364,3 +384,19 @@ SELECT g.*, l.effective_date, l.amended_date,
   CAST(l.amended_date - g.loss_date AS INTEGER) AS amendment_delay
 FROM guaranteed g LEFT JOIN latest l ON g.contract_id = l.contract_id
 """
+
+CLAIM_EMPLOYERS_SQL = f"""
+WITH {CLAIMS_CTE}, {UNITS_CTE}, pairs AS (
+  SELECT u.contract_id, u.legal_unit_id, u.postal_code, r.activity_code, r.created_date
+  FROM units u LEFT JOIN registry r ON u.legal_unit_id = r.legal_unit_id
+), employers AS (
+  SELECT contract_id, list_sort(list(DISTINCT legal_unit_id)) AS legal_unit_ids,
+    list_sort(list(DISTINCT postal_code) FILTER (WHERE postal_code IS NOT NULL)) AS postal_codes,
+    list_sort(list(DISTINCT activity_code) FILTER (WHERE activity_code IS NOT NULL)) AS activity_codes,
+    min(created_date) AS first_created_date
+  FROM pairs GROUP BY contract_id
+)
+SELECT {", ".join(f"c.{k}" for k in CLAIM_KEY)}, coalesce(legal_unit_ids, []) AS legal_unit_ids,
+  coalesce(postal_codes, []) AS postal_codes, coalesce(activity_codes, []) AS activity_codes, first_created_date
+FROM claims c LEFT JOIN employers e ON c.contract_id = e.contract_id
+"""

@@ -8,18 +8,21 @@ into the job's folder under the shared working folder (see
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscore.config import DEFAULT
 from claimscore.operators import claims as claims_ops
-from claimscore.operators import enrich, history, identity, reports, rules, scope
+from claimscore.operators import enrich, history, identity, reconcile, reports, rules, scope
 from claimscore.operators.claims import rollup_claims as _rollup
+from claimscore.operators.contract_history import contract_history as _contract_history
 from claimscore.operators.explain import claim_summary_column
 from claimscore.operators.quality import check_unique as _check_unique
 from claimscore.operators.quality import contract_date_anomalies as _contract_date_anomalies
 from claimscore.operators.quality import duplicate_settlement_lines as _duplicate_settlement_lines
-from claimscore.plans import export, jobs, upsert
-from claimscore.plans.runs import new_run, write_new
+from claimscore.plans import export, jobs, monthly, pseudonyms, upsert
+from claimscore.plans.runs import finish_run, new_run, write_new
 from claimscore.session import job_dir
 from claimscore.sources.tables import load_tables
 from claimscore.streaming import streams
@@ -397,3 +400,52 @@ def normalized_contract_multiplicity(spark: SparkSession, base_dir: str) -> Data
 
 def late_settlements(spark: SparkSession, base_dir: str) -> DataFrame:
     return claims_ops.late_settlements(load_tables(spark, base_dir).settlements)
+
+
+# Reviews of claims, payments and contracts --------------------------------------------------------
+
+
+def claim_employers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return enrich.claim_employers(_claims(spark, base_dir), t.portfolio, t.registry)
+
+
+def claim_payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return reconcile.claim_payment_reconciliation(t.claim_files, t.payments, t.settlements)
+
+
+def double_paid_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reconcile.double_paid_days(load_tables(spark, base_dir).settlements)
+
+
+def timeline_match_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return reconcile.timeline_match_outcome(_claims(spark, base_dir), t.claim_files, t.contracts, t.payments)
+
+
+def contract_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The contract versions, written as the job's current table."""
+    out = job_dir(spark, "contract_history", base_dir)
+    run_dir = new_run(out)
+    history_rows = _contract_history(load_tables(spark, base_dir).contracts)
+    write_new(history_rows, f"{run_dir}/history")
+    finish_run(spark, out, run_dir)
+    return spark.read.schema(history_rows.schema).parquet(f"{run_dir}/history")
+
+
+def settlement_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly.run_settlement_quarantine(spark, base_dir, job_dir(spark, "settlement_quarantine", base_dir))
+
+
+def monthly_score_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly.run_monthly_score_changes(spark, base_dir, job_dir(spark, "monthly_score_changes", base_dir))
+
+
+def pseudonymised_scores_export(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
+    """The scored claims without names; tokens are stable from run to run under the same ``secret``.
+
+    Without a secret a new one is drawn and forgotten, so the tokens link rows of this export only.
+    """
+    out = job_dir(spark, "pseudonymised_scores_export", base_dir)
+    return pseudonyms.export_pseudonymised(scored_claims(spark, base_dir), out, secret or secrets.token_hex(32))

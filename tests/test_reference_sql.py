@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from claimscore.operators import claims, enrich, history, quality, reports, rules, scope
-from claimscore.plans import queries
+from claimscore.operators import claims, contract_history, enrich, history, quality, reconcile, reports, rules, scope
+from claimscore.plans import monthly, queries
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -66,6 +66,13 @@ CASES = {
     "contract_claim_summary": reports.CONTRACT_CLAIM_SUMMARY_SQL,
     "person_risk_profile": reports.PERSON_RISK_PROFILE_SQL,
     "monthly_claims_by_event": reports.MONTHLY_CLAIMS_BY_EVENT_SQL,
+    "claim_employers": enrich.CLAIM_EMPLOYERS_SQL,
+    "claim_payment_reconciliation": reconcile.CLAIM_PAYMENT_RECONCILIATION_SQL,
+    "double_paid_days": reconcile.DOUBLE_PAID_DAYS_SQL,
+    "timeline_match_outcome": reconcile.TIMELINE_MATCH_OUTCOME_SQL,
+    "contract_history": contract_history.CONTRACT_HISTORY_SQL,
+    "settlement_quarantine": monthly.SETTLEMENT_QUARANTINE_SQL,
+    "monthly_score_changes": monthly.MONTHLY_SCORE_CHANGES_SQL,
 }
 
 FOLDERS = ["sf0.001", "odd"]
