@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _RUN = re.compile(r"(.)\1+", re.DOTALL)
 _BINS = 1024
+# Longer words, as in texts without spaces, hardly repeat and would fill a worker's memory.
+_LONGEST_CACHED = 64
 _PLAIN_SHAPES = {signs: zlib.crc32(signs.encode()) for signs in ("a", "A", "Aa")}
 
 
@@ -53,8 +55,9 @@ class ShapeNgrams:
         if None in shapes:
             if len(self.known) > self.cached:
                 self.known = {}
-            self.known.update((w, self._shape(w)) for w, s in zip(words, shapes) if s is None)
-            shapes = [self._shape(w) if s is None else s for w, s in zip(words, shapes)]
+            new = {w: self._shape(w) for w, s in zip(words, shapes) if s is None}
+            self.known.update((w, s) for w, s in new.items() if len(w) <= _LONGEST_CACHED)
+            shapes = [new[w] if s is None else s for w, s in zip(words, shapes)]
         one = np.array(shapes, np.uint64) * np.uint64(2)
         one[1:] += np.fromiter(map(eq, words[1:], words), np.uint64, len(words) - 1)
         two = one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:]

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # A pre-token: a run of spaces with the run of other characters after it.
 _PRETOKEN = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Longer pre-tokens, as in texts without spaces, hardly repeat and would fill a worker's memory.
+_LONGEST_CACHED = 64
 
 
 def default_model() -> str:
@@ -32,7 +34,7 @@ def token_count(spark: SparkSession, text: str = "text", model_path: str | None
     count is the sum over its pre-tokens. Lengths come from two tiers: a table
     of the words that are pieces of the model (its size is the vocabulary's),
     broadcast to all tasks, and for other words a cache in each worker, which
-    encodes a miss once and starts anew after ``cached`` words. The model must
+    encodes a miss once and starts anew after ``cached`` words; very long ones are not kept. The model must
     leave texts as they are but for the space it puts in front; one that doesn't is refused.
     """
     with open(model_path or default_model(), "rb") as file:
@@ -59,8 +61,8 @@ def token_count(spark: SparkSession, text: str = "text", model_path: str | None
                     missed = list({p for p, n in zip(pretokens, lengths) if n is None})
                     if len(known) > first + cached:
                         known = dict(frequent.value)
-                    known.update(zip(missed, _lengths(model, missed)))
-                    new = dict(zip(missed, map(known.get, missed)))
+                    new = dict(zip(missed, _lengths(model, missed)))
+                    known.update((p, n) for p, n in new.items() if len(p) <= _LONGEST_CACHED)
                     lengths = (new[p] if n is None else n for p, n in zip(pretokens, lengths))
                 counts.append(sum(lengths))
             yield pd.Series(counts, dtype="int64")

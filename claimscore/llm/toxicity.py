@@ -24,6 +24,8 @@ _SUREST = 3
 # So many different words explain a toxic text before it no longer calls for more.
 _EXPLAINED = 3
 _ODDS = (1e-12, 1e12)
+# Longer words, as in texts without spaces, hardly repeat and would fill a worker's memory.
+_LONGEST_CACHED = 64
 
 
 def word_features(word: str) -> list[str]:
@@ -163,7 +165,9 @@ def tag(tagger: Tagger, texts: list[str | None], known: dict[str, float], cached
             if None in own:
                 if len(known) > cached:
                     known.clear()
-                own = [known.setdefault(w, tagger.odds(w)) if o is None else o for w, o in zip(words[i], own)]
+                new = {w: tagger.odds(w) for w, o in zip(words[i], own) if o is None}
+                known.update((w, o) for w, o in new.items() if len(w) <= _LONGEST_CACHED)
+                own = [new[w] if o is None else o for w, o in zip(words[i], own)]
             odds[row, : len(own)] = own
         p = marginals(odds, np.exp(tagger.turns), lengths)
         for row, i in enumerate(group):
