@@ -7,6 +7,7 @@ the field is trained.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -47,7 +48,7 @@ class Tagger(NamedTuple):
 
     def odds(self, word: str) -> float:
         log_odds = self.bias + sum(self.features.get(f, 0.0) for f in word_features(word))
-        return float(np.exp(np.clip(log_odds, -25, 25)))
+        return math.exp(min(25.0, max(-25.0, log_odds)))
 
 
 def toxic_features(texts: list[str], toxic: list[int], least_docs: int = 4, ratio: float = 10.0) -> set[str]:
