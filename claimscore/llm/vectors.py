@@ -3,7 +3,8 @@
 An orthogonal turn towards the principal axes keeps all products and puts most
 of each vector's length into the first components. Vectors are dealt to tiles by
 those components, and a tile is compared with the vectors that can be within
-reach of it. A pair's product is first summed over the leading components; the
+reach of it. Those can be most of the table, so both are cut into blocks and
+each task compares two blocks. A pair's product is first summed over the leading components; the
 rest is at most the product of the two remaining lengths, which ends most
 comparisons early.
 """
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from claimscore.session import work_dir
 
 _ROWS_AT_ONCE, _COLUMNS_AT_ONCE = 512, 4096
 _LEADING = (8, 16, 32)
+# Vectors that are dealt to tiles at once, and rows sent in one batch.
+_DEALT_AT_ONCE, _SENT_AT_ONCE = 512, 8192
 _DENSE = 0.05
 # Products this close to the threshold are decided on the given vectors.
 _ROUNDING = 1e-9
@@ -98,6 +102,7 @@ def near_duplicate_vectors(
     embedding: str = "embedding",
     tile_rows: int = 4096,
     sample_rows: int = 20_000,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """Each vector's id with its links and group at a cosine of ``threshold`` or more.
 
@@ -106,8 +111,8 @@ def near_duplicate_vectors(
     zero, or hold a null or non-finite component, link with nothing, and
     vectors of different lengths never link. Equal vectors are compared once. Repeated ids
     stay separate rows; a row without an id gets its group's smallest id.
-    ``tile_rows`` sets the task size and ``sample_rows`` bounds the sample on which
-    the tiles are fitted.
+    ``tile_rows`` sets the size of a tile and ``sample_rows`` bounds the sample on which
+    the tiles are fitted. A task holds two blocks of about ``block_rows`` vectors at most.
     """
     spark = vectors.sparkSession
     work_dir(spark)
@@ -123,7 +128,7 @@ def near_duplicate_vectors(
     found = None
     for width, n in sizes.items():
         own = distinct.where(F.size("vector") == width)
-        links = _links(own, width, n, threshold, tile_rows, sample_rows)
+        links = _links(own, width, n, threshold, tile_rows, sample_rows, block_rows)
         found = links if found is None else found.union(links)
     if found is None:
         return rows.select(F.col("id").alias(vec_id), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
@@ -143,35 +148,82 @@ def near_duplicate_vectors(
     )
 
 
-def _links(distinct: DataFrame, width: int, n: int, threshold: float, tile_rows: int, sample_rows: int) -> DataFrame:
-    """Per tile and vector: ``n`` rows linked to it there and ``low``, a vector that stands for its links."""
+def _fit_tiles(distinct: DataFrame, width: int, n: int, tile_rows: int, sample_rows: int) -> Tiles:
     sample = distinct.select("vector").sample(min(1.0, sample_rows / n), seed=7).limit(2 * sample_rows).toArrow()
     depth = max(0, int(np.ceil(np.log2(n / tile_rows))))
-    known = _unit(_matrix(sample.column(0))) if len(sample) else np.zeros((0, width))
-    tiles = distinct.sparkSession.sparkContext.broadcast(Tiles(known, depth))
-    # Two unit vectors with this cosine are so far apart at most.
-    reach = float(np.sqrt(max(0.0, 2 - 2 * threshold))) + _ROUNDING
+    return Tiles(_unit(_matrix(sample.column(0))) if len(sample) else np.zeros((0, width)), depth)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            turned = _unit(_matrix(batch.column(0))) @ tiles.value.axes
+
+def deal_blocks(distinct: DataFrame, tiles: Broadcast[Tiles], reach: float, block_rows: int) -> DataFrame:
+    """``distinct`` (vector, node, copies) sent to each task (``tile``, ``first``, ``second``) that compares it.
+
+    A tile's own vectors and its visitors, those of earlier tiles within ``reach``, are cut
+    into blocks of about ``block_rows``. Each block of own vectors meets itself, the
+    later ones and all blocks of visitors; ``leads`` marks the rows of the first block.
+    """
+
+    def placed(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for at in range(0, len(vectors), _DEALT_AT_ONCE):
+            turned = _unit(_matrix(vectors[at : at + _DEALT_AT_ONCE])) @ tiles.value.axes
             row, tile, home = tiles.value.within(turned, reach)
             own = np.zeros(len(turned), np.int64)
             own[row[home]] = tile[home]
             ahead = tile >= own[row]
-            sent = batch.take(pa.array(row[ahead]))
-            new = [pa.array(tile[ahead].astype(np.int32)), pa.array(home[ahead])]
-            yield pa.RecordBatch.from_arrays([*sent.columns, *new], [*sent.schema.names, "tile", "home"])
-
-    def compare(tile: pa.Table) -> pa.Table:
-        node, copies = tile.column("node").to_numpy(), tile.column("copies").to_numpy()
-        order = np.argsort(~tile.column("home").to_numpy(), kind="stable")
-        node, copies, n_home = node[order], copies[order], int(tile.column("home").to_numpy().sum())
-        unit = _unit(_matrix(tile.column("vector")))[order]
+            yield at + row[ahead], tile[ahead], home[ahead]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, len(tiles.value.cuts) + 1), np.int64)
+        for batch in batches:
+            for _, tile, home in placed(batch.column(0)):
+                np.add.at(seen, (home.astype(np.int64), tile), 1)
+        columns = [np.arange(seen.shape[1], dtype=np.int32), seen[1], seen[0]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["tile", "own", "visitors"])
+
+    counts = distinct.select("vector").mapInArrow(count, "tile int, own long, visitors long")
+    counts = counts.groupBy("tile").agg(F.sum("own"), F.sum("visitors")).orderBy("tile").toPandas()
+    blocks = -(-counts.iloc[:, 1:].to_numpy(np.int64) // block_rows)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mixed = batch.column(1).to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+            for row, tile, home in placed(batch.column(0)):
+                own, visitors = blocks[tile].T
+                block = mixed[row].astype(np.int64) % np.where(home, own, visitors) + np.where(home, 0, own)
+                met = np.where(home, own + visitors, own)
+                copy = np.repeat(np.arange(len(row)), met)
+                other = np.arange(len(copy)) - np.repeat(np.cumsum(met) - met, met)
+                row, tile, block = row[copy], tile[copy], block[copy]
+                new = np.stack([tile, np.minimum(block, other), np.maximum(block, other)]).astype(np.int32)
+                leads = block <= other
+                for at in range(0, len(row), _SENT_AT_ONCE):
+                    cut = slice(at, at + _SENT_AT_ONCE)
+                    columns = [*batch.take(pa.array(row[cut])).columns, *(pa.array(c[cut]) for c in new), pa.array(leads[cut])]
+                    yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "tile", "first", "second", "leads"])
+
+    rows = distinct.select("vector", "node", "copies")
+    sent = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    return rows.mapInArrow(send, f"{sent}, tile int, first int, second int, leads boolean")
+
+
+def _links(
+    distinct: DataFrame, width: int, n: int, threshold: float, tile_rows: int, sample_rows: int, block_rows: int
+) -> DataFrame:
+    """Per task and vector: ``n`` rows linked to it there and ``low``, a vector that stands for its links."""
+    tiles = distinct.sparkSession.sparkContext.broadcast(_fit_tiles(distinct, width, n, tile_rows, sample_rows))
+    # Two unit vectors with this cosine are so far apart at most.
+    reach = float(np.sqrt(max(0.0, 2 - 2 * threshold))) + _ROUNDING
+
+    def compare(task: pa.Table) -> pa.Table:
+        node, copies = task.column("node").to_numpy(), task.column("copies").to_numpy()
+        leads = task.column("leads").to_numpy()
+        order, n_first = np.argsort(~leads, kind="stable"), int(leads.sum())
+        node, copies = node[order], copies[order]
+        one_block = task.column("first")[0] == task.column("second")[0]
+        unit = _unit(_matrix(task.column("vector")))[order]
         turned = unit @ tiles.value.axes
         links, group = np.zeros(len(node), np.int64), np.arange(len(node))
-        for at in range(0, len(node), _COLUMNS_AT_ONCE):
-            for i, j in linked_pairs(turned[:n_home], turned[at : at + _COLUMNS_AT_ONCE], threshold):
+        for at in range(0 if one_block else n_first, len(node), _COLUMNS_AT_ONCE):
+            for i, j in linked_pairs(turned[:n_first], turned[at : at + _COLUMNS_AT_ONCE], threshold):
                 j = j + at
                 once = i < j
                 i, j = i[once], j[once]
@@ -194,7 +246,5 @@ def _links(distinct: DataFrame, width: int, n: int, threshold: float, tile_rows:
         some = links > 0
         return pa.table({"node": node[some], "low": stands[some], "n": links[some]})
 
-    schema = distinct.select("vector", "node", "copies").schema
-    sent = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
-    dealt = distinct.select("vector", "node", "copies").mapInArrow(send, f"{sent}, tile int, home boolean")
-    return dealt.groupBy("tile").applyInArrow(compare, "node long, low long, n long")
+    dealt = deal_blocks(distinct, tiles, reach, block_rows)
+    return dealt.groupBy("tile", "first", "second").applyInArrow(compare, "node long, low long, n long")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from claimscore.llm.vectors import near_duplicate_vectors
+from claimscore.llm.vectors import Tiles, deal_blocks, near_duplicate_vectors
 from tests.llm.test_simhash import smallest_reachable
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -26,8 +26,8 @@ def test_links_equal_all_cosines(spark):
     links = near.sum(1)
     links[(near[0]) | (np.arange(n) == 0)] += 1
     wanted = smallest_reachable(list(range(n)), list(zip(*np.nonzero(near))))
-    for tile_rows in (64, 4096):
-        got = {r.vec_id: r for r in near_duplicate_vectors(docs, tile_rows=tile_rows).collect()}
+    for tile_rows, block_rows in ((64, 16_384), (4096, 16_384), (256, 100)):
+        got = {r.vec_id: r for r in near_duplicate_vectors(docs, tile_rows=tile_rows, block_rows=block_rows).collect()}
         assert {i: got[i].n_links for i in range(n)} == dict(enumerate(links.tolist()))
         assert {i: got[i].component_id for i in range(n)} == wanted
         assert [(got[n + i].n_links, got[n + i].component_id) for i in range(6)] == [(0, n + i) for i in range(6)]
@@ -35,6 +35,27 @@ def test_links_equal_all_cosines(spark):
         assert got[None].component_id == wanted[0] and len(got) == n + len(odd) + 1
 
 
+def test_tasks_stay_small_where_tiles_reach_most_vectors(spark):
+    unit = np.random.default_rng(5).normal(size=(3000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(v.tolist(), i, 1) for i, v in enumerate(unit)], "vector array<double>, node long, copies long")
+    tiles = Tiles(unit, 4)
+    assert np.bincount(tiles.within(unit @ tiles.axes, 0.3163)[1]).max() > 2000
+    dealt = deal_blocks(rows, spark.sparkContext.broadcast(tiles), 0.3163, block_rows=200).toPandas()
+    tasks = dealt.groupby(["tile", "first", "second"])
+    assert tasks.size().max() < 2 * 200 * 1.3
+    met = []
+    for (_, first, second), task in tasks:
+        left, right = (task.node[side].to_numpy() for side in (task.leads, task.leads if first == second else ~task.leads))
+        one, other = np.meshgrid(left, right)
+        once = one < other if first == second else one != other
+        met.append(np.minimum(one, other)[once] * 3000 + np.maximum(one, other)[once])
+    met = np.concatenate(met)
+    assert len(np.unique(met)) == len(met) > 1_000_000
+    near = np.argwhere(np.triu(unit @ unit.T >= 0.95, 1))
+    assert np.isin(near @ [3000, 1], met).all()
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_vectors(none).count() == 0
