@@ -235,6 +235,11 @@ def near_duplicate_groups(
     once, however many rows hold them. Rows with a null text count as empty,
     rows without an id get their group's smallest id, and repeated rows stay.
     """
+    return _grouped_rows(docs, shingle_words, max_bits, text, doc_id).drop("component")
+
+
+def _grouped_rows(docs: DataFrame, shingle_words: int, max_bits: int, text: str, doc_id: str) -> DataFrame:
+    """The rows of ``near_duplicate_groups`` with ``component``, which no two groups share."""
     work_dir(docs.sparkSession)
     rows = with_fingerprint(docs.select(doc_id, text), shingle_words, text).select(doc_id, "simhash").checkpoint()
     prints = rows.groupBy("simhash").agg(F.min(doc_id).alias("first_id")).checkpoint()
@@ -243,23 +248,29 @@ def near_duplicate_groups(
         "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
     )
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(smallest, "component").select("simhash", "component_id")
-    return rows.join(named, "simhash").select(doc_id, "simhash", "component_id")
+    named = groups.join(smallest, "component").select("simhash", "component_id", "component")
+    return rows.join(named, "simhash").select(doc_id, "simhash", "component_id", "component")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` (doc_id, text and more) with one row of each near-duplicate group: that of the smallest id.
 
-    Where that id has several rows one of them stays. A row without an id stays,
-    as it can't be named in a group.
+    Where that id has several rows in the group one of them stays. Rows of one id with
+    different texts can be in different groups, each of which keeps a row. A row
+    without an id stays, as it can't be named in a group.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    groups = _grouped_rows(docs, shingle_words, max_bits, "text", "doc_id")
     rows_of_id = groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
-    chosen = rows_of_id.where("doc_id = first").select("doc_id", "n").checkpoint()
+    chosen = rows_of_id.where("n > 1 OR doc_id = first").select("doc_id", "n").checkpoint()
     kept = docs.where("doc_id IS NULL").union(
         docs.join(chosen.where("n = 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
     )
-    repeated = chosen.where("n > 1").select("doc_id")
+    repeated = chosen.where("n > 1 AND doc_id IS NOT NULL").select("doc_id")
     if repeated.isEmpty():
         return kept
-    return kept.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    leading = groups.where("doc_id = component_id").join(repeated, "doc_id", "left_semi")
+    leading = leading.groupBy("component").agg(F.min("doc_id").alias("doc_id"), F.min("simhash").alias("simhash"))
+    several = docs.join(repeated, "doc_id", "left_semi").select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    several = with_fingerprint(several, shingle_words)
+    several = several.join(leading, ["doc_id", "simhash"], "left_semi").dropDuplicates(["doc_id", "simhash"])
+    return kept.union(several.select("row.*"))

@@ -29,3 +29,11 @@ def test_one_row_stays_of_a_repeated_id(spark):
     docs = documents(spark, ["a b c d e"]).union(documents(spark, ["a b c d e", "other words entirely here now"]))
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == [0, 1]
+
+
+def test_every_group_keeps_a_row_where_an_id_has_several_texts(spark):
+    one, other, third = (" ".join(some_words(seed, 60)) for seed in (1, 2, 3))
+    rows = [(2, one), (5, one), (5, other), (7, other), (8, third), (8, one.upper() + " x" * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == sorted([rows[0], rows[2], rows[4], rows[5]])
