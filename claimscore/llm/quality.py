@@ -1,6 +1,6 @@
 """Quality of texts by importance resampling over hashed n-grams.
 
-Two generative models count hashed n-grams of word shapes: one over texts that
+Two generative models count hashed n-grams of words and of their shapes: one over texts that
 are labelled good, one over the whole raw corpus. A text's weight is the ratio
 of its probabilities under both. Weights decide which texts are kept and, with
 Gumbel noise, which are drawn for a sample.
@@ -28,12 +28,13 @@ _LONGEST_CACHED = 64
 _PLAIN_SHAPES = {signs: zlib.crc32(signs.encode()) for signs in ("a", "A", "Aa")}
 
 
-class ShapeNgrams:
-    """Hashes of single word shapes and of neighbouring pairs.
+class HashedNgrams:
+    """Hashes of single words and of neighbouring pairs, by what they say and by their shapes.
 
-    A shape has one sign for each run of capitals, other letters, digits or a
-    repeated mark, and notes whether the word repeats the one before it. Shapes
-    are remembered for up to ``cached`` words.
+    Words are taken in lower case. A shape has one sign for each run of capitals,
+    other letters, digits or a repeated mark, and notes whether the word repeats
+    the one before it. Shapes have the first ``buckets`` numbers, words the next
+    ``buckets``. Codes are remembered for up to ``cached`` words.
     """
 
     def __init__(self, buckets: int, cached: int = 300_000) -> None:
@@ -47,43 +48,50 @@ class ShapeNgrams:
         signs = "".join("A" if c.isupper() else "a" if c.isalpha() else "9" if c.isdigit() else c for c in word)
         return zlib.crc32(_RUN.sub(r"\1", signs).encode("utf-8", "replace"))
 
+    def _code(self, word: str) -> int:
+        return self._shape(word) << 32 | zlib.crc32(word.lower().encode("utf-8", "replace"))
+
+    def _hashes(self, one: np.ndarray) -> np.ndarray:
+        two = one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:]
+        both = np.concatenate([one, two]) * np.uint64(0xD6E8FEB86659FD93)
+        return (both >> np.uint64(32)).astype(np.int64) % self.buckets
+
     def of(self, text: str | None) -> np.ndarray:
         words = _TOKEN.findall(text or "")
         if not words:
             return np.zeros(0, np.int64)
-        shapes = list(map(self.known.get, words))
-        if None in shapes:
+        codes = list(map(self.known.get, words))
+        if None in codes:
             if len(self.known) > self.cached:
                 self.known = {}
-            new = {w: self._shape(w) for w, s in zip(words, shapes) if s is None}
-            self.known.update((w, s) for w, s in new.items() if len(w) <= _LONGEST_CACHED)
-            shapes = [new[w] if s is None else s for w, s in zip(words, shapes)]
-        one = np.array(shapes, np.uint64) * np.uint64(2)
-        one[1:] += np.fromiter(map(eq, words[1:], words), np.uint64, len(words) - 1)
-        two = one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:]
-        both = np.concatenate([one, two]) * np.uint64(0xD6E8FEB86659FD93)
-        return (both >> np.uint64(32)).astype(np.int64) % self.buckets
+            new = {w: self._code(w) for w, c in zip(words, codes) if c is None}
+            self.known.update((w, c) for w, c in new.items() if len(w) <= _LONGEST_CACHED)
+            codes = [new[w] if c is None else c for w, c in zip(words, codes)]
+        codes = np.array(codes, np.uint64)
+        shapes = (codes >> np.uint64(32)) * np.uint64(2)
+        shapes[1:] += codes[1:] == codes[:-1]
+        return np.concatenate([self._hashes(shapes), self._hashes(codes & np.uint64(0xFFFFFFFF)) + self.buckets])
 
 
 def log_ratios(docs: DataFrame, good_ids: set, buckets: int, text: str, doc_id: str) -> np.ndarray:
-    """Per bucket: the log of its share in the good texts over its share in all texts."""
+    """Per n-gram number: the log of its share in the good texts over its share in all texts."""
     good = docs.sparkSession.sparkContext.broadcast(good_ids)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams, raw, target = ShapeNgrams(buckets), np.zeros(buckets, np.int64), np.zeros(buckets, np.int64)
+        ngrams, raw, target = HashedNgrams(buckets), np.zeros(2 * buckets, np.int64), np.zeros(2 * buckets, np.int64)
         for batch in batches:
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = np.bincount(ngrams.of(value), minlength=buckets)
-                raw += found
+                found = ngrams.of(value)
+                np.add.at(raw, found, 1)
                 if key in good.value:
-                    target += found
+                    np.add.at(target, found, 1)
         seen = np.flatnonzero(raw)
         columns = [pa.array(x, pa.int64()) for x in (seen, raw[seen], target[seen])]
         yield pa.RecordBatch.from_arrays(columns, ["bucket", "raw", "target"])
 
     counts = docs.select(doc_id, text).mapInArrow(count, "bucket long, raw long, target long")
     counts = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
-    shares = np.ones((2, buckets))
+    shares = np.ones((2, 2 * buckets))
     shares[:, counts.bucket] += counts[["target", "raw"]].to_numpy().T
     target, raw = np.log(shares / shares.sum(axis=1, keepdims=True))
     return target - raw
@@ -163,7 +171,7 @@ def with_weight(docs: DataFrame, model: QualityModel, text: str = "text") -> Dat
 
     @F.pandas_udf("double")
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ngrams = ShapeNgrams(len(ratio.value))
+        ngrams = HashedNgrams(len(ratio.value) // 2)
         for texts in batches:
             found = map(ngrams.of, texts)
             yield pd.Series([float(ratio.value[f].mean()) if len(f) else 0.0 for f in found], dtype="float64")

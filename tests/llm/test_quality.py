@@ -17,6 +17,17 @@ def test_held_out_texts_are_judged_right(spark):
     assert len(judged) > 1000 and (judged.kept == (judged.quality == 1)).mean() > 0.99
 
 
+def test_words_count_where_case_and_marks_are_equal(spark):
+    # Made-up prose and advertising of one spelling.
+    prose, spam = "the river bends past old stone mills".split(), "buy cheap pills online win free cash".split()
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.choice(words, 30)) + "." for words in (prose, spam) * 40]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, quality int")
+    judged = with_weight(docs, fit_quality(docs, labels)).where("doc_id >= 40").collect()
+    assert len(judged) == 40 and all(r.kept == (r.doc_id % 2 == 0) for r in judged)
+
+
 def test_kth_largest_and_sample(spark):
     values = np.random.default_rng(0).exponential(size=5000).round(3)
     keys = spark.createDataFrame([(float(v),) for v in values], "key double").cache()
