@@ -179,16 +179,20 @@ def with_weight(docs: DataFrame, model: QualityModel, text: str = "text") -> Dat
     return docs.withColumn("log_weight", weigh(F.col(text))).withColumn("kept", F.col("log_weight") > model.cut)
 
 
-def with_sample(weighed: DataFrame, share: float, seed: int = 0, doc_id: str = "doc_id") -> DataFrame:
+def with_sample(
+    weighed: DataFrame, share: float, seed: int = 0, doc_id: str = "doc_id", typical_ngrams: float = 100.0
+) -> DataFrame:
     """``weighed`` with ``sampled``: the Gumbel top-k among its kept rows, k being ``share`` of them.
 
-    This draws without replacement, each row in proportion to its weight. Noise
+    This draws without replacement, each row in proportion to its weight. As ``log_weight``
+    is a mean, it is taken ``typical_ngrams`` times: every text weighs as a passage of so
+    many n-grams, whatever its length. More of them favour the best texts more. Noise
     comes from the id, so repeated rows are drawn together, and rows that tie
     with the last one are drawn too. ``weighed`` is read several times: give
     it written or checkpointed.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0**53)
-    key = F.col("log_weight") - F.log(-F.log(uniform))
+    key = F.col("log_weight") * typical_ngrams - F.log(-F.log(uniform))
     keys = weighed.where("kept").select(key.alias("key"))
     k = round(share * keys.count())
     return weighed.withColumn("sampled", F.col("kept") & (key >= (_kth_largest(keys, k) if k else float("inf"))))

@@ -38,6 +38,13 @@ def test_kth_largest_and_sample(spark):
     assert len(drawn) == 750 and drawn.kept.all() and (drawn.log_weight > 0).mean() > 0.85
 
 
+def test_better_texts_are_drawn_more_often(spark):
+    # Means of n-gram weights lie close together.
+    weighed = spark.range(4000).selectExpr("id AS doc_id", "0.08 + double(id % 2) * 0.03 AS log_weight", "true AS kept")
+    drawn = with_sample(weighed, 0.25).where("sampled").toPandas()
+    assert len(drawn) == 1000 and 0.8 < (drawn.log_weight > 0.1).mean() < 1
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [*ODD, "Good words here.", "BAD!! BAD!!"]).selectExpr("*", "1 AS kept")
     labels = spark.createDataFrame([(len(ODD), 1), (len(ODD) + 1, 0), (None, 1), (3, None)], "doc_id long, quality int")
