@@ -108,35 +108,43 @@ def marginals(odds: np.ndarray, turns: np.ndarray, lengths: np.ndarray) -> np.nd
     return ahead * back / (1 + ahead * back)
 
 
-def expected_pairs(odds: np.ndarray, turns: np.ndarray, ahead: np.ndarray, back: np.ndarray) -> np.ndarray:
-    """The expected number of neighbouring places with each pair of tags."""
+def expected_pairs(
+    odds: np.ndarray, turns: np.ndarray, ahead: np.ndarray, back: np.ndarray, inside: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """The expected number of neighbouring places with each pair of tags; ``inside`` is 0 for places past a sequence's end."""
     left, right = ahead[:, :-1], odds[:, 1:] * back[:, 1:]
     joint = np.stack([turns[0, 0] + 0 * left, turns[0, 1] * right, turns[1, 0] * left, turns[1, 1] * left * right])
-    return (joint / joint.sum(axis=0)).sum(axis=(1, 2)).reshape(2, 2)
+    return (joint / joint.sum(axis=0) * inside).sum(axis=(1, 2)).reshape(2, 2)
 
 
-def train(windows: list[list[str]], tags: np.ndarray, steps: int = 150, penalty: float = 1e-3) -> Tagger:
-    """Fit the field to windows of equally many words by gradient ascent on the tags' likelihood."""
+def train(windows: list[list[str]], marks: list[np.ndarray], steps: int = 150, penalty: float = 1e-3) -> Tagger:
+    """Fit the field to windows of words and their tags by gradient ascent on the tags' likelihood."""
+    order = sorted(range(len(windows)), key=lambda i: -len(windows[i]))
+    windows, lengths = [windows[i] for i in order], np.array([len(windows[i]) for i in order])
+    inside = np.arange(lengths[0]) < lengths[:, None]
+    places, tags = np.flatnonzero(inside), np.zeros(inside.shape, int)
+    tags[inside] = np.concatenate([marks[i] for i in order])
     number: dict[str, int] = {}
     rows, columns = [], []
-    for at, word in enumerate(w for window in windows for w in window):
+    for at, word in zip(places.tolist(), (w for window in windows for w in window)):
         for feature in word_features(word):
             rows.append(at)
             columns.append(number.setdefault(feature, len(number)))
     rows, columns = np.array(rows), np.array(columns)
     weights, bias, turns = np.zeros(len(number)), -2.0, np.zeros((2, 2))
-    lengths, size = np.full(len(tags), tags.shape[1]), len(tags)
+    size = len(tags)
     moments = [np.zeros(len(number)), np.zeros(1), np.zeros((2, 2))]
-    observed = np.array([[((tags[:, :-1] == a) & (tags[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
+    left, right, both = tags[:, :-1], tags[:, 1:], inside[:, 1:]
+    observed = np.array([[((left == a) & (right == b) & both).sum() for b in (0, 1)] for a in (0, 1)])
     for _ in range(steps):
         own = bias + np.bincount(rows, weights[columns], tags.size).reshape(tags.shape)
         odds, factors = np.exp(np.clip(own, -25, 25)), np.exp(turns)
         ahead, back = messages(odds, factors, lengths)
-        miss = (tags - ahead * back / (1 + ahead * back)).ravel()
+        miss = ((tags - ahead * back / (1 + ahead * back)) * inside).ravel()
         slopes = [
             np.bincount(columns, miss[rows], len(number)) / size - penalty * weights,
             np.array([miss.sum() / size]),
-            (observed - expected_pairs(odds, factors, ahead, back)) / size - penalty * turns,
+            (observed - expected_pairs(odds, factors, ahead, back, both)) / size - penalty * turns,
         ]
         for moment, slope in zip(moments, slopes):
             moment += slope * slope
@@ -197,11 +205,30 @@ def calibrated(tagger: Tagger, expected: np.ndarray, toxic: np.ndarray, steps: i
     return tagger._replace(scale=(float(weights[0]), max(0.0, float(weights[1]))))
 
 
-def fit_tagger(docs: DataFrame, labels: DataFrame, toxic_docs: int = 1200, clean_docs: int = 2000) -> Tagger | None:
+def spread_windows(marks: list[np.ndarray], most: int) -> list[tuple[int, int]]:
+    """(text, start) of at most ``most`` windows with toxic words and as many others.
+
+    ``marks`` tells each text's toxic words. Every text gives one window before any gives another.
+    """
+    rng, found = np.random.default_rng(0), ([], [])
+    for at, own in enumerate(marks):
+        given = [0, 0]
+        for start in rng.permutation(np.arange(0, len(own), _WINDOW)).tolist():
+            kind = int(own[start : start + _WINDOW].any())
+            found[kind].append((given[kind], at, start))
+            given[kind] += 1
+    return [(at, start) for windows in found for _, at, start in sorted(windows)[:most]]
+
+
+def fit_tagger(
+    docs: DataFrame, labels: DataFrame, toxic_docs: int = 1200, clean_docs: int = 2000, most_windows: int = 10_000
+) -> Tagger | None:
     """Train on the texts of at most ``toxic_docs`` toxic and ``clean_docs`` other labelled documents.
 
     ``labels`` has doc_id and toxic (1 or 0); rows with a null are ignored, and of
-    several labels for one id the highest counts. Without both labels, or
+    several labels for one id the highest counts. The field is trained on at most
+    ``most_windows`` short passages with toxic words and as many without, dealt evenly
+    over the texts. Without both labels, or
     without words that tell them apart, there is no tagger.
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -212,20 +239,19 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, toxic_docs: int = 1200, clean
     chosen = toxic_features(texts.text.tolist(), texts.toxic.tolist())
     if not chosen:
         return None
-    windows, tags, counts = [], [], Counter()
-    for text, toxic in zip(texts.text, texts.toxic):
-        words = _WORD.findall(text)
-        marked = np.array([bool(toxic) and not chosen.isdisjoint(word_features(w)) for w in words], int)
-        for at in range(0, len(words) - _WINDOW + 1, _WINDOW):
-            own = marked[at : at + _WINDOW]
-            kind = "toxic" if own.any() else "clean"
-            if counts[kind] < 10_000:
-                counts[kind] += 1
-                windows.append(words[at : at + _WINDOW])
-                tags.append(own)
-    if not counts["toxic"]:
-        return None
-    tagger = train(windows, np.array(tags))
+    marks = [
+        np.array([bool(toxic) and not chosen.isdisjoint(word_features(w)) for w in _WORD.findall(text)], bool)
+        for text, toxic in zip(texts.text, texts.toxic)
+    ]
+    starts = defaultdict(list)
+    for at, start in spread_windows(marks, most_windows):
+        starts[at].append(start)
+    windows, tags = [], []
+    for at, own in starts.items():
+        words = _WORD.findall(texts.text[at])
+        windows += [words[start : start + _WINDOW] for start in own]
+        tags += [marks[at][start : start + _WINDOW] for start in own]
+    tagger = train(windows, tags)
     return calibrated(tagger, tag(tagger, texts.text.tolist(), {})[0], texts.toxic.to_numpy())
 
 

@@ -40,6 +40,21 @@ def test_held_out_documents(spark):
     assert len(scored) > 1000 and found.mean() > 0.96 and found[scored.toxic == 1].mean() > 0.88
 
 
+def test_short_comments_are_learned_from(spark):
+    # Made-up insults and comments.
+    texts = [f"what {w} number {i}" for i in range(12) for w in ("blorp", "weather")]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(len(texts))], "doc_id long, toxic int")
+    scored = toxicity.with_toxicity(docs, toxicity.fit_tagger(docs, labels)).where("doc_id IS NOT NULL").collect()
+    assert all((r.toxicity > 0.5) == (r.doc_id % 2 == 0) for r in scored)
+
+
+def test_windows_are_dealt_evenly_over_texts():
+    marks = [np.zeros(16 * 500, bool), np.zeros(20, bool), np.ones(3, bool), np.ones(16 * 50, bool)]
+    got = toxicity.spread_windows(marks, 6)
+    assert sorted(at for at, _ in got) == [0] * 4 + [1] * 2 + [2] + [3] * 5 and (1, 16) in got and len(set(got)) == 12
+
+
 def test_spans_and_odd_rows(spark):
     # Made-up insults and sentences.
     bad = [f"You are a {w} thing number {i} today my friend and so on until this line is long enough" for i in range(9) for w in ("blorp", "Blorping")]
