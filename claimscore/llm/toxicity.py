@@ -221,7 +221,7 @@ def spread_windows(marks: list[np.ndarray], most: int) -> list[tuple[int, int]]:
 
 
 def fit_tagger(
-    docs: DataFrame, labels: DataFrame, toxic_docs: int = 1200, clean_docs: int = 2000, most_windows: int = 10_000
+    docs: DataFrame, labels: DataFrame, toxic_docs: int = 2000, clean_docs: int = 3000, most_windows: int = 10_000
 ) -> Tagger | None:
     """Train on the texts of at most ``toxic_docs`` toxic and ``clean_docs`` other labelled documents.
 
