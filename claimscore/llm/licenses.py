@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +19,9 @@ THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABI
 CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
 THE SOFTWARE."""
 
-# Licence identifiers with texts and short notices that stand for them.
+# Licence identifiers with short notices and the text that stand for them; longer texts are in license_texts.
 KNOWN = [
     ("MIT", MIT),
-    ("MIT", "MIT License " + MIT),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -28,6 +30,15 @@ KNOWN = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
 ]
 
+# Titles under which texts without a title of their own are given.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+_END = "END OF TERMS AND CONDITIONS"
+
 # Spellings that mean the same in a licence.
 SAME_WORDS = {
     "licence": "license",
@@ -46,8 +57,8 @@ SAME_WORDS = {
 }
 
 
-# A line that names a holder and a year, with the comment signs before it.
-COPYRIGHT_LINE = r"(?m)^[ \t*#/;-]*+(?:copyright[ \t]+(?:©|\(c\)|\d{4})|©|\(c\)[ \t]*\d{4})[^\n]*"
+# A line that names a holder and a year in either order, with the comment signs before it.
+COPYRIGHT_LINE = r"(?m)^[ \t*#/;-]*+(?:copyright[ \t]+(?:©|\(c\)|\d{4}|[^\n]{1,200}?\b(?:19|20)\d{2}\b)|©|\(c\)[ \t]*\d{4})[^\n]*"
 
 
 def canonical(text: Column) -> Column:
@@ -60,6 +71,23 @@ def canonical(text: Column) -> Column:
     return F.trim(plain)
 
 
+def known_texts() -> list[tuple[str, str]]:
+    """``KNOWN`` and the texts in license_texts, in the forms in which they are usually given.
+
+    Short texts come with and without a title, "All rights reserved" and numbers before
+    their clauses, long ones also without the advice that follows their terms.
+    """
+    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files("claimscore.llm").joinpath("license_texts").iterdir()]
+    found = [*KNOWN]
+    for name, text in [("MIT", MIT), *texts]:
+        for body in {text, text.partition(_END)[0], text.partition(_END)[0] + _END if _END in text else text}:
+            found.append((name, body))
+        if name in HEADINGS:
+            for body in {text, re.sub(r"(?m)^\d\. ", "", text)}:
+                found += [(name, f"{title} {rights} {body}") for title in ["", *HEADINGS[name]] for rights in ("", "All rights reserved.")]
+    return found
+
+
 def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per doc_id of ``docs`` (doc_id, text) with ``text_license`` and ``line_licenses``.
 
@@ -71,7 +99,7 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     text the first by name counts. A text without words has no licence, and rows that share an id
     (or have none) share a row.
     """
-    known = known if known is not None else docs.sparkSession.createDataFrame(KNOWN, "license string, text string")
+    known = known if known is not None else docs.sparkSession.createDataFrame(known_texts(), "license string, text string")
     digest = F.sha2(canonical(F.col("text")), 256).alias("digest")
     digests = known.select("license", "text").dropna().where(F.length(canonical(F.col("text"))) > 0)
     digests = digests.groupBy(digest).agg(F.min("license").alias("license"))

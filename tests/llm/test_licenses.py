@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimscore.llm.licenses import MIT, find_licenses
+from claimscore.llm.licenses import MIT, find_licenses, known_texts
 from tests.llm.texts import ODD, documents
 
 
@@ -16,3 +16,17 @@ def test_whole_texts_and_lines(spark):
     assert got[n + 3].line_licenses == ["Apache-2.0"] and got[n + 4].line_licenses == ["MIT"]
     assert all(got[i].text_license is None and not got[i].line_licenses for i in [*range(n), None]) and len(got) == len(texts) + 1
     assert find_licenses(documents(spark, []).where("false")).count() == 0
+
+
+def test_common_licences_with_headings_and_holders(spark):
+    texts = {name: text for name, text in known_texts() if len(text) > 600}
+    bsd = next(text for name, text in known_texts() if name == "BSD-3-Clause" and text.startswith("Redistribution"))
+    # Made-up holders.
+    given = [
+        ("MIT", "The MIT License (MIT)\n\nCopyright Acme Inc. 2020\n\n" + MIT),
+        ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2021, A. Person\nAll rights reserved.\n\n" + bsd.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")),
+        *texts.items(),
+    ]
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0", "ISC", "BSD-2-Clause"} <= set(texts)
+    got = {r.doc_id: r.text_license for r in find_licenses(documents(spark, [text for _, text in given])).collect()}
+    assert [got[i] for i in range(len(given))] == [name for name, _ in given]
