@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscore.llm import bpe, chat, decontaminate, licenses, pii, quality, simhash, token_counts, toxicity, vectors
+from claimscore.llm import bpe, chat, codebooks, decontaminate, licenses, pii, quality, simhash, token_counts, toxicity, vectors
 from claimscore.session import work_dir
 
 
@@ -100,3 +102,18 @@ def speaker_perspectives(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences whose known texts each document, or one of its lines, equals."""
     return licenses.find_licenses(_table(spark, base_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each embedding as a code of eight bytes, with its error and that of all embeddings of its label."""
+    rows = _table(spark, base_dir, "embeddings").select("vec_id", "label", "embedding")
+    codes, books = codebooks.compress_vectors(rows)
+    codes = codes.checkpoint()
+    of_label = codes.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
