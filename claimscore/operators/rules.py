@@ -12,8 +12,9 @@ a third of all claims):
   hot person is spread over many tasks until it has one row per date;
 * that table is hash-partitioned by person once, and every window (whole
   person, person and month, person and day of year) reuses that partitioning;
-  a person's partition holds one row per distinct date and contract, not per
-  claim;
+  a person's partition holds one row per distinct date, not per claim;
+* the lists of a person's contracts, which can be long for a placeholder, are
+  built by person and month: each month starts from the contracts first claimed before it;
 * yearly recurrences are found by a band join on (person, 61-day bucket of the
   earlier date): each claim date asks only for the few buckets that can hold a
   match, so no person's dates are paired all with all;
@@ -44,51 +45,17 @@ def _day(col: str = "loss_date") -> Column:
 
 
 def person_date_rules(
-    claims: DataFrame,
-    thresholds: Thresholds = DEFAULT.thresholds,
-    *,
-    calendar: bool = True,
-    contracts: bool = True,
+    claims: DataFrame, thresholds: Thresholds = DEFAULT.thresholds, *, calendar: bool = True
 ) -> DataFrame:
-    """Per known person and loss date: the date counts and the person's contracts.
+    """Per known person and loss date: the counts of that date and of the dates around it.
 
     Columns: the person, ``loss_date``, ``n_rows`` and ``n_triples`` (claims
     rows and distinct claim-guarantee pairs on that date), ``first_day`` (the
     person's earliest loss date as a day number) and, when asked for,
     the calendar counts (``same_day_count``, ``nearby_count``,
-    ``anniversary_count``, ``near_anniversary_count``, ``month_count``) and
-    the contracts (``contract_count``, ``others_all``: the earliest dated claim
-    of each of the person's contracts whose first loss is on or before this date).
+    ``anniversary_count``, ``near_anniversary_count``, ``month_count``).
     """
-    dates = person_dates(claims).select(
-        *PERSON,
-        "loss_date",
-        "n_rows",
-        "n_triples",
-        F.lit(None).cast(_OTHER_ITEM).alias("item"),
-        F.lit(None).cast("string").alias("contract_id"),
-        F.lit(True).alias("is_date"),
-    )
-    rows = dates
-    if contracts:
-        firsts = person_contract_firsts(claims).select(
-            *PERSON,
-            F.col("first.loss_date").alias("loss_date"),
-            F.lit(None).cast("bigint").alias("n_rows"),
-            F.lit(None).cast("bigint").alias("n_triples"),
-            F.when(
-                F.col("first").isNotNull() & F.col("contract_id").isNotNull(),
-                F.struct(
-                    "contract_id",
-                    F.col("first.claim_id").alias("claim_id"),
-                    F.col("first.loss_date").alias("loss_date"),
-                    F.col("first.guarantee_code").alias("guarantee_code"),
-                ),
-            ).alias("item"),
-            "contract_id",
-            F.lit(False).alias("is_date"),
-        )
-        rows = dates.unionByName(firsts)
+    rows = person_dates(claims)
 
     # One exchange: every window below is partitioned by the person plus
     # possibly more columns, which this hash partitioning already satisfies.
@@ -103,12 +70,6 @@ def person_date_rules(
     n = thresholds.nearby_days
     by_person = Window.partitionBy(*PERSON)
     cols: dict[str, Column] = {"first_day": F.min("_d").over(by_person)}
-    if contracts:
-        by_date = by_person.orderBy("_d")
-        cols["contract_count"] = F.count("contract_id").over(by_person).cast("int")
-        cols["others_all"] = F.collect_list("item").over(
-            by_date.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        )
     if calendar:
         by_date = by_person.orderBy("_d")
         same_md = Window.partitionBy(*PERSON, "_m", "_dom")
@@ -119,7 +80,7 @@ def person_date_rules(
         cols["_m_near"] = F.sum("n_rows").over(same_m.rangeBetween(-n, n))
         cols["_ym"] = F.sum("n_rows").over(same_ym)
         cols["_ym_near"] = F.sum("n_rows").over(same_ym.orderBy("_dom").rangeBetween(-n, n))
-    out = rows.withColumns(cols).where("is_date")
+    out = rows.withColumns(cols)
     if calendar:
         dated = F.col("loss_date").isNotNull()
 
@@ -138,13 +99,49 @@ def person_date_rules(
             }
         )
     keep = [*PERSON, "loss_date", "n_rows", "n_triples", "first_day"]
-    if contracts:
-        keep += ["contract_count", "others_all"]
     if calendar:
         keep += ["same_day_count", "nearby_count", "anniversary_count", "near_anniversary_count", "month_count"]
     return out.select(*keep)
 
 
+def person_contract_counts(claims: DataFrame) -> DataFrame:
+    """Per known person, the number of distinct contracts; counted in two steps, both combined map-side."""
+    known = claims.where(person_known())
+    return known.groupBy(*PERSON).agg(F.count_distinct("contract_id").cast("int").alias("contract_count"))
+
+
+def _month(day: str | Column) -> Column:
+    """Months since year 0, to cut a person's dates into ranges."""
+    return F.year(day) * 12 + F.month(day)
+
+
+def person_contract_lists(claims: DataFrame) -> DataFrame:
+    """Per known person and loss date, the contracts first claimed by then (``others_all``), where there are several.
+
+    Each contract comes with its earliest dated claim. A person's dates are cut into
+    months, and every month is a group of its own that starts from the contracts first
+    claimed before it. So the lists of a placeholder identity are built by as many
+    tasks as it has months with claims. A contract is sent only to months that have
+    a claim of the person, which is less than the lists hold in the end.
+    """
+    dates = claims.where(person_known() & F.col("loss_date").isNotNull()).select(*PERSON, "loss_date").distinct()
+    months = dates.groupBy(*PERSON).agg(F.collect_set(_month("loss_date")).alias("_months"))
+    firsts = person_contract_firsts(claims).where("first IS NOT NULL AND contract_id IS NOT NULL")
+    item = F.struct("contract_id", "first.claim_id", "first.loss_date", "first.guarantee_code").cast(_OTHER_ITEM)
+    since = _month("first.loss_date")
+    held = firsts.join(months, list(PERSON)).select(
+        *PERSON,
+        F.explode(F.filter("_months", lambda m: m >= since)).alias("_m"),
+        F.col("first.loss_date").alias("loss_date"),
+        item.alias("item"),
+    )
+    asked = dates.select(*PERSON, _month("loss_date").alias("_m"), "loss_date", F.lit(None).cast(_OTHER_ITEM).alias("item"))
+    so_far = Window.partitionBy(*PERSON, "_m").orderBy(_day()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    lists = held.unionByName(asked).repartition(*PERSON, "_m").withColumn("others_all", F.collect_list("item").over(so_far))
+    # A single contract is the claim's own, so nothing is lost without it.
+    return lists.where("item IS NULL AND size(others_all) > 1").select(*PERSON, "loss_date", "others_all")
+
+
 def _recurrence_probes(dates: DataFrame, tolerance: int) -> DataFrame:
     """For each person and claim date, the buckets of earlier dates that can match.
 
@@ -247,40 +244,49 @@ def recurrence_evidence_table(claims: DataFrame, dates: DataFrame, tolerance: in
     )
 
 
+def _join_by_date(table: DataFrame, other: DataFrame) -> DataFrame:
+    """``table`` with the columns of ``other`` for the same person and loss date.
+
+    Joined on the same null-safe keys as the join back to the claims, so the
+    result is already distributed the way that join needs it.
+    """
+    keys = (*PERSON, "loss_date")
+    values = [c for c in other.columns if c not in keys]
+    o = other.select(*[F.col(c).alias(f"_q_{c}") for c in keys], *values)
+    cond = [table[c] == o[f"_q_{c}"] for c in PERSON] + [table["loss_date"].eqNullSafe(o["_q_loss_date"])]
+    return table.join(o, cond, "left").select(*table.columns, *values)
+
+
 def person_rules(
     claims: DataFrame,
     thresholds: Thresholds = DEFAULT.thresholds,
     *,
     calendar: bool = True,
     contracts: bool = True,
+    lists: bool = True,
     recurrence: str | None = "evidence",
 ) -> DataFrame:
     """The rule table keyed by (person, loss_date), with the requested rule families.
 
-    ``recurrence`` is ``'evidence'`` (matching claims and their count),
-    ``'count'`` (count only, cheaper) or ``None``.
+    ``contracts`` adds the number of the person's contracts and, unless ``lists``
+    is off, the contracts claimed by each date. ``recurrence`` is
+    ``'evidence'`` (matching claims and their count), ``'count'`` (count only,
+    cheaper) or ``None``.
     """
-    table = person_date_rules(claims, thresholds, calendar=calendar, contracts=contracts)
-    tol = thresholds.recurrence_tolerance
-    if recurrence is None:
-        return table
-    # The probes need only each person's first loss date, so they take a table
-    # of the date rows alone rather than windowing the per-contract rows too.
-    dates = person_date_rules(claims, thresholds, calendar=False, contracts=False) if contracts else table
+    table = person_date_rules(claims, thresholds, calendar=calendar)
+    rec = None
     if recurrence == "evidence":
-        rec = recurrence_evidence_table(claims, dates, tol)
-    else:
-        rec = recurrence_counts(claims, dates, tol)
-    if not (calendar or contracts):
+        rec = recurrence_evidence_table(claims, table, thresholds.recurrence_tolerance)
+    elif recurrence == "count":
+        rec = recurrence_counts(claims, table, thresholds.recurrence_tolerance)
+    if rec is not None and not (calendar or contracts):
         # Dates without a match get their defaults at the join back to the claims.
         return rec
-    # Joined on the same null-safe keys as the join back to the claims, so the
-    # result is already distributed the way that join needs it.
-    keys = (*PERSON, "loss_date")
-    values = [c for c in rec.columns if c not in keys]
-    r = rec.select(*[F.col(c).alias(f"_q_{c}") for c in keys], *values)
-    cond = [table[c] == r[f"_q_{c}"] for c in PERSON] + [table["loss_date"].eqNullSafe(r["_q_loss_date"])]
-    return table.join(r, cond, "left").select(*table.columns, *values)
+    if contracts:
+        table = table.join(person_contract_counts(claims), list(PERSON), "left")
+    if contracts and lists:
+        table = _join_by_date(table, person_contract_lists(claims))
+    return table if rec is None else _join_by_date(table, rec)
 
 
 def join_person_rules(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -304,11 +310,12 @@ def rule_columns(thresholds: Thresholds = DEFAULT.thresholds) -> dict[str, Colum
     """Per-row rule results from the attached rule table, for the columns present."""
     dated = F.col("loss_date").isNotNull()
     others = F.array_sort(F.filter(_r("others_all"), lambda x: x["contract_id"] != F.col("contract_id")))
+    no_others = F.array().cast(f"array<{_OTHER_ITEM}>")
     return {
         "recurrence_count": F.coalesce(_r("recurrence_count"), F.lit(0)).cast("int"),
         "evidence": F.coalesce(_r("evidence"), F.array().cast(f"array<{_EVIDENCE_ITEM}>")),
         "contract_count": _r("contract_count"),
-        "others": F.when(_r("matched") & dated, others).otherwise(F.array().cast(f"array<{_OTHER_ITEM}>")),
+        "others": F.coalesce(F.when(dated, others), no_others),
         "same_day_count": F.coalesce(_r("same_day_count"), F.lit(0)).cast("bigint"),
         "nearby_count": F.coalesce(_r("nearby_count"), F.lit(0)).cast("bigint"),
         "anniversary_count": F.coalesce(_r("anniversary_count"), F.lit(0)).cast("bigint"),
@@ -344,7 +351,7 @@ def recurrence_evidence(claims: DataFrame, thresholds: Thresholds = DEFAULT.thre
 def recurrence_pairs(claims: DataFrame, thresholds: Thresholds = DEFAULT.thresholds) -> DataFrame:
     """Each claim paired with every distinct earlier triple of its person about whole years before."""
     tol = thresholds.recurrence_tolerance
-    table = person_date_rules(claims, thresholds, calendar=False, contracts=False)
+    table = person_date_rules(claims, thresholds, calendar=False)
     matches = recurrence_matches(claims, table, tol)
     known = claims.where(person_known() & F.col("loss_date").isNotNull()).select(
         "claim_id", "contract_id", "guarantee_code", "loss_date", *PERSON
@@ -368,14 +375,9 @@ def recurrence_pairs(claims: DataFrame, thresholds: Thresholds = DEFAULT.thresho
 def contract_multiplicity(claims: DataFrame) -> DataFrame:
     """Each claim with the number of distinct contracts of its person (NULL without a person).
 
-    Counted per person with a two-step aggregate (person and contract, then
-    person), both combined map-side, and joined back on the person.
+    Counted per person and joined back on the person.
     """
-    per_person = (
-        claims.where(person_known())
-        .groupBy(*PERSON)
-        .agg(F.count_distinct("contract_id").cast("int").alias("contract_count"))
-    )
+    per_person = person_contract_counts(claims)
     return claims.select(*CLAIM_KEY).join(
         per_person.select(*[F.col(c).alias(f"_p_{c}") for c in PERSON], "contract_count"),
         [F.col(c) == F.col(f"_p_{c}") for c in PERSON],
@@ -385,7 +387,7 @@ def contract_multiplicity(claims: DataFrame) -> DataFrame:
 
 def other_contract_evidence(claims: DataFrame, thresholds: Thresholds = DEFAULT.thresholds) -> DataFrame:
     """Each claim with one example earlier or same-day claim per other contract of its person."""
-    table = person_rules(claims, thresholds, calendar=False, contracts=True, recurrence=None)
+    table = person_contract_lists(claims)
     return with_rules(claims.select(*CLAIM_KEY), table, ["others"], thresholds)
 
 
@@ -497,7 +499,7 @@ def score_column() -> Column:
 
 def fraud_score(claims: DataFrame, thresholds: Thresholds = DEFAULT.thresholds) -> DataFrame:
     """Each claim scored as its person's contract count plus its yearly recurrences."""
-    table = person_rules(claims, thresholds, calendar=False, contracts=True, recurrence="count")
+    table = person_rules(claims, thresholds, calendar=False, contracts=True, lists=False, recurrence="count")
     out = with_rules(claims.select(*CLAIM_KEY), table, ["recurrence_count", "contract_count"], thresholds)
     return out.withColumn("score", score_column())
 
@@ -528,7 +530,7 @@ def weighted_score(
     weights: Weights = DEFAULT.weights,
 ) -> DataFrame:
     """Rows with headcount scored by the weights of every rule that fires."""
-    table = person_rules(claims, thresholds, calendar=True, contracts=True, recurrence=None)
+    table = person_rules(claims, thresholds, calendar=True, contracts=True, lists=False, recurrence=None)
     names = ["same_day_count", "nearby_count", "anniversary_count", "near_anniversary_count", "month_count", "contract_count"]
     out = with_rules(rows, table, names, thresholds)
     return out.select(*_FLAG_COLUMNS, weighted_score_column(thresholds, weights).alias("weighted_score"))

@@ -83,3 +83,19 @@ def test_rule_table_is_not_shuffled_again_for_the_join_back(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
     assert not re.search(r"Exchange hashpartitioning\(_p_last_name", plan)
+
+
+def test_contract_lists_are_built_by_person_and_month(spark):
+    # A placeholder identity's lists are spread over the months of its claims.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plans = [executed(build(spark, data_dir("sf0.001"))) for build in (queries.other_contract_evidence, queries.scored_claims)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for plan in plans:
+        lines = plan.split("\n")
+        lists = [i for i, line in enumerate(lines) if "collect_list(item" in line and "Window [" in line]
+        assert len(lists) == 1
+        below = next(line for line in lines[lists[0] :] if "Exchange" in line)
+        assert re.search(r"hashpartitioning\(last_name#\d+, first_name#\d+, birth_date#\d+, _m#\d+", below)
+        assert not any("collect_set(contract_id" in line or "collect_list(contract_id" in line for line in lines)
