@@ -19,15 +19,15 @@ CLAIM_COLUMNS = (
 )
 
 
-def partial_claims(lines: DataFrame) -> DataFrame:
-    """Roll settlement lines up by the nine claim columns, without any scope filter.
+def partial_claims(lines: DataFrame, *also: str) -> DataFrame:
+    """Roll settlement lines up by the nine claim columns (and the columns ``also``), without any scope filter.
 
     The totals are sums and the periods minima, so partial results of disjoint
     sets of lines combine exactly with :func:`combine_claims`. Spark combines
     them map-side before the shuffle, and the key includes the claim id, so a
     hot person or contract does not land in one task.
     """
-    return lines.groupBy(*CLAIM_KEY).agg(
+    return lines.groupBy(*also, *CLAIM_KEY).agg(
         F.min("period_start").alias("first_period_start"),
         F.min("period_end").alias("first_period_end"),
         F.sum("gross_amount").alias("gross_total"),

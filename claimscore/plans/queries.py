@@ -374,7 +374,7 @@ def monthly_claims_by_event(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def claims_monthly_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     root = job_dir(spark, "claims_monthly_upsert", base_dir)
-    return upsert.run_monthly_upsert_with_backfill(spark, base_dir, root)
+    return upsert.run_monthly_upsert(spark, base_dir, root)
 
 
 def settlement_stream_rollup(spark: SparkSession, base_dir: str) -> DataFrame:

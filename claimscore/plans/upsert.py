@@ -8,56 +8,33 @@ from pyspark.sql import functions as F
 from claimscore.config import DEFAULT, Scope
 from claimscore.operators.claims import CLAIM_COLUMNS, combine_claims, partial_claims
 from claimscore.operators.scope import in_scope_lines
-from claimscore.plans.merge_table import MergeState, MergeTable, loss_year_slice
+from claimscore.plans.delta_table import DeltaTable
 from claimscore.sources.schemas import SETTLEMENTS
 from claimscore.sources.tables import read_table
 
 
-def claims_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], SETTLEMENTS)
-    return partial_claims(empty).select(*CLAIM_COLUMNS).schema
+def claims_table(spark: SparkSession, root: str) -> DeltaTable:
+    """The claims table under ``root``."""
+    empty = combine_claims(partial_claims(spark.createDataFrame([], SETTLEMENTS)))
+    return DeltaTable(spark, root, empty.select(*CLAIM_COLUMNS).schema, combine_claims)
 
 
-def claims_table(spark: SparkSession, root: str, monotonic_units: bool = False) -> MergeTable:
-    """The claims table under ``root``, sliced by loss year."""
-    schema = combine_claims(spark.createDataFrame([], claims_schema(spark))).schema
-    return MergeTable(spark, root, schema, combine_claims, loss_year_slice, monotonic_units)
+def add_partitions(
+    table: DeltaTable, settlements: DataFrame, partitions: list[int], scope: Scope = DEFAULT.scope
+) -> list[int]:
+    """Add the in-scope lines of the settlement months not added yet, and return those months.
 
-
-def merge_partitions(
-    table: MergeTable,
-    settlements: DataFrame,
-    partitions: int | list[int],
-    scope: Scope = DEFAULT.scope,
-    state: MergeState | None = None,
-) -> MergeState:
-    """Merge the in-scope lines of settlement partitions not merged yet, as one version.
-
-    The partition filter is pushed into the scan, so a run reads only the new
-    partitions and rewrites only the loss years they touch.
+    The month filter is pushed into the scan, so a run reads only the new months and writes only their totals.
     """
-    state = table.state() if state is None else state
-    wanted = [partitions] if isinstance(partitions, int) else list(partitions)
-    pending = sorted(p for p in wanted if not state.is_merged(p) and p != scope.excluded_partition)
-    if not pending:
-        return state
-    lines = in_scope_lines(settlements.where(F.col("partition_month").isin(*pending)), scope)
-    return table.merge(combine_claims(partial_claims(lines)), pending, state)
-
-
-def merge_partition(
-    table: MergeTable,
-    settlements: DataFrame,
-    partition: int,
-    scope: Scope = DEFAULT.scope,
-    state: MergeState | None = None,
-) -> MergeState:
-    """Merge one newly arrived settlement partition, unless it was merged before."""
-    return merge_partitions(table, settlements, [partition], scope, state)
+    pending = [p for p in table.pending(partitions) if p != scope.excluded_partition]
+    if pending:
+        lines = in_scope_lines(settlements.where(F.col("partition_month").isin(pending)), scope)
+        table.add(partial_claims(lines.withColumn("unit", F.col("partition_month")), "unit"), pending)
+    return pending
 
 
 def arrived_partitions(settlements: DataFrame) -> list[int]:
-    """The partition months present, in arrival (ascending) order; one small distinct scan."""
+    """The partition months present, in ascending order; one small distinct scan."""
     rows = settlements.select("partition_month").distinct().collect()
     return sorted(r["partition_month"] for r in rows)
 
@@ -68,29 +45,13 @@ def run_monthly_upsert(
     root: str,
     partitions: list[int] | None = None,
     scope: Scope = DEFAULT.scope,
-    backfill_until: int | None = None,
 ) -> DataFrame:
-    """Merge the arrived partitions not yet merged and return the table.
+    """Add the arrived settlement months that the claims table lacks, and return the table.
 
-    Partitions up to ``backfill_until`` are merged together in one run (the
-    initial load); every later partition is merged in its own run, in
-    arrival order, as a monthly run would. A restart re-reads the log and
-    skips the partitions already merged.
+    A first run adds every month there is, a later one those that arrived
+    since, in whatever order; each is a version of its own. A restart skips the months in the log.
     """
     settlements = read_table(spark, base_dir, "settlements")
     table = claims_table(spark, root)
-    todo = arrived_partitions(settlements) if partitions is None else list(partitions)
-    state = table.state()
-    if backfill_until is not None:
-        state = merge_partitions(table, settlements, [p for p in todo if p <= backfill_until], scope, state)
-        todo = [p for p in todo if p > backfill_until]
-    for partition in todo:
-        state = merge_partitions(table, settlements, [partition], scope, state)
+    add_partitions(table, settlements, arrived_partitions(settlements) if partitions is None else partitions, scope)
     return table.read().select(*CLAIM_COLUMNS)
-
-
-def run_monthly_upsert_with_backfill(spark: SparkSession, base_dir: str, root: str, recent_months: int = 12) -> DataFrame:
-    """Load all but the last ``recent_months`` arrived partitions at once, then merge those one by one."""
-    months = arrived_partitions(read_table(spark, base_dir, "settlements"))
-    backfill_until = months[-recent_months - 1] if len(months) > recent_months else None
-    return run_monthly_upsert(spark, base_dir, root, partitions=months, backfill_until=backfill_until)

@@ -4,21 +4,23 @@ Neither stream drops late data: a settlement line settled years after its
 period must still update its claim. A watermark would bound the state but
 drop those lines, and an unbounded in-memory state store would hold one entry
 per claim ever seen. So each micro-batch is reduced to partial aggregates and
-merged into a :class:`~claimscore.plans.merge_table.MergeTable`, keyed by the
-batch id. The stream checkpoint fixes which files make up each batch id, and
-the table skips a batch id it has already merged, so a restart neither loses
-nor repeats rows.
+added to a :class:`~claimscore.plans.delta_table.DeltaTable` under the batch
+id, without touching what earlier batches wrote. The stream checkpoint fixes
+which files make up each batch id, and a batch id in the table's log is
+skipped, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscore.config import DEFAULT, Scope
-from claimscore.operators.claims import CLAIM_COLUMNS, combine_claims, partial_claims
+from claimscore.operators.claims import CLAIM_COLUMNS, partial_claims
 from claimscore.operators.scope import in_scope_lines
-from claimscore.plans.merge_table import MergeTable
+from claimscore.plans.delta_table import DeltaTable
 from claimscore.plans.upsert import claims_table
 from claimscore.sources.schemas import PAYMENTS, SETTLEMENTS
 
@@ -28,11 +30,17 @@ def stream_source(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def _run(stream: DataFrame, table: MergeTable, to_partial, checkpoint: str, max_files: int | None) -> None:
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(to_partial(batch), batch_id)
+# Batches after which a stream combines its parts, so that reading the table stays cheap.
+COMPACT_AFTER = 100
+
+
+def _run(stream: DataFrame, table: DeltaTable, to_partial: Callable[[DataFrame], DataFrame], checkpoint: str) -> None:
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        if table.pending([batch_id]):
+            table.add(to_partial(batch).withColumn("unit", F.lit(batch_id)), [batch_id])
+            table.compact(COMPACT_AFTER)
 
-    writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -53,14 +61,8 @@ def settlement_stream_rollup(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = in_scope_lines(reader.parquet(source), scope)
-    table = claims_table(spark, f"{root}/table", monotonic_units=True)
-    _run(
-        stream,
-        table,
-        lambda batch: combine_claims(partial_claims(batch)),
-        f"{root}/checkpoint",
-        max_files_per_trigger,
-    )
+    table = claims_table(spark, f"{root}/table")
+    _run(stream, table, partial_claims, f"{root}/checkpoint")
     return table.read().select(*CLAIM_COLUMNS)
 
 
@@ -84,17 +86,10 @@ def partial_payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def payment_totals_table(spark: SparkSession, root: str, slices: int = 16) -> MergeTable:
-    """Per-file totals, sliced by a hash of the file id so a batch rewrites only the slices it touches."""
+def payment_totals_table(spark: SparkSession, root: str) -> DeltaTable:
+    """Per-file payment totals under ``root``."""
     schema = partial_payment_totals(spark.createDataFrame([], PAYMENTS)).schema
-    return MergeTable(
-        spark,
-        root,
-        schema,
-        combine_payment_totals,
-        lambda: F.pmod(F.xxhash64("file_id"), F.lit(slices)).cast("bigint"),
-        monotonic_units=True,
-    )
+    return DeltaTable(spark, root, schema, combine_payment_totals)
 
 
 def payment_stream_totals(
@@ -112,7 +107,7 @@ def payment_stream_totals(
         (F.col("app_code") == scope.app_code) & (F.col("carrier_code") == scope.carrier_code)
     )
     table = payment_totals_table(spark, f"{root}/table")
-    _run(stream, table, partial_payment_totals, f"{root}/checkpoint", max_files_per_trigger)
+    _run(stream, table, partial_payment_totals, f"{root}/checkpoint")
     return table.read().select(*PAYMENT_TOTALS_COLUMNS)
 
 

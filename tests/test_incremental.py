@@ -6,13 +6,15 @@ import os
 import random
 import tempfile
 
+from pyspark.sql import functions as F
+
 from claimscore.operators.claims import rollup_claims
 from claimscore.plans import queries
 from claimscore.plans.export import export_scored_claims, read_csv, write_csv
 from claimscore.session import job_dir
 from claimscore.plans.jobs import run_claim_scoring_job
 from tests.fixtures import book_file, contract, payment, settlement, write_tables
-from claimscore.plans.upsert import claims_table, merge_partition, run_monthly_upsert
+from claimscore.plans.upsert import add_partitions, arrived_partitions, claims_table, run_monthly_upsert
 from claimscore.sources.schemas import PAYMENTS, SETTLEMENTS
 from claimscore.sources.tables import read_table
 from claimscore.streaming.streams import payment_stream_totals, settlement_stream_rollup
@@ -54,18 +56,44 @@ def test_monthly_upsert_survives_restarts_and_any_order(spark):
     first, rest = months[: len(months) // 2], months[len(months) // 2 :]
     run_monthly_upsert(spark, base, root, partitions=first)
 
-    # A stop after writing the next version but before logging it leaves an
-    # unlogged folder; readers must never see it and the rerun must not add to it.
+    # A stop after writing a month but before logging it leaves a folder that
+    # readers must never see and the rerun must not add to.
     table = claims_table(spark, root)
-    state = table.state()
     partial = rollup_claims(settlements.where(f"partition_month = {rest[0]}"))
-    partial.write.mode("errorifexists").parquet(f"{root}/data/version={state.version + 1}-stopped/slice=2015")
+    partial.write.mode("errorifexists").parquet(f"{root}/parts/stopped/unit={rest[0]}")
 
     out = run_monthly_upsert(spark, base, root, partitions=rest + first[:3])
     assert same(out, expected)
-    # Merging a partition again changes nothing.
-    merge_partition(claims_table(spark, root), settlements, rest[0])
-    assert same(claims_table(spark, root).read(), expected)
+    # Adding a month again changes nothing.
+    assert add_partitions(table, settlements, [rest[0]]) == []
+    assert same(table.read(), expected)
+
+
+def test_every_month_is_a_version_and_nothing_is_rewritten(spark):
+    base = data_dir("sf0.001")
+    settlements = read_table(spark, base, "settlements")
+    months = [m for m in arrived_partitions(settlements) if m != 202012]
+    table = claims_table(spark, tempfile.mkdtemp(prefix="claimscore-versions-"))
+
+    def files() -> dict[str, float]:
+        found = [os.path.join(d, f) for d, _, names in os.walk(table.root) for f in names if f.endswith(".parquet")]
+        return {f: os.path.getmtime(f) for f in found}
+
+    add_partitions(table, settlements, months[:-1])
+    before = files()
+    assert add_partitions(table, settlements, months) == months[-1:]
+    assert before.items() < files().items()
+    log = {r["unit"]: r["version"] for r in table.log().collect()}
+    assert sorted(log) == months and sorted(log.values()) == list(range(1, len(months) + 1))
+
+    expected = rollup_claims(settlements)
+    assert len(table.parts()) > 50 and same(table.read(), expected)
+    assert table.compact() and len(table.parts()) == 1 and same(table.read(), expected)
+    assert not table.compact() and add_partitions(table, settlements, months) == []
+    # Made-up lines of a month that arrives after the compaction and adds to an old claim.
+    late = settlements.where("partition_month = 202012 OR partition_month = 201601").withColumn("partition_month", F.lit(202201))
+    assert add_partitions(table, late, [202201]) == [202201]
+    assert len(table.parts()) == 2 and same(table.read(), rollup_claims(settlements.unionByName(late)))
 
 
 def _split_into_files(spark, base: str, name: str, schema, pieces: int) -> list[str]:
@@ -117,14 +145,15 @@ def test_payment_stream_totals_after_restart(spark):
     assert same(out, expected)
 
 
-def test_backfill_then_monthly_runs_equal_batch(spark):
-    from claimscore.plans.upsert import run_monthly_upsert_with_backfill
-
+def test_a_stream_of_many_batches_is_compacted(spark, monkeypatch):
+    monkeypatch.setattr("claimscore.streaming.streams.COMPACT_AFTER", 3)
     base = data_dir("sf0.001")
-    root = tempfile.mkdtemp(prefix="claimscore-backfill-")
-    out = run_monthly_upsert_with_backfill(spark, base, root, recent_months=3)
+    source, root = tempfile.mkdtemp(prefix="claimscore-many-src-"), tempfile.mkdtemp(prefix="claimscore-many-")
+    _stage(_split_into_files(spark, base, "settlements", SETTLEMENTS, 7), source)
+    out = settlement_stream_rollup(spark, source, root, max_files_per_trigger=1)
+    log = claims_table(spark, f"{root}/table").log()
+    assert log.where("unit IS NOT NULL").count() == 7 and log.where("replaces IS NOT NULL").count() == 3
     assert same(out, rollup_claims(read_table(spark, base, "settlements")))
-    assert same(run_monthly_upsert_with_backfill(spark, base, root, recent_months=3), out)
 
 
 def test_job_reruns_publish_a_new_run_and_keep_the_old(spark):
@@ -147,13 +176,13 @@ def test_monthly_upsert_reads_only_the_month_that_arrives(spark):
     write_tables(spark, base, {"settlements": lines[:2]})
     assert queries.claims_monthly_upsert(spark, base).count() == 2
     table = claims_table(spark, job_dir(spark, "claims_monthly_upsert", base))
-    before = table.state()
+    before = table.log().count()
     late = spark.createDataFrame(lines[2:], read_table(spark, base, "settlements").schema)
     late.write.mode("append").parquet(f"{base}/settlements.parquet")
     spark.catalog.refreshByPath(f"{base}/settlements.parquet")
     assert queries.claims_monthly_upsert(spark, base).count() == 3
-    after = table.state()
-    assert after.merged_units - before.merged_units == {202003} and after.version == before.version + 1
+    added = table.log().where(f"version > {before}").collect()
+    assert before == 2 and [(r["version"], r["unit"]) for r in added] == [(3, 202003)]
 
 
 def test_each_stage_of_the_scoring_job_is_counted(spark):
