@@ -45,20 +45,55 @@ def claim_payment_reconciliation(
     )
 
 
+def _days_in(periods: Column) -> Column:
+    """Distinct days in an array of (first day, day after the last)."""
+    start = F.struct(F.lit(None).cast("date").alias("until"), F.lit(0).cast("bigint").alias("days"))
+
+    def add(so_far: Column, period: Column) -> Column:
+        new = F.datediff(period["end"], F.greatest(period["start"], so_far["until"]))
+        return F.struct(
+            F.greatest(period["end"], so_far["until"]).alias("until"),
+            (so_far["days"] + F.greatest(new, F.lit(0))).alias("days"),
+        )
+
+    return F.aggregate(F.sort_array(periods), start, add)["days"]
+
+
+def _stretches(periods: Column, bounds: Column) -> Column:
+    """The stretches (first day, days) between successive ``bounds`` that the periods cover, each once."""
+
+    def between(period: Column) -> Column:
+        first, after = (F.array_position(bounds, period[side]).cast("int") for side in ("start", "end"))
+        return F.sequence(first, after - 1)
+
+    def stretch(i: Column) -> Column:
+        day = F.get(bounds, i - 1)
+        return F.struct(day.alias("day"), F.datediff(F.get(bounds, i), day).alias("days"))
+
+    return F.transform(F.array_distinct(F.flatten(F.transform(periods, between))), stretch)
+
+
 def double_paid_days(settlements: DataFrame, scope: Scope = DEFAULT.scope) -> DataFrame:
     """Per claim, the days it was paid for and those that another claim of the same person was paid for too.
 
-    A claim's lines are first reduced to its distinct days. Claims then meet
-    per person and day, so a placeholder person is spread over as many groups as
-    there are days; rows that can meet no other are spread by their claim id.
+    A person's time is cut where any of its paid periods begins or ends, so that
+    all days between two cuts are alike and a long period costs no more than a short one.
+    Claims then meet per person and stretch, which spreads a placeholder person over
+    as many groups; rows that can meet no other are spread by their claim id.
     """
     is_paid = (F.col("gross_amount") > 0) & (F.col("period_end") > F.col("period_start"))
-    period = F.when(is_paid, F.sequence("period_start", F.date_sub("period_end", 1)))
-    claims = in_scope_lines(settlements, scope).groupBy(*CLAIM_KEY).agg(
-        F.array_distinct(F.flatten(F.collect_set(period))).alias("_days")
-    )
-    days = claims.select(*CLAIM_KEY, F.size("_days").alias("covered_days"), F.explode_outer("_days").alias("_day"))
-    meets = person_known() & F.col("_day").isNotNull()
+    lines = in_scope_lines(settlements, scope)
+    period = F.when(is_paid, F.struct(F.col("period_start").alias("start"), F.col("period_end").alias("end")))
+    claims = lines.groupBy(*CLAIM_KEY).agg(F.collect_set(period).alias("_periods"))
+    cuts = lines.where(is_paid & person_known()).select(*PERSON, F.explode(F.array("period_start", "period_end")).alias("_cut"))
+    bounds = cuts.groupBy(*PERSON).agg(F.sort_array(F.collect_set("_cut")).alias("_bounds"))
+    claims = claims.join(bounds, list(PERSON), "left")
+    days = claims.select(
+        *CLAIM_KEY,
+        F.coalesce(_days_in(F.col("_periods")), F.lit(0)).alias("covered_days"),
+        F.explode_outer(F.when(person_known(), _stretches(F.col("_periods"), F.col("_bounds")))).alias("_stretch"),
+    ).select(*CLAIM_KEY, "covered_days", F.col("_stretch.day").alias("_day"), F.col("_stretch.days").alias("_days"))
+    meets = F.col("_day").isNotNull()
     group = (*PERSON, "_day", "_apart")
     days = days.withColumn("_apart", F.when(meets, F.lit(0)).otherwise(F.xxhash64("claim_id"))).repartition(*group)
 
@@ -67,11 +102,15 @@ def double_paid_days(settlements: DataFrame, scope: Scope = DEFAULT.scope) -> Da
 
     other_claims = claims_alike() - claims_alike("claim_id")
     elsewhere = other_claims - claims_alike("contract_id") + claims_alike("claim_id", "contract_id")
-    compared = days.withColumns({"_other": other_claims, "_elsewhere": elsewhere, "_meets": meets})
+    compared = days.withColumns({"_other": other_claims, "_elsewhere": elsewhere})
+
+    def days_where(found: Column) -> Column:
+        return F.coalesce(F.sum(F.when(found, F.col("_days"))), F.lit(0)).cast("bigint")
+
     return compared.groupBy(*CLAIM_KEY).agg(
         F.max("covered_days").cast("bigint").alias("covered_days"),
-        F.count_if(F.col("_meets") & (F.col("_other") > 0)).alias("double_paid_days"),
-        F.count_if(F.col("_meets") & (F.col("_elsewhere") > 0)).alias("other_contract_days"),
+        days_where(F.col("_other") > 0).alias("double_paid_days"),
+        days_where(F.col("_elsewhere") > 0).alias("other_contract_days"),
     )
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from claimscore.config import DEFAULT, JobConfig
-from claimscore.functions.columns import CLAIM_KEY, person_known
-from claimscore.operators.claims import rollup_claims
+from claimscore.functions.columns import CLAIM_KEY, PERSON, person_known
 from claimscore.operators.lookup import broadcast_if_small
 from claimscore.operators.rules import FRAUD_SCORE_SQL, fraud_score
 from claimscore.operators.scope import in_scope_lines
@@ -65,6 +64,22 @@ def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.where(F.col("is_new") | ~F.col("score").eqNullSafe(F.col("previous_score")))
 
 
+def claims_to_rescore(lines: DataFrame, month: Column) -> DataFrame:
+    """The claims whose score the lines of ``month`` can add or change, and whether each ``was_there`` before.
+
+    A score depends on the claims of one person, so these are all claims of the
+    persons with a line in that month. Without a full name and birth date a claim has
+    no person, and only its own new lines count. Other lines are dropped before they are rolled up.
+    """
+    new = lines.where(F.col("partition_month") == month)
+    persons = new.where(person_known()).select(*PERSON).distinct()
+    unnamed = new.where(~person_known()).select("claim_id").distinct()
+    touched = lines.where(person_known()).join(persons, list(PERSON), "left_semi").unionByName(
+        lines.where(~person_known()).join(unnamed, "claim_id", "left_semi")
+    )
+    return touched.groupBy(*CLAIM_KEY).agg((F.min("partition_month") < month).alias("was_there"))
+
+
 def run_monthly_score_changes(
     spark: SparkSession, base_dir: str, output_dir: str, config: JobConfig = DEFAULT
 ) -> DataFrame:
@@ -73,19 +88,16 @@ def run_monthly_score_changes(
     Each month has a folder of its own, where a rerun replaces the current
     list. Lines only ever add to a person's claims, so no claim disappears.
     """
-    settlements = load_tables(spark, base_dir).settlements
-    month = in_scope_lines(settlements, config.scope).agg(F.max("partition_month")).first()[0]
+    lines = in_scope_lines(load_tables(spark, base_dir).settlements, config.scope)
+    month = lines.agg(F.max("partition_month")).first()[0]
     run_month = F.lit(month).cast("int")
     month_dir = f"{output_dir}/month={month}"
     run_dir = new_run(month_dir)
-
-    def scores(name: str, lines: DataFrame) -> DataFrame:
-        claims = rollup_claims(lines, config.scope)
-        write_new(claims, f"{run_dir}/{name}")
-        return fraud_score(spark.read.schema(claims.schema).parquet(f"{run_dir}/{name}"), config.thresholds)
-
-    before = scores("claims_before", settlements.where(F.col("partition_month") < run_month))
-    changes = score_changes(before, scores("claims_after", settlements)).select(
+    lazy = claims_to_rescore(lines, run_month)
+    write_new(lazy, f"{run_dir}/claims")
+    claims = spark.read.schema(lazy.schema).parquet(f"{run_dir}/claims")
+    before = fraud_score(claims.where("was_there"), config.thresholds)
+    changes = score_changes(before, fraud_score(claims, config.thresholds)).select(
         *CLAIM_KEY, run_month.alias("run_month"), "is_new", "previous_score", "score"
     )
     write_new(changes, f"{run_dir}/changes")

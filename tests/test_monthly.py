@@ -5,10 +5,13 @@ All claims and persons are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from claimscore.operators.reconcile import double_paid_days
 from claimscore.plans import queries
+from claimscore.plans.monthly import claims_to_rescore
 from claimscore.plans.pseudonyms import pseudonymised
 from claimscore.sources.schemas import SETTLEMENTS
 from tests.fixtures import settlement, write_tables
@@ -28,6 +31,19 @@ def test_double_paid_days_of_two_claims_that_overlap_by_three_days(spark):
     assert rows == {"1": (10, 3, 2), "2": (2, 2, 2), "3": (2, 1, 0), "4": (10, 0, 0), "5": (0, 0, 0)}
 
 
+def test_periods_without_end_are_counted_in_full(spark):
+    lines = [
+        settlement("1", "A", "2020-01-01", start="2020-01-01", end="9999-12-31"),
+        settlement("1", "A", "2020-01-01", start="2019-12-30", end="2020-01-03"),
+        settlement("2", "B", "2020-01-08", start="2020-01-08", end="9999-12-30"),
+    ]
+    got = double_paid_days(spark.createDataFrame(lines, SETTLEMENTS))
+    assert "sequence(period_start" not in got._jdf.queryExecution().toString()
+    rows = {r["claim_id"]: (r["covered_days"], r["double_paid_days"], r["other_contract_days"]) for r in got.collect()}
+    after = (dt.date(9999, 12, 30) - dt.date(2020, 1, 8)).days
+    assert rows == {"1": (after + 10, after, after), "2": (after, after, after)}
+
+
 def test_score_changes_list_new_claims_and_the_claims_they_raise(spark, tmp_path):
     lines = [
         settlement("1", "A", "2019-01-01", partition=202101),
@@ -41,6 +57,23 @@ def test_score_changes_list_new_claims_and_the_claims_they_raise(spark, tmp_path
         assert got == {"1": (202102, False, 1, 2), "2": (202102, True, None, 2)}
 
 
+def test_only_persons_with_new_lines_are_scored_again(spark):
+    # Made-up claims: ROE and the unnamed claim 4 have nothing new in the last month.
+    lines = [
+        settlement("1", "A", "2019-01-01", partition=202101),
+        settlement("2", "B", "2019-06-01", partition=202102),
+        settlement("3", "C", "2019-06-01", last="ROE", partition=202101),
+        settlement("4", "C", "2019-06-01", last=None, partition=202101),
+        settlement("5", "C", "2019-06-01", last=None, partition=202102),
+        settlement("5", "C", "2019-06-01", last=None, partition=202101),
+    ]
+    found = claims_to_rescore(spark.createDataFrame(lines, SETTLEMENTS), F.lit(202102))
+    assert {(r["claim_id"], r["was_there"]) for r in found.collect()} == {("1", True), ("2", False), ("5", True)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    grouped = next(i for i, line in enumerate(plan) if "Aggregate" in line)
+    assert any("LeftSemi" in line for line in plan[grouped:]) and not any("LeftSemi" in line for line in plan[:grouped])
+
+
 def test_tokens_follow_the_person_and_the_secret(spark):
     people = [("ab", "c", "1980-01-01"), ("a", "bc", "1980-01-01"), ("ab", "c", "1980-01-01"), ("ab", None, "1980-01-01")]
     rows = spark.createDataFrame(people, "last_name string, first_name string, birth_date string")
