@@ -46,11 +46,19 @@ def _unescape(col: Column) -> Column:
     return F.when(col.startswith("\\"), F.substring(col, 2, 1 << 30)).otherwise(col)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write header-bearing delimited text with quoted multi-line fields to a new ``path``."""
+# Text with line breaks inside fields can't be split when it is read, so each file
+# is one task's work; a scored claim takes some hundred bytes.
+ROWS_PER_FILE = 250_000
+
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write header-bearing delimited text with quoted multi-line fields to a new ``path``.
+
+    No file holds more than ``rows_per_file`` rows, so a large table is read back by many tasks.
+    """
     strings = _string_columns(df.schema)
     encoded = df.select(*[(_escape(F.col(c)) if c in strings else F.col(c)).alias(c) for c in df.columns])
-    encoded.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    encoded.write.mode("errorifexists").options(maxRecordsPerFile=rows_per_file, **CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

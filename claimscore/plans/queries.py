@@ -281,7 +281,10 @@ def claim_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scored_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lazy scored claims, not written."""
-    claims = _staged_claims(spark, base_dir)
+    return _scored(spark, base_dir, _staged_claims(spark, base_dir))
+
+
+def _scored(spark: SparkSession, base_dir: str, claims: DataFrame) -> DataFrame:
     return jobs.score_claims(jobs.enriched_claims(load_tables(spark, base_dir), claims), claims)
 
 
@@ -445,7 +448,11 @@ def monthly_score_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def pseudonymised_scores_export(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
     """The scored claims without names; tokens are stable from run to run under the same ``secret``.
 
-    Without a secret a new one is drawn and forgotten, so the tokens link rows of this export only.
+    The tokens take the place of names and birth dates before the claims are
+    first written, so that no file of the job holds them. Without a secret a new
+    one is drawn and forgotten, so the tokens link rows of this export only.
     """
     out = job_dir(spark, "pseudonymised_scores_export", base_dir)
-    return pseudonyms.export_pseudonymised(scored_claims(spark, base_dir), out, secret or secrets.token_hex(32))
+    unnamed = pseudonyms.with_tokens(_claims(spark, base_dir), secret or secrets.token_hex(32))
+    claims = _staged(spark, base_dir, "unnamed_claims", unnamed)
+    return pseudonyms.export_pseudonymised(_scored(spark, base_dir, claims), out)

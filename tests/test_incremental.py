@@ -36,6 +36,15 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     assert same(back, df)
 
 
+def test_a_large_text_export_is_read_back_by_several_tasks(spark):
+    df = spark.range(1000).selectExpr("id", "concat('line 1\nline ', id) AS text").coalesce(1)
+    path = tempfile.mkdtemp(prefix="claimscore-csv-") + "/out"
+    write_csv(df, path, rows_per_file=60)
+    back = read_csv(spark, path, df.schema)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 17
+    assert back.rdd.getNumPartitions() > 3 and same(back, df)
+
+
 def test_scored_export_reads_back_unchanged(spark):
     base = data_dir("sf0.001")
     scored = queries.scored_claims(spark, base)

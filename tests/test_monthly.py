@@ -6,13 +6,16 @@ All claims and persons are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from claimscore.operators.reconcile import double_paid_days
 from claimscore.plans import queries
 from claimscore.plans.monthly import claims_to_rescore
-from claimscore.plans.pseudonyms import pseudonymised
+from claimscore.plans.pseudonyms import with_tokens, without_persons
+from claimscore.session import work_dir
 from claimscore.sources.schemas import SETTLEMENTS
 from tests.fixtures import settlement, write_tables
 
@@ -80,7 +83,7 @@ def test_tokens_follow_the_person_and_the_secret(spark):
     rows = rows.withColumns({"birth_date": F.to_date("birth_date"), "explanation": F.lit("ab c"), "score": F.lit(1)})
 
     def tokens(secret: str) -> list:
-        found = pseudonymised(rows, secret)
+        found = without_persons(with_tokens(rows, secret))
         assert found.columns == ["person_token", "score"]
         return [r["person_token"] for r in found.collect()]
 
@@ -88,3 +91,27 @@ def test_tokens_follow_the_person_and_the_secret(spark):
     assert one == tokens("made-up secret")
     assert one[0] == one[2] != one[1] and one[3] is None
     assert not {*one[:3]} & {*other[:3]}
+
+
+def test_the_pseudonymised_export_writes_no_name_birth_date_or_secret(spark, tmp_path):
+    # Made-up persons and secret, spelled so that they can't occur by chance.
+    lines = [
+        settlement("1", "A", "2019-01-01", last="ZORBLATT", first="Quendolin", birth="1961-02-03"),
+        settlement("2", "B", "2020-01-03", last="ZORBLATT", first="Quendolin", birth="1961-02-03"),
+        settlement("3", "A", "2019-01-01", last="VEXIMUND", first=None, birth="1961-02-03"),
+    ]
+    base = write_tables(spark, str(tmp_path / "in"), {"settlements": lines})
+    folder = work_dir(spark).removeprefix("file://")
+
+    def files() -> set[str]:
+        return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names}
+
+    before = files()
+    got = {r["claim_id"]: (r["person_token"], r["score"]) for r in queries.pseudonymised_scores_export(spark, base, "wobbly-secret").collect()}
+    assert got["1"][0] == got["2"][0] and got["3"] == (None, None) and (got["1"][1], got["2"][1]) == (2, 3)
+    written = [f for f in files() - before if f.endswith(".parquet")]
+    assert len(written) >= 2
+    for file in files() - before:
+        text = str(pq.read_table(file).to_pylist()) if file.endswith(".parquet") else open(file, errors="replace").read()
+        for secret in ("ZORBLATT", "Quendolin", "VEXIMUND", "1961", "datetime.date(1961", "wobbly-secret"):
+            assert secret not in text, file
