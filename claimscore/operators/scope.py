@@ -6,7 +6,7 @@ the Parquet scan (row-group skipping on ``partition_month`` and the codes).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscore.config import DEFAULT, Scope
@@ -62,6 +62,17 @@ def exclude_contracts(
     return kept
 
 
+def in_scope(scope: Scope = DEFAULT.scope) -> Column:
+    """Whether a settlement line is one of :func:`in_scope_lines`, to mark lines rather than drop them."""
+    return F.coalesce(
+        (F.col("partition_month") != scope.excluded_partition)
+        & (F.col("status") == scope.closed_status)
+        & (F.col("handling_type") != scope.excluded_handling)
+        & ~F.col("contract_id").isin(*scope.denied_contracts),
+        F.lit(False),
+    )
+
+
 def in_scope_lines(settlements: DataFrame, scope: Scope = DEFAULT.scope) -> DataFrame:
     """Settlement lines that feed the claims: partition, status, handling and contract filters."""
     return exclude_contracts(

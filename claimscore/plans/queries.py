@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimscore.config import DEFAULT
 from claimscore.operators import claims as claims_ops
-from claimscore.operators import enrich, history, identity, reconcile, reports, rules, scope
+from claimscore.operators import absences, enrich, history, identity, members, reconcile, register, reports, rules, scope
 from claimscore.operators.claims import rollup_claims as _rollup
 from claimscore.operators.contract_history import contract_history as _contract_history
 from claimscore.operators.explain import claim_summary_column
@@ -437,6 +437,29 @@ def contract_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(history_rows.schema).parquet(f"{run_dir}/history")
 
 
+def claim_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The register of all claims, written as the job's current table."""
+    t, out = load_tables(spark, base_dir), job_dir(spark, "claim_register", base_dir)
+    run_dir = new_run(out)
+    rows = register.claim_register(t.claim_files, t.settlements)
+    write_new(rows, f"{run_dir}/register")
+    finish_run(spark, out, run_dir)
+    return spark.read.schema(rows.schema).parquet(f"{run_dir}/register")
+
+
+def absence_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return absences.absence_spells(load_tables(spark, base_dir).settlements)
+
+
+def member_score_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return members.member_score_comparison(_staged_claims(spark, base_dir), load_tables(spark, base_dir).declarations)
+
+
+def claims_outside_membership(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return members.claims_outside_membership(_claims(spark, base_dir), t.declarations, t.memberships)
+
+
 def settlement_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly.run_settlement_quarantine(spark, base_dir, job_dir(spark, "settlement_quarantine", base_dir))
 

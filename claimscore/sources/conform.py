@@ -81,7 +81,7 @@ def conform_columns(df: DataFrame, table: str) -> DataFrame:
     type, so the result always has exactly the declared columns, in order; any
     other missing column is an error.
     """
-    renamed = df.withColumnsRenamed({k: v for k, v in SOURCE_COLUMNS[table].items() if k in df.columns})
+    renamed = df.withColumnsRenamed({k: v for k, v in SOURCE_COLUMNS.get(table, {}).items() if k in df.columns})
     check_columns(renamed.columns, table)
     schema = TABLES[table]
     return renamed.select(

@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -99,6 +100,15 @@ REGISTRY = _schema(
     ("created_date", DateType()),
 )
 
+DECLARATIONS = _schema(
+    ("declaration_id", LongType()),
+    ("claim_id", StringType()),
+    ("contract_id", StringType()),
+    ("member_id", StringType()),
+    ("loss_date", DateType()),
+    ("declared_date", DateType()),
+)
+
 TABLES: dict[str, StructType] = {
     "settlements": SETTLEMENTS,
     "guarantees": GUARANTEES,
@@ -109,4 +119,5 @@ TABLES: dict[str, StructType] = {
     "memberships": MEMBERSHIPS,
     "portfolio": PORTFOLIO,
     "registry": REGISTRY,
+    "declarations": DECLARATIONS,
 }

@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """Lazy handles on the nine inputs of one data folder."""
+    """Lazy handles on the inputs of one data folder."""
 
     spark: SparkSession
     base_dir: str

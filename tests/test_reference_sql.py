@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from claimscore.operators import claims, contract_history, enrich, history, quality, reconcile, reports, rules, scope
+from claimscore.operators import (
+    absences, claims, contract_history, enrich, history, members, quality, reconcile, register, reports, rules, scope,
+)
 from claimscore.plans import monthly, queries
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
@@ -72,6 +74,10 @@ CASES = {
     "timeline_match_outcome": reconcile.TIMELINE_MATCH_OUTCOME_SQL,
     "contract_history": contract_history.CONTRACT_HISTORY_SQL,
     "settlement_quarantine": monthly.SETTLEMENT_QUARANTINE_SQL,
+    "absence_spells": absences.ABSENCE_SPELLS_SQL,
+    "claim_register": register.CLAIM_REGISTER_SQL,
+    "member_score_comparison": members.MEMBER_SCORE_COMPARISON_SQL,
+    "claims_outside_membership": members.CLAIMS_OUTSIDE_MEMBERSHIP_SQL,
     "monthly_score_changes": monthly.MONTHLY_SCORE_CHANGES_SQL,
 }
 
