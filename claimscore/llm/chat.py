@@ -19,14 +19,19 @@ def perspectives(conversations: DataFrame, part_turns: int = 512) -> DataFrame:
     no view. Rows that repeat are one turn, and turns with the same number follow each
     other by name and text. A null role is the speaker ``unknown``, a null text is
     empty, a null turn comes first, and rows without a conv_id are left out.
-    Turn markers inside a text are broken up, so that it cannot end its turn.
+    Turn markers inside a text or a speaker's name are broken up, and line breaks in a name become spaces, so
+    that neither can end its turn or open another.
     """
+
+    def harmless(value: Column) -> Column:
+        return F.regexp_replace(value, r"<\|", "< |")
+
     turns = conversations.where("conv_id IS NOT NULL").select(
         "conv_id",
         F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part"),
         "turn",
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|", "< |").alias("text"),
+        harmless(F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"[\r\n]+", " ")).alias("role"),
+        harmless(F.coalesce("text", F.lit(""))).alias("text"),
     )
     speakers = turns.where("role != 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
     parts = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))

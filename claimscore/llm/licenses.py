@@ -57,8 +57,8 @@ SAME_WORDS = {
 }
 
 
-# A line that names a holder and a year in either order, with the comment signs before it.
-COPYRIGHT_LINE = r"(?m)^[ \t*#/;-]*+(?:copyright[ \t]+(?:©|\(c\)|\d{4}|[^\n]{1,200}?\b(?:19|20)\d{2}\b)|©|\(c\)[ \t]*\d{4})[^\n]*"
+# A line that names a holder and a year in either order, or leaves room for them, with the comment signs before it.
+COPYRIGHT_LINE = r"(?m)^[ \t*#/;-]*+(?:copyright[ \t]+(?:©|\(c\)|\d{4}|\[yyyy\]|[^\n]{1,200}?\b(?:19|20)\d{2}\b)|©|\(c\)[ \t]*\d{4})[^\n]*"
 
 
 def canonical(text: Column) -> Column:

@@ -1,11 +1,12 @@
 """Personal data in texts: fixed patterns, and further spans found by weak supervision.
 
 E-mail addresses, IP addresses, card and phone numbers that fit their patterns
-are always reported. Looser candidates (assigned secrets and bare numbers) are
-judged by labelers that look at their form, at lists of known prefixes and names
-and at the words before them. No labeler is trusted: expectation-maximisation
-estimates from their agreement how reliable each one is, and a logistic
-regression trained on the resulting probabilities decides on each candidate.
+are always reported. Looser candidates (assigned secrets, numbers in any
+grouping, bank accounts and names of persons) are judged by labelers that look at their
+form, at lists of known prefixes and names, at the words before them and at how varied they are.
+No labeler is trusted: expectation-maximisation estimates from their agreement
+how reliable each one is, and a logistic regression trained on the resulting
+probabilities decides on each candidate from the votes and from traits of the span and its surroundings.
 """
 
 from __future__ import annotations
@@ -20,20 +21,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "secret", "number")
+KINDS = (*BASE_KINDS, "secret", "number", "iban", "name")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SECRET = re.compile(r"""[=:][ ]{0,3}["']?([A-Za-z0-9+/_-]{16,}+)""")
-_NUMBER = re.compile(r"(?<![0-9A-Za-z.])[0-9]{7,19}+(?![0-9A-Za-z])")
+_SECRET = re.compile(r"""[=:][ ]{0,3}["'`]?([A-Za-z0-9!#$%&*+@^_~-][^\s"'`<>()\[\]{},;:=]{5,}+)""")
+_NUMBER = re.compile(r"(?<![0-9A-Za-z.,/_-])\(?[0-9](?:[ .()-]{0,2}[0-9]){6,18}+(?![0-9A-Za-z_/]|[.,-][0-9])")
+_IBAN = re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]){11,30}+(?![0-9A-Za-z])")
 _DIGIT = re.compile("[0-9]")
 
 # Names under which secrets are assigned, and words that announce a personal number.
 SECRET_NAMES = frozenset("token secret password passwd pwd key apikey api_key auth credential bearer".split())
-NUMBER_NAMES = frozenset("account iban card phone tel mobile fax ssn passport member customer patient id no number".split())
+NUMBER_NAMES = frozenset(
+    "account iban card phone tel mobile cell fax call ssn social passport member customer patient id no number".split()
+)
+PERSON_NAMES = frozenset("mr mrs ms miss dr prof name contact dear signed sincerely regards patient customer employee".split())
+_TITLES = "|".join(sorted(word.capitalize() for word in PERSON_NAMES))
+_NAME = re.compile(rf"(?<![^\W_])(?!(?:{_TITLES})\b)([A-Z][a-zà-öø-ÿ]+)(?: [A-Z]\.)?(?:[ -][A-Z][a-zà-öø-ÿ]+){{1,2}}(?![^\W_])")
+# Common first names in English, German, French and Spanish.
+FIRST_NAMES = frozenset(
+    """Alice Anna Antonio Carlos Carmen Charles Charlotte Christine Claire Daniel David Elena Elizabeth Emily Emma Eva
+    Francisco Frank George Hans Isabel James Jean Jennifer John Jonas Jose Joseph Juan Julia Julie Karl Klaus Laura Linda
+    Louis Lucas Lucia Luis Manuel Marco Maria Marie Mark Martin Mary Matthew Michael Miguel Nicolas Patricia Paul Pedro
+    Peter Philippe Pierre Robert Sarah Sofia Sophie Stefan Susan Thomas Ursula Werner William""".split()
+)
+# Countries whose bank accounts have an IBAN, the most frequent ones.
+IBAN_COUNTRIES = frozenset("AT BE BG CH CZ DE DK EE ES FI FR GB GR HR HU IE IT LT LU LV NL NO PL PT RO SE SI SK".split())
+# Groupings of telephone and social security numbers, and of dates, amounts, years and versions.
+PERSONAL_NUMBER = re.compile(r"\([0-9]{3}\)[ -]?[0-9]{3}[ -][0-9]{4}|[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}")
+PLAIN_NUMBER = re.compile(
+    r"[0-9]{4}[.-][0-9]{2}[.-][0-9]{2}|[0-9]{1,2}[.-][0-9]{1,2}[.-][0-9]{4}|[0-9]{1,3}(?:[ .][0-9]{3})+"
+    r"|(?:19|20)[0-9]{2}[ -]+(?:19|20)[0-9]{2}|[0-9]{1,3}(?:\.[0-9]{1,3}){2,}[.-][0-9]+"
+)
 # First digits of payment cards.
 CARD_PREFIXES = ("34", "37", "4", "51", "52", "53", "54", "55", "6011", "65")
 
@@ -76,39 +98,73 @@ def base_spans(text: str | None) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _votes(kind: int, value: str, before: list[str], quoted: bool) -> tuple[int, int, int, int]:
+    """What the labelers of form, lists, surroundings and variety say of a candidate: 1, 0 or -1 for no opinion."""
+    digits = "".join(c for c in value if "0" <= c <= "9")
+    varied = int(len(set(value)) >= min(8, len(value) // 2 + 1))
+    if kind == 4:
+        mixed = bool(digits) and any(c.isalpha() for c in value)
+        return int(mixed), int(bool(SECRET_NAMES & set(before))), int(quoted), varied
+    if kind == 5:
+        form = 1 if PERSONAL_NUMBER.fullmatch(value) else 0 if PLAIN_NUMBER.fullmatch(value) else -1
+        if len(digits) >= 12:
+            form = int(_luhn(digits))
+        known = int(digits.startswith(CARD_PREFIXES)) if 12 <= len(digits) <= 19 else -1
+        return form, known, int(bool(NUMBER_NAMES & set(before))), int(len(set(digits)) >= min(5, len(digits) // 2 + 1))
+    if kind == 6:
+        plain = value.replace(" ", "")
+        check = int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+        return int(check), int(value[:2] in IBAN_COUNTRIES), int(bool(NUMBER_NAMES & set(before))), varied
+    first, last = re.split("[ -]", value)[:: len(re.split("[ -]", value)) - 1]
+    return -1, int(first in FIRST_NAMES), int(bool(PERSON_NAMES & set(before))), int(last not in FIRST_NAMES)
+
+
+def _traits(value: str, text: str, start: int, end: int) -> tuple[int, ...]:
+    """Yes-or-no traits of a span and its surroundings, for the classifier alone."""
+    return (
+        int(len(value) >= 16),
+        int(not value.isalnum()),
+        int(value.lower() != value != value.upper()),
+        int(text[max(0, start - 2) : start].endswith((": ", "= ", ":", "="))),
+        int(text[end : end + 1] in ("", "\n")),
+    )
+
+
 def candidates(text: str | None, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int, tuple]]:
-    """Looser spans outside ``base``: (start, kind, end, votes), each vote 1, 0 or -1 for no opinion."""
-    if not text or not _DIGIT.search(text):
+    """Looser spans outside ``base``: (start, kind, end, pattern), the pattern being the votes followed by the traits."""
+    if not text:
         return []
-    found, after = [], 0
-    places = [(*m.span(1), 4) for m in _SECRET.finditer(text)] + [(*m.span(), 5) for m in _NUMBER.finditer(text)]
-    for start, end, kind in sorted(places):
+    places = [(*m.span(1), 4) for m in _SECRET.finditer(text)]
+    if _DIGIT.search(text):
+        places += [(*m.span(), 5) for m in _NUMBER.finditer(text)] + [(*m.span(), 6) for m in _IBAN.finditer(text)]
+    names = ((m, text[max(0, m.start() - 12) : m.start()].lower()) for m in _NAME.finditer(text))
+    places += [(*m.span(), 7) for m, before in names if m[1] in FIRST_NAMES or PERSON_NAMES & set(re.findall("[a-z]+", before))]
+    found, after, free = [], 0, 0
+    # Where candidates overlap, the first counts, and of those that begin together the most particular.
+    for start, end, kind in sorted(places, key=lambda p: (p[0], -p[2])):
         while after < len(base) and base[after][2] <= start:
             after += 1
-        if after < len(base) and base[after][0] < end or found and found[-1][2] > start:
+        if start < free or after < len(base) and base[after][0] < end:
             continue
         value = text[start:end]
-        before = re.findall("[a-z_]+", text[max(0, start - 30) : start].lower())[-2:]
         if kind == 4:
-            mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-            form, known = int(mixed), int(bool(SECRET_NAMES & set(before)))
-            context = int(text[start - 1] in "\"'")
-        else:
-            form = int(_luhn(value)) if len(value) >= 12 else -1
-            known = int(value.startswith(CARD_PREFIXES)) if 12 <= len(value) <= 19 else -1
-            context = int(bool(NUMBER_NAMES & set(before)))
-        spread = int(len(set(value)) >= min(8, len(value) // 2 + 1))
-        found.append((start, kind, end, (form, known, context, spread)))
+            value = value.rstrip(".!?")
+            end = start + len(value)
+        before = re.findall("[a-z_]+", text[max(0, start - 30) : start].lower())[-2:]
+        votes = _votes(kind, value, before, text[start - 1 : start] in ("'", '"', "`"))
+        found.append((start, kind, end, (votes, *_traits(value, text, start, end))))
+        free = end
     return found
 
 
-def fit_votes(patterns: dict[tuple, int], rounds: int = 50) -> dict[tuple, float]:
-    """The probability that a candidate with each (kind, votes) pattern is personal data.
+def fit_votes(patterns: dict[tuple, int], rounds: int = 50, trust: float = 0.1) -> dict[tuple, float]:
+    """The probability that a candidate with each pattern (kind, votes, traits...) is personal data.
 
     Expectation-maximisation starts at the share of labelers in favour and estimates,
     per kind, how often there is personal data and how each labeler votes on
-    it and on other text. The classifier is then fitted to those probabilities,
-    each pattern weighted by its count.
+    it and on other text. Labelers are taken to be right four times in five to begin with, which counts as
+    much as ``trust`` times the candidates; so where no text holds personal data, none is made up. The
+    classifier is then fitted to those probabilities, each pattern weighted by its count.
     """
     if not patterns:
         return {}
@@ -120,15 +176,18 @@ def fit_votes(patterns: dict[tuple, int], rounds: int = 50) -> dict[tuple, float
         odds = np.zeros(len(keys))
         for own in (kind == k for k in np.unique(kind)):
             yes, no = count[own] * truth[own], count[own] * (1 - truth[own])
-            odds[own] = np.log((yes.sum() + 1) / (no.sum() + 1))
+            odds[own], prior = np.log((yes.sum() + 1) / (no.sum() + 1)), 1 + trust * count[own].sum()
             for vote in votes[own].T:
                 for value in (0, 1):
                     chosen = vote == value
-                    right = (yes[chosen].sum() + value + 0.5) / (yes[vote >= 0].sum() + 2)
-                    wrong = (no[chosen].sum() + 1.5 - value) / (no[vote >= 0].sum() + 2)
+                    right = (yes[chosen].sum() + prior * (0.8 if value else 0.2)) / (yes[vote >= 0].sum() + prior)
+                    wrong = (no[chosen].sum() + prior * (0.2 if value else 0.8)) / (no[vote >= 0].sum() + prior)
                     odds[np.flatnonzero(own)[chosen]] += np.log(right / wrong)
         truth = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    features = np.column_stack([kind == 4, kind == 5, *(votes.T == 1), *(votes.T == 0)]).astype(float)
+    traits = np.array([k[2:] for k in keys], float).reshape(len(keys), -1)
+    general = np.column_stack([np.ones(len(keys)), *(votes.T == 1), *(votes.T == 0), traits])
+    # Each kind has weights of its own.
+    features = np.hstack([general * (kind == k)[:, None] for k in np.unique(kind)])
     weights, share = np.zeros(features.shape[1]), count / count.sum()
     for _ in range(rounds):
         guess = 1 / (1 + np.exp(-features @ weights))
@@ -140,20 +199,20 @@ def fit_votes(patterns: dict[tuple, int], rounds: int = 50) -> dict[tuple, float
 def fit_classifier(docs: DataFrame, text: str = "text") -> dict[tuple, float]:
     """The span classifier for ``docs``, from the votes on all its candidates.
 
-    The driver receives the number of candidates of each pattern of votes; there
-    are two kinds of candidates and three answers from each of four labelers.
+    The driver receives the number of candidates of each pattern; four kinds of candidates, three answers
+    from each of four labelers and five traits bound the patterns, whatever the size of ``docs``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
             for value in batch.column(0).to_pylist():
-                seen.update((kind, votes) for _, kind, _, votes in candidates(value, base_spans(value)))
-        columns = [pa.array([k for k, _ in seen], pa.int32()), pa.array([v for _, v in seen], pa.list_(pa.int32()))]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(seen.values(), pa.int64())], ["kind", "votes", "n"])
+                seen.update((kind, *pattern) for _, kind, _, pattern in candidates(value, base_spans(value)))
+        columns = [pa.array([[*k[1], *k[2:]] for k in seen], pa.list_(pa.int32())), pa.array(seen.values(), pa.int64())]
+        yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen], pa.int32()), *columns], ["kind", "pattern", "n"])
 
-    counts = docs.select(text).mapInArrow(count, "kind int, votes array<int>, n long").groupBy("kind", "votes").sum("n")
-    return fit_votes({(r[0], tuple(r[1])): r[2] for r in counts.collect()})
+    counts = docs.select(text).mapInArrow(count, "kind int, pattern array<int>, n long").groupBy("kind", "pattern").sum("n")
+    return fit_votes({(r[0], tuple(r[1][:4]), *r[1][4:]): r[2] for r in counts.collect()})
 
 
 def with_personal_data(
@@ -183,7 +242,7 @@ def with_personal_data(
             texts, rows = batch.column(at).to_pylist(), []
             for value in texts:
                 base = base_spans(value)
-                more = [(s, k, e) for s, k, e, votes in candidates(value, base) if known.get((k, votes), 0.0) >= 0.5]
+                more = [(s, k, e) for s, k, e, pattern in candidates(value, base) if known.get((k, *pattern), 0.0) >= 0.5]
                 rows.append(sorted(base + more))
             columns = list(batch.columns)
             if redact:

@@ -164,8 +164,8 @@ def with_weight(docs: DataFrame, model: QualityModel, text: str = "text") -> Dat
     """``docs`` with ``log_weight`` and ``kept``, replacing columns with these names.
 
     ``log_weight`` is the mean log ratio of a text's n-grams, so that long texts
-    don't outweigh others; an empty or null text has 0. ``kept`` says that it
-    lies above the model's cut.
+    don't outweigh others. ``kept`` says that it lies above the model's cut; a
+    text without words (empty or null too) has nothing to judge, weighs 0 and is not kept.
     """
     ratio = docs.sparkSession.sparkContext.broadcast(model.log_ratio)
 
@@ -176,7 +176,9 @@ def with_weight(docs: DataFrame, model: QualityModel, text: str = "text") -> Dat
             found = map(ngrams.of, texts)
             yield pd.Series([float(ratio.value[f].mean()) if len(f) else 0.0 for f in found], dtype="float64")
 
-    return docs.withColumn("log_weight", weigh(F.col(text))).withColumn("kept", F.col("log_weight") > model.cut)
+    return docs.withColumn("log_weight", weigh(F.col(text))).withColumn(
+        "kept", (F.col("log_weight") > model.cut) & F.coalesce(F.col(text).rlike(r"[\p{L}\p{N}]"), F.lit(False))
+    )
 
 
 def with_sample(

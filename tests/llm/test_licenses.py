@@ -30,3 +30,13 @@ def test_common_licences_with_headings_and_holders(spark):
     assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0", "ISC", "BSD-2-Clause"} <= set(texts)
     got = {r.doc_id: r.text_license for r in find_licenses(documents(spark, [text for _, text in given])).collect()}
     assert [got[i] for i in range(len(given))] == [name for name, _ in given]
+
+
+def test_a_filled_in_appendix_is_recognised(spark):
+    apache = max((text for name, text in known_texts() if name == "Apache-2.0"), key=len)
+    template = "Copyright [yyyy] [name of copyright owner]"
+    assert template in apache
+    # Made-up holders.
+    given = [apache.replace(template, line) for line in (template, "Copyright 2019 A. Person", "Copyright (c) Acme Inc. 2020-2021")]
+    got = {r.doc_id: r.text_license for r in find_licenses(documents(spark, [*given, given[1] + " No."])).collect()}
+    assert [got[i] for i in range(4)] == ["Apache-2.0"] * 3 + [None]

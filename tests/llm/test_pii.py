@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from claimscore.llm.pii import BASE_KINDS, KINDS, base_spans, fit_votes, with_personal_data
+from claimscore.llm.pii import BASE_KINDS, KINDS, base_spans, candidates, fit_votes, with_personal_data
 from tests.llm.texts import ODD, documents
 
 PATTERNS = {
@@ -72,6 +72,42 @@ def test_found_and_redacted(spark):
     assert with_personal_data(docs.where("false")).count() == 0
 
 
+def test_common_forms_are_found_and_look_alikes_left(spark):
+    # Made-up people, numbers and passwords; the bank account is a documented example.
+    wanted = [
+        ("call (212) 555-0199 after six", "number", "(212) 555-0199"),
+        ("my phone is 212-555-0199, ring twice", "number", "212-555-0199"),
+        ("his ssn 078-05-1120 was printed", "number", "078-05-1120"),
+        ("pay to account DE89 3704 0044 0532 0130 00 today", "iban", "DE89 3704 0044 0532 0130 00"),
+        ("the password: hunter2", "secret", "hunter2"),
+        ("with password = sTr0ng!pass, then log in", "secret", "sTr0ng!pass"),
+        ("Dear Maria Lopez, thank you", "name", "Maria Lopez"),
+        ("signed Thomas A. Keller", "name", "Thomas A. Keller"),
+    ]
+    plain = [
+        "released on 2020-01-02 as planned", "about 10 000 000 people", "from 1990 - 1995 only", "note: something important",
+        "see chapter: introduction", "the Golden Gate Bridge is long", "version 1.2.3-4567890", "FR12 is a road", "ratio 3:4 or 12:30:45",
+        "Paul said no", "pages 100-105, 200-210", "a list: alpha, beta", "https://example.org/page",
+    ]
+    texts = [text for text, *_ in wanted] + plain
+    got = {r.doc_id: r.pii for r in with_personal_data(documents(spark, texts)).collect()}
+    found = [[text_of(texts[i], span) for span in got[i]] for i in range(len(texts))]
+    assert [(*pair, value) for pair, value in zip(found, texts)][: len(wanted)] == [((kind, value), text) for text, kind, value in wanted]
+    assert not any(found[len(wanted) :])
+
+
+def test_a_digit_elsewhere_changes_nothing(spark):
+    secret = 'api_key = "made-up-correct-horse-battery"'
+    docs = documents(spark, [secret, f"{secret} 1"])
+    one, other = (r.pii for r in with_personal_data(docs).where("doc_id IS NOT NULL").orderBy("doc_id").collect())
+    assert one == other
+
+
+def test_long_texts_of_candidates_take_linear_time():
+    for run in ("= a" * 100_000, ":" * 300_000, "A" * 300_000, "Ab " * 100_000, "AB12" * 70_000, "1 (" * 100_000, "=" + "!" * 300_000):
+        candidates(run, [])
+
+
 def text_of(text: str, span) -> tuple[str, str]:
     return span.kind, text[span.start : span.end]
 

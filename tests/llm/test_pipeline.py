@@ -17,7 +17,7 @@ def test_stages_drop_faults_and_keep_clean_documents(spark, tmp_path):
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     got = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert set(got) == {None, *range(40), len(texts) - 1}
+    assert set(got) == {*range(40), len(texts) - 1}
     assert all(got[i].decoded == clean[i] for i in range(40))
     assert got[len(texts) - 1].decoded.endswith("write to [email]")
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -51,6 +51,8 @@ def test_odd_rows(spark):
     kept = {r.doc_id: r.kept for r in with_weight(docs, fit_quality(docs, labels)).collect()}
     assert len(kept) == docs.count() and kept[len(ODD)] and not kept[len(ODD) + 1]
     no_labels = fit_quality(docs, labels.where("false"))
-    assert with_weight(docs, no_labels).where("kept").count() == docs.count()
+    # Without labels only texts without words go.
+    left_out = {r.doc_id for r in with_weight(docs, no_labels).where("NOT kept").collect()}
+    assert left_out == {None, *(i for i, t in enumerate(ODD) if not any(c.isalnum() for c in t or ""))}
     none = docs.where("false")
     assert with_sample(with_weight(none, fit_quality(none, labels)), 0.5).count() == 0
