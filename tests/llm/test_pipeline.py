@@ -37,3 +37,14 @@ def test_every_group_keeps_a_row_where_an_id_has_several_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert sorted(map(tuple, kept.collect())) == sorted([rows[0], rows[2], rows[4], rows[5]])
+
+
+def test_other_columns_pass_every_stage_unchanged(spark, tmp_path):
+    names = ["kept", "log_weight", "n_words", "n_hit", "items", "spans", "pii", "fingerprint", "component_id", "simhash"]
+    texts = [" ".join(some_words(i, 50)) for i in range(9)]
+    docs = documents(spark, texts).where("doc_id IS NOT NULL").selectExpr("*", *[f"'own ' || doc_id AS {n}" for n in names])
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    wanted = sorted(map(tuple, docs.collect()))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert sorted(map(tuple, stage(spark, docs, str(tmp_path)).collect())) == wanted, name
