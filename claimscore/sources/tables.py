@@ -3,7 +3,7 @@
 Each table is one Parquet dataset ``<base_dir>/<name>.parquet`` (a file or a
 folder of files), or, when ``base_dir`` is ``catalog:<database>``, the catalog
 table ``<database>.<name>`` conformed to the declared names and types. Reads
-use the declared schema so that filters and column pruning reach the scan.
+give the declared columns so that filters and column pruning reach the scan.
 """
 
 from __future__ import annotations
@@ -28,9 +28,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if base_dir.startswith(CATALOG_PREFIX):
         database = base_dir[len(CATALOG_PREFIX) :]
         return conform_columns(spark.table(f"{database}.{name}" if database else name), name)
-    path = table_path(base_dir, name)
-    check_columns(spark.read.parquet(path).columns, name)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    path, declared = table_path(base_dir, name), TABLES[name]
+    found = spark.read.parquet(path)
+    check_columns(found.columns, name)
+    types = {f.name: f.dataType for f in found.schema}
+    if all(types.get(f.name) == f.dataType for f in declared):
+        return found.select(*declared.fieldNames())
+    return spark.read.schema(declared).parquet(path)
 
 
 @dataclass(frozen=True)
