@@ -142,8 +142,8 @@ def person_contract_lists(claims: DataFrame) -> DataFrame:
     return lists.where("item IS NULL AND size(others_all) > 1").select(*PERSON, "loss_date", "others_all")
 
 
-def _recurrence_probes(dates: DataFrame, tolerance: int) -> DataFrame:
-    """For each person and claim date, the buckets of earlier dates that can match.
+def recurrence_probes(dates: DataFrame, tolerance: int, keys: tuple[str, ...] = PERSON) -> DataFrame:
+    """For each person (``keys``) and claim date, the buckets of earlier dates that can match.
 
     Band k (k = 1, 2, ...) holds the earlier dates 365k + 2 - T to 365k + 2 + T
     days before; only bands that reach back to the person's first date are
@@ -155,7 +155,7 @@ def _recurrence_probes(dates: DataFrame, tolerance: int) -> DataFrame:
     bands = F.floor((d - F.col("first_day") - 2 + tolerance) / 365).cast("int")
     probes = (
         dates.where(F.col("loss_date").isNotNull())
-        .select(*PERSON, "loss_date", d.alias("_d"), bands.alias("_bands"))
+        .select(*keys, "loss_date", d.alias("_d"), bands.alias("_bands"))
         .where(F.col("_bands") >= 1)
     )
 
@@ -165,21 +165,22 @@ def _recurrence_probes(dates: DataFrame, tolerance: int) -> DataFrame:
         return F.sequence(first, last)
 
     touched = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.col("_bands")), buckets)))
-    return probes.select(*PERSON, "loss_date", "_d", F.explode(touched).alias("_bucket"))
+    return probes.select(*keys, "loss_date", "_d", F.explode(touched).alias("_bucket"))
 
 
-def _bucketed(df: DataFrame, tolerance: int, date_col: str) -> DataFrame:
+def bucketed(df: DataFrame, tolerance: int, date_col: str) -> DataFrame:
+    """Earlier dates with the bucket in which :func:`recurrence_probes` looks for them."""
     width = 2 * tolerance + 1
     return df.withColumn("_bucket", F.floor(_day(date_col) / width).cast("int"))
 
 
 def recurrence_counts(claims: DataFrame, dates: DataFrame, tolerance: int) -> DataFrame:
     """Per person and claim date: distinct earlier (claim, date, guarantee) about whole years before."""
-    probes = _recurrence_probes(dates, tolerance)
+    probes = recurrence_probes(dates, tolerance)
     # The earlier side needs no window column, so it is taken from the per-date
     # counts before the rule table's person partitioning: the band join
     # distributes it by (person, bucket) itself.
-    earlier = _bucketed(
+    earlier = bucketed(
         person_dates(claims)
         .where(F.col("loss_date").isNotNull())
         .select(*PERSON, F.col("loss_date").alias("earlier_date"), "n_triples"),
@@ -194,8 +195,8 @@ def recurrence_counts(claims: DataFrame, dates: DataFrame, tolerance: int) -> Da
 
 def recurrence_matches(claims: DataFrame, dates: DataFrame, tolerance: int) -> DataFrame:
     """Per person and claim date, each matching earlier (claim, date, guarantee) and the gap in days."""
-    probes = _recurrence_probes(dates, tolerance)
-    earlier = _bucketed(
+    probes = recurrence_probes(dates, tolerance)
+    earlier = bucketed(
         dated_triples(claims).select(
             *PERSON,
             F.col("claim_id").alias("earlier_claim_id"),

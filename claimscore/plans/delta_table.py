@@ -59,41 +59,64 @@ class DeltaTable:
         known = self.log().where(F.col("unit").isin([int(u) for u in units])).select("unit").distinct().collect()
         return sorted({int(u) for u in units} - {r["unit"] for r in known})
 
-    def parts(self) -> list[str]:
-        """Folders that make up the table: the last compaction's and those added since."""
+    def parts(self, without: int | None = None) -> list[str]:
+        """Folders that make up the table: a compaction's and those added since; ``without`` leaves one unit out."""
         log = self.log()
-        last = log.where("replaces IS NOT NULL").agg(F.max(F.struct("version", "replaces", "folder"))).first()[0]
-        since = log.where((F.col("version") > (last["replaces"] if last else 0)) & F.col("replaces").isNull())
+        units = log.where("unit IS NOT NULL").groupBy("unit").agg(
+            F.min("version").alias("first"), F.max(F.struct("version", "folder")).alias("last")
+        )
+        units = units.select("first", "last.*", F.col("unit").eqNullSafe(F.lit(without)).alias("left_out"))
+        outdated = units.where("first < version OR left_out").collect()
+        compactions = log.where("replaces IS NOT NULL").orderBy(F.desc("version")).select("replaces", "folder").collect()
+        # A compaction holds an outdated part if the unit was there before it and has a later version.
+        held = next(
+            (c for c in compactions
+             if not any(u["first"] <= c["replaces"] and (u["left_out"] or u["version"] > c["replaces"]) for u in outdated)),
+            None,
+        )
+        since = units.where((F.col("version") > (held["replaces"] if held else 0)) & ~F.col("left_out"))
         added = since.where("folder IS NOT NULL").orderBy("version").select("folder").collect()
-        return ([last["folder"]] if last else []) + [r["folder"] for r in added]
+        return ([held["folder"]] if held else []) + [r["folder"] for r in added]
 
-    def add(self, partials: DataFrame, units: list[int]) -> None:
-        """Add the partial totals of ``units``, each as a version of its own.
+    def write(self, partials: DataFrame, units: list[int]) -> dict[int, str | None]:
+        """Write the partial totals of ``units`` without adding them yet; the folder of each, None if it has no rows.
 
         ``partials`` has the table's columns and ``unit``. All units are written in
         one pass; large ones are split over several files and tasks.
         """
-        if not units:
-            return
         attempt = f"parts/{uuid.uuid4().hex}"
         rows = partials.select(F.col("unit").cast("long").alias("unit"), *self.schema.fieldNames()).hint("rebalance", "unit")
         rows.write.mode("errorifexists").partitionBy("unit").parquet(self._path(attempt))
         written = self.spark.read.schema(StructType([*self.schema.fields]).add("unit", LongType())).parquet(self._path(attempt))
         filled = {r["unit"] for r in written.select("unit").distinct().collect()}
+        return {u: f"{attempt}/unit={u}" if u in filled else None for u in sorted(units)}
+
+    def commit(self, written: dict[int, str | None]) -> None:
+        """Add written units, each as a version of its own, in place of what the table holds of them."""
         version = self.log().agg(F.max("version")).first()[0] or 0
-        self._append_log(
-            [(version + i, u, f"{attempt}/unit={u}" if u in filled else None, None) for i, u in enumerate(sorted(units), 1)]
-        )
+        self._append_log([(version + i, unit, folder, None) for i, (unit, folder) in enumerate(written.items(), 1)])
+
+    def add(self, partials: DataFrame, units: list[int]) -> None:
+        """Write and commit the partial totals of ``units``."""
+        if units:
+            self.commit(self.write(partials, units))
+
+    def unit_folder(self, unit: int) -> str | None:
+        """The folder of a unit's last version, None if it has no rows."""
+        return self.log().where(F.col("unit") == unit).agg(F.max(F.struct("version", "folder"))["folder"]).first()[0]
+
+    def rows(self, folders: list[str | None]) -> DataFrame:
+        """The partial totals in some of the table's folders, not combined."""
+        filled = [self._path(f) for f in folders if f]
+        return self.spark.read.schema(self.schema).parquet(*filled) if filled else self.spark.createDataFrame([], self.schema)
 
     def read(self) -> DataFrame:
         """The current table: one row for each key."""
         return self._combined(self.parts())
 
     def _combined(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*map(self._path, parts))
-        return rows if len(parts) == 1 else self.combine(rows)
+        rows = self.rows(parts)
+        return rows if len(parts) < 2 else self.combine(rows)
 
     def compact(self, min_parts: int = 2) -> bool:
         """Combine the parts into one if there are ``min_parts`` or more; the table's rows stay the same."""

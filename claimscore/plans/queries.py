@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimscore.config import DEFAULT
 from claimscore.operators import claims as claims_ops
-from claimscore.operators import absences, enrich, history, identity, members, reconcile, register, reports, rules, scope
+from claimscore.operators import (
+    absences, declarations, enrich, history, identity, members, reconcile, register, reports, rules, scope, thresholds,
+)
 from claimscore.operators.claims import rollup_claims as _rollup
 from claimscore.operators.contract_history import contract_history as _contract_history
 from claimscore.operators.explain import claim_summary_column
@@ -351,6 +353,11 @@ def rule_firing_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.rule_firing_summary(scored_claims(spark, base_dir))
 
 
+def rule_threshold_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    claims = _staged_claims(spark, base_dir)
+    return thresholds.rule_threshold_curve(_enriched(spark, base_dir, claims), claims)
+
+
 def score_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.score_distribution(fraud_score(spark, base_dir))
 
@@ -447,6 +454,16 @@ def claim_register(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{run_dir}/register")
 
 
+def declaration_scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every declared claim scored from what its member declared until then, written as the job's current table."""
+    out = job_dir(spark, "declaration_scoring_job", base_dir)
+    run_dir = new_run(out)
+    scored = declarations.score_declarations(load_tables(spark, base_dir).declarations)
+    write_new(scored, f"{run_dir}/scored_declarations")
+    finish_run(spark, out, run_dir)
+    return spark.read.schema(scored.schema).parquet(f"{run_dir}/scored_declarations")
+
+
 def absence_spells(spark: SparkSession, base_dir: str) -> DataFrame:
     return absences.absence_spells(load_tables(spark, base_dir).settlements)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimscore.operators.claims import rollup_claims
 from claimscore.plans import queries
+from claimscore.plans.corrections import correct_month
 from claimscore.plans.export import export_scored_claims, read_csv, write_csv
 from claimscore.session import job_dir
 from claimscore.plans.jobs import run_claim_scoring_job
@@ -211,3 +212,38 @@ def test_each_stage_of_the_scoring_job_is_counted(spark):
         counts = {r["stage"]: r["rows_after"] for r in result.checks.collect()}
         assert counts == {"guarantee": 2, "timeline": 3, "headcount": 3, "scoring": 3}
         assert sorted((r["claim_id"], r["headcount"]) for r in result.output.collect()) == [("c1", 2), ("c1", 2), ("c2", None)]
+
+
+def test_a_month_delivered_again_takes_the_place_of_its_first_delivery(spark, tmp_path):
+    # Made-up lines: the second delivery of 202102 corrects one claim, drops one and adds one.
+    kept = [settlement("1", "A", "2019-01-01", partition=202101), settlement("2", "A", "2019-01-01", partition=202101)]
+    first = [settlement(c, "A", "2019-01-01", gross="0.00", partition=202102) for c in ("1", "3")]
+    second = [settlement(c, "A", "2019-01-01", gross="7.00", partition=202102) for c in ("1", "4")]
+    later = [settlement("1", "A", "2019-01-01", partition=202103)]
+    months = [202101, 202102, 202103]
+    delivered = spark.createDataFrame(kept + first + later, SETTLEMENTS)
+    corrected = spark.createDataFrame(kept + second + later, SETTLEMENTS)
+    for compacted in (False, True):
+        table = claims_table(spark, str(tmp_path / f"claims-{compacted}"))
+        add_partitions(table, delivered, months)
+        assert not compacted or table.compact()
+        for _ in range(2):
+            changes = correct_month(table, corrected, 202102, str(tmp_path / f"changes-{compacted}"))
+            found = {r["claim_id"]: (r["change"], r["gross_before"], r["gross_after"]) for r in changes.collect()}
+            assert found == {"1": ("changed", 200, 207), "3": ("removed", 0, None), "4": ("added", None, 7)}
+            assert same(table.read(), rollup_claims(corrected))
+        assert table.log().where("unit = 202102").count() == 2
+        assert table.compact() and len(table.parts()) == 1 and same(table.read(), rollup_claims(corrected))
+
+
+def test_a_correction_stopped_before_its_commit_is_found_again(spark, tmp_path, monkeypatch):
+    delivered = spark.createDataFrame([settlement("1", "A", "2019-01-01", gross="0.00")], SETTLEMENTS)
+    corrected = spark.createDataFrame([settlement("1", "A", "2019-01-01", gross="7.00")], SETTLEMENTS)
+    table, out = claims_table(spark, str(tmp_path / "claims")), str(tmp_path / "changes")
+    add_partitions(table, delivered, [202101])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(type(table), "commit", lambda *_: None)
+        correct_month(table, corrected, 202101, out)
+    assert same(table.read(), rollup_claims(delivered))
+    assert correct_month(table, corrected, 202101, out).count() == 1
+    assert same(table.read(), rollup_claims(corrected))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from claimscore.operators import (
-    absences, claims, contract_history, enrich, history, members, quality, reconcile, register, reports, rules, scope,
+    absences, claims, contract_history, declarations, enrich, history, members, quality, reconcile, register, reports,
+    rules, scope, thresholds,
 )
 from claimscore.plans import monthly, queries
 from tests.compare import assert_same_rows
@@ -78,6 +79,8 @@ CASES = {
     "claim_register": register.CLAIM_REGISTER_SQL,
     "member_score_comparison": members.MEMBER_SCORE_COMPARISON_SQL,
     "claims_outside_membership": members.CLAIMS_OUTSIDE_MEMBERSHIP_SQL,
+    "declaration_scoring_job": declarations.SCORE_DECLARATIONS_SQL,
+    "rule_threshold_curve": thresholds.RULE_THRESHOLD_CURVE_SQL,
     "monthly_score_changes": monthly.MONTHLY_SCORE_CHANGES_SQL,
 }
 
