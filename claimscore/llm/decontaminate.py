@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -11,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimscore.session import work_dir
+
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _NORMAL = bytes(
@@ -42,7 +47,7 @@ def _windows(items: list, window: int) -> dict[str, tuple[int, set[str]]]:
 
 
 def find_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text", max_benchmark_mb: int = 256
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text", part_mb: float = 4
 ) -> DataFrame:
     """``docs`` with the words that benchmark items share with each text.
 
@@ -53,51 +58,67 @@ def find_benchmark_passages(
     a null text has no words, and an item without an id marks words but is not
     listed. Columns of ``docs`` with the names of the new ones are replaced.
 
-    The benchmark is sent to every task, so its size is checked first: more than
-    ``max_benchmark_mb`` of text is an error.
+    An automaton takes up to a hundred times the room of its items' texts, on the
+    driver and in every task. So items are dealt into parts of about ``part_mb`` of text,
+    each with an automaton of its own, and the texts are scanned by one part after the other. An item is never cut.
     """
+    work_dir(docs.sparkSession)
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_benchmark_mb * 1e6:
-        raise ValueError(f"the benchmark holds {size / 1e6:.0f} MB of text; the automaton takes {max_benchmark_mb}")
-    windows = docs.sparkSession.sparkContext.broadcast(
-        _windows(benchmark.select("item_id", "text").distinct().collect(), window)
-    )
+    parts, items = max(1, math.ceil(size / (part_mb * 1e6))), benchmark.select("item_id", "text").distinct()
+    found = docs.drop(*_FOUND_TYPE.names)
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        found = _scan_part(found.checkpoint() if part else found, _windows(own, window), text)
+    return found
 
-    def scan(automaton: ahocorasick.Automaton, text: str | None) -> dict:
-        words = normal_words(text)
-        found = {"n_words": len(words), "n_hit": 0, "items": [], "spans": []}
-        spaced = _spaced(words)
-        matches = list(automaton.iter(spaced)) if words and len(automaton) else []
-        if not matches:
-            return found
-        gaps = np.flatnonzero(np.frombuffer(spaced.encode("latin-1"), np.uint8) == 32)
-        last = np.searchsorted(gaps, [end for end, _ in matches])
-        edges = np.zeros(len(words) + 1, np.int64)
-        np.add.at(edges, last - [size for _, (size, _) in matches], 1)
-        np.add.at(edges, last, -1)
-        hit = np.cumsum(edges)[:-1] > 0
-        turns = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]])))
-        places = [m.span() for m in _WORD.finditer(text)]
-        runs = zip(turns[::2].tolist(), turns[1::2].tolist())
-        found["spans"] = [{"start": places[a][0], "end": places[b - 1][1]} for a, b in runs]
-        return found | {"n_hit": int(hit.sum()), "items": sorted(set().union(*(ids for _, (_, ids) in matches)))}
-
-    kept = docs.drop("n_words", "n_hit", "items", "spans")
-    at = kept.columns.index(text)
+
+def _scan(automaton: ahocorasick.Automaton, text: str | None, earlier: dict | None) -> dict:
+    """What an automaton finds in a text, together with what ``earlier`` ones found."""
+    words = normal_words(text)
+    found = earlier or {"n_words": len(words), "n_hit": 0, "items": [], "spans": []}
+    spaced = _spaced(words)
+    matches = list(automaton.iter(spaced)) if words and len(automaton) else []
+    if not matches:
+        return found
+    gaps = np.flatnonzero(np.frombuffer(spaced.encode("latin-1"), np.uint8) == 32)
+    last = np.searchsorted(gaps, [end for end, _ in matches])
+    edges = np.zeros(len(words) + 1, np.int64)
+    np.add.at(edges, last - [size for _, (size, _) in matches], 1)
+    np.add.at(edges, last, -1)
+    hit = np.cumsum(edges)[:-1] > 0
+    places = [m.span() for m in _WORD.finditer(text)]
+    for span in found["spans"]:
+        hit[bisect_left(places, (span["start"],)) : bisect_left(places, (span["end"],))] = True
+    turns = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]])))
+    runs = zip(turns[::2].tolist(), turns[1::2].tolist())
+    return {
+        "n_words": len(words),
+        "n_hit": int(hit.sum()),
+        "items": sorted(set(found["items"]).union(*(ids for _, (_, ids) in matches))),
+        "spans": [{"start": places[a][0], "end": places[b - 1][1]} for a, b in runs],
+    }
+
+
+def _scan_part(docs: DataFrame, windows: dict[str, tuple[int, set[str]]], text: str) -> DataFrame:
+    """``docs`` scanned for some items' windows; what earlier scans found stands in its last columns."""
+    sent = docs.sparkSession.sparkContext.broadcast(windows)
+    again = docs.columns[-len(_FOUND_TYPE) :] == _FOUND_TYPE.names
+    at, kept = docs.columns.index(text), docs.columns[: -len(_FOUND_TYPE)] if again else docs.columns
 
     def scan_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = ahocorasick.Automaton()
-        for spaced, found in windows.value.items():
+        for spaced, found in sent.value.items():
             automaton.add_word(spaced, found)
         if len(automaton):
             automaton.make_automaton()
         for batch in batches:
-            rows = pa.array([scan(automaton, t) for t in batch.column(at).to_pylist()], _FOUND_TYPE)
-            names = [*batch.schema.names, *(f.name for f in _FOUND_TYPE)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *rows.flatten()], names)
+            before = batch.select(_FOUND_TYPE.names).to_pylist() if again else repeat(None)
+            rows = [_scan(automaton, t, found) for t, found in zip(batch.column(at).to_pylist(), before)]
+            columns = [*batch.columns[: len(kept)], *pa.array(rows, _FOUND_TYPE).flatten()]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, *_FOUND_TYPE.names])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(scan_all, f"{schema}, {FOUND}")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema[: len(kept)])
+    return docs.mapInArrow(scan_all, f"{schema}, {FOUND}")
 
 
 _SPAN_TYPE = pa.struct([("start", pa.int32()), ("end", pa.int32())])

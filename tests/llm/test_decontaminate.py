@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 
-import pytest
-
 from claimscore.llm.decontaminate import find_benchmark_passages
 from tests.llm.texts import ODD, documents, some_words
 
@@ -42,7 +40,8 @@ def test_hits_equal_plain_search(spark):
         "Été ÉTÉ 漢字 été 漢字",
         " ".join(b * 200),
     ]
-    found = find_benchmark_passages(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    docs, benchmark = documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")
+    found = find_benchmark_passages(docs, benchmark)
     got = {r.doc_id: r for r in found.collect()}
     assert len(got) == len(texts) + 1 and got[None].n_words == 0
     for i, text in enumerate(texts):
@@ -50,12 +49,13 @@ def test_hits_equal_plain_search(spark):
         marked = " ".join(text[s.start : s.end] for s in got[i].spans)
         assert len(plain_words(marked)) == got[i].n_hit
     assert texts[len(ODD)][got[len(ODD)].spans[0].start :].startswith(a[3])
+    # Several automata, one after the other, find the same.
+    in_parts = find_benchmark_passages(docs, benchmark, part_mb=0.0002)
+    assert in_parts.columns == found.columns and {r.doc_id: r for r in in_parts.collect()} == got
 
 
-def test_empty_tables_clashing_columns_and_size_check(spark):
+def test_empty_tables_and_clashing_columns(spark):
     docs = documents(spark, ["one two"]).selectExpr("*", "'x' AS items", "1 AS n_hit")
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r.n_hit for r in find_benchmark_passages(docs, none).collect()] == [0, 0]
     assert find_benchmark_passages(docs.where("false"), none).count() == 0
-    with pytest.raises(ValueError, match="MB"):
-        find_benchmark_passages(docs, spark.createDataFrame([(1, "x" * 100)], none.schema), max_benchmark_mb=0)
