@@ -107,21 +107,29 @@ def _worker_tokenizer(tokenizer_json: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode_part(tokenizer: Tokenizer, asked: pa.Table) -> pa.Table:
-    """The ids of each block's words of one part, every distinct word encoded once."""
+def _encode_part(tokenizer: Tokenizer, asked: Iterator[pa.RecordBatch], known_words: int) -> Iterator[pa.RecordBatch]:
+    """The ids of each block's words of one part, every distinct word encoded once.
+
+    The word lists come in batches, so that a task holds the ids of the part's distinct
+    words and one batch. Beyond ``known_words`` it starts afresh, and words that come again are encoded again.
+    """
     ids: dict[str, list[int]] = {}
-    answers = []
-    for packed in asked.column("words"):
-        own = _unpack(packed.as_py())
-        words = _pieces(own["words"].decode(), _numbers(own["lengths"]))
-        new = [w for w in words if w not in ids]
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            ids.update(zip(some, (e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))))
-        found = [ids[w] for w in words]
-        flat = np.fromiter(chain.from_iterable(found), np.int64)
-        answers.append(_pack(ids=flat, lengths=np.array(list(map(len, found)))))
-    return pa.table({"block": asked.column("block"), "part": asked.column("part"), "ids": pa.array(answers, pa.binary())})
+    for batch in asked:
+        answers = []
+        for packed in batch.column("words"):
+            own = _unpack(packed.as_py())
+            words = _pieces(own["words"].decode(), _numbers(own["lengths"]))
+            if len(ids) > known_words:
+                ids.clear()
+            new = [w for w in words if w not in ids]
+            for at in range(0, len(new), 10_000):
+                some = new[at : at + 10_000]
+                ids.update(zip(some, (e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+            found = [ids[w] for w in words]
+            flat = np.fromiter(chain.from_iterable(found), np.int64)
+            answers.append(_pack(ids=flat, lengths=np.array(list(map(len, found)))))
+        columns = [batch.column("block"), batch.column("part"), pa.array(answers, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["block", "part", "ids"])
 
 
 class _BlockWords:
@@ -156,6 +164,7 @@ def encode_and_decode(
     full: bool = True,
     block_chars: int = 1 << 25,
     parts: int | None = None,
+    known_words: int = 1 << 20,
 ) -> DataFrame:
     """Ids of each text and the text that they decode to, one row per row of ``docs``.
 
@@ -164,8 +173,9 @@ def encode_and_decode(
     the tokenizer's own on whole texts: words end where no token of its
     split pattern goes on, and its special tokens are words of their own. A null text counts as empty. Key values may repeat or be null.
 
-    ``block_chars`` bounds the texts that one task holds at a time and ``parts`` is
-    the number of tasks that share the distinct words.
+    ``block_chars`` bounds the texts that one task holds at a time, ``parts`` is
+    the number of tasks that share the distinct words, and ``known_words`` bounds
+    the distinct words whose ids such a task keeps.
     """
     spark = docs.sparkSession
     work_dir(spark)
@@ -206,8 +216,8 @@ def encode_and_decode(
         if texts:
             yield full_block()
 
-    def encode(asked: pa.Table) -> pa.Table:
-        return _encode_part(_worker_tokenizer(tokenizer_json), asked)
+    def encode(asked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _encode_part(_worker_tokenizer(tokenizer_json), asked, known_words)
 
     def restore(texts: pa.Table, answers: pa.Table) -> pa.Table:
         """The texts of one block: word numbers select ids, and ids the bytes of pieces."""

@@ -23,8 +23,8 @@ def test_ids_and_texts_equal_whole_encoding(spark):
     real = [r.text for r in spark.read.parquet(f"{data_dir('odd')}/documents.parquet").select("text").limit(200).collect()]
     texts = [*ODD, *TRICKY, *real]
     docs = documents(spark, texts).selectExpr("*", "1 AS block", "2 AS ids").repartition(3)
-    for block_chars in (1000, 1 << 25):
-        rows = encode_and_decode(docs, block_chars=block_chars).collect()
+    for block_chars, known_words in ((1000, 20), (1 << 25, 1 << 20)):
+        rows = encode_and_decode(docs, block_chars=block_chars, known_words=known_words).collect()
         got = {r.doc_id: r for r in rows}
         assert len(rows) == len(texts) + 1 and got[None].n_tokens == 0
         for i, text in enumerate(texts):
