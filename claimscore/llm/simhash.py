@@ -66,8 +66,9 @@ def _cut_trie(prints: DataFrame, part_rows: int) -> list[tuple[int, int]]:
     """Prefixes (bits, length) that cut the trie into parts of at most ``part_rows`` fingerprints.
 
     Each pass counts the fingerprints of every part that is still too large by
-    their next eight bits, so the driver receives at most 256 counts for each
-    of them, and there are at most (rows / ``part_rows``) of them.
+    their next bits. From 2 ** 30 fingerprints on parts grow with their number, so that at
+    most 2 ** 14 are too large in any pass; many of them are cut by four bits
+    instead of eight, and the driver never receives more than 2 ** 18 counts.
     """
     parts: list[tuple[int, int]] = []
     large, depth = [0], 0
@@ -85,13 +86,15 @@ def _cut_trie(prints: DataFrame, part_rows: int) -> list[tuple[int, int]]:
 
     while large:
         inside = prints.where(F.shiftrightunsigned("simhash", BITS - depth).isin(large)) if depth else prints
-        depth += 8
+        bits = min(8 if len(large) <= 1 << 10 else 4, BITS - depth)
+        depth += bits
         prefix = F.shiftrightunsigned("simhash", BITS - depth).alias("prefix")
         counts = {r[0] % (1 << depth): r[1] for r in inside.groupBy(prefix).count().collect()}
+        part_rows = max(part_rows, sum(counts.values()) >> 14)
         under: dict[int, dict[int, int]] = {prefix: {} for prefix in large}
         for value, n in counts.items():
-            under[value >> 8][value] = n
-        large = [p for prefix, own in under.items() for p in split(prefix, depth - 8, own)]
+            under[value >> bits][value] = n
+        large = [p for prefix, own in under.items() for p in split(prefix, depth - bits, own)]
     return parts
 
 

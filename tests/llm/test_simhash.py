@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -94,3 +95,12 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(100, 300)] + [(1000, i) for i in range(1001, 1400)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 100 for i in range(100, 301)}, **{i: 1000 for i in range(1000, 1400)}}
+
+
+def test_the_trie_is_cut_into_parts_that_hold_every_fingerprint_once(spark):
+    # 1,500 prefixes of 16 bits with three fingerprints each, which differ in their last bits only.
+    values = [prefix * 43 << 48 | last for prefix in range(1500) for last in (0, 1, 2)]
+    signed = [(v - (1 << 64) if v >> 63 else v,) for v in values]
+    parts = simhash._cut_trie(spark.createDataFrame(signed, "simhash long"), 2)
+    inside = Counter((v >> 64 - length, length) for v in values for length in {length for _, length in parts})
+    assert sum(inside[part] for part in parts) == len(values) and all(inside[part] <= 2 for part in parts)
