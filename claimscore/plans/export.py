@@ -47,18 +47,34 @@ def _unescape(col: Column) -> Column:
 
 
 # Text with line breaks inside fields can't be split when it is read, so each file
-# is one task's work; a scored claim takes some hundred bytes.
+# is one task's work. Most scored claims take some hundred bytes, but one whose
+# person has thousands of contracts takes megabytes, so bytes are bounded as well.
 ROWS_PER_FILE = 250_000
+BYTES_PER_FILE = 64 * 1024 * 1024
+_SHORT_ROW = 1024
 
 
-def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_csv(
+    df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, bytes_per_file: int = BYTES_PER_FILE
+) -> None:
     """Write header-bearing delimited text with quoted multi-line fields to a new ``path``.
 
-    No file holds more than ``rows_per_file`` rows, so a large table is read back by many tasks.
+    No file holds more than ``rows_per_file`` rows or, unless a single row is longer,
+    much more than ``bytes_per_file`` bytes of text, so a large table is read back by
+    many tasks. Rows of up to 1 KB, 16 KB, 256 KB and so on go to files of their own,
+    each with as many rows as fit. ``df`` is read once for each of these lengths that
+    occurs, so it should be a written table.
     """
     strings = _string_columns(df.schema)
     encoded = df.select(*[(_escape(F.col(c)) if c in strings else F.col(c)).alias(c) for c in df.columns])
-    encoded.write.mode("errorifexists").options(maxRecordsPerFile=rows_per_file, **CSV_OPTIONS).csv(path)
+    length = sum((F.coalesce(F.octet_length(c), F.lit(0)).cast("long") for c in sorted(strings)), F.lit(0))
+    power = F.greatest(F.lit(0), F.ceil(F.log(16.0, length / _SHORT_ROW))).cast("int")
+    powers = sorted(r[0] for r in encoded.select(power).distinct().collect()) or [0]
+    for k in powers:
+        rows = encoded.where(power == k) if len(powers) > 1 else encoded
+        limit = min(rows_per_file, max(1, bytes_per_file // (_SHORT_ROW * 16**k)))
+        mode = "errorifexists" if k == powers[0] else "append"
+        rows.write.mode(mode).options(maxRecordsPerFile=limit, **CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -46,6 +46,15 @@ def test_a_large_text_export_is_read_back_by_several_tasks(spark):
     assert back.rdd.getNumPartitions() > 3 and same(back, df)
 
 
+def test_long_rows_get_text_files_of_bounded_size(spark):
+    # Every tenth row is 20 KB long, as a claim that lists hundreds of others.
+    df = spark.range(1000).selectExpr("id", "repeat('line 1\nline', if(id % 10 = 0, 2000, 1)) AS text").coalesce(1)
+    path = tempfile.mkdtemp(prefix="claimscore-csv-") + "/out"
+    write_csv(df, path, bytes_per_file=300_000)
+    assert max(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path)) <= 310_000
+    assert same(read_csv(spark, path, df.schema), df)
+
+
 def test_scored_export_reads_back_unchanged(spark):
     base = data_dir("sf0.001")
     scored = queries.scored_claims(spark, base)
