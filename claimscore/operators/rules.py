@@ -19,7 +19,10 @@ a third of all claims):
   earlier date): each claim date asks only for the few buckets that can hold a
   match, so no person's dates are paired all with all;
 * the join back to the claims is a sort-merge join that AQE may split on a
-  skewed (person, date) key, or a broadcast when the rule table is small.
+  skewed (person, date) key, or a broadcast when the rule table is small;
+* where lists are joined back, the claims of a placeholder's date are dealt out to
+  several tasks (:func:`crowded_dates`): each of them gets lists of thousands of items,
+  which AQE doesn't see in the size of the claims.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from claimscore.functions.columns import CLAIM_KEY, PERSON, is_yearly_recurrence
 from claimscore.operators.claims import CLAIMS_CTE
 from claimscore.operators.enrich import ENRICHED_CTE, HEADCOUNT_CTE, TIMELINED_PREFIX
 from claimscore.operators.history import dated_triples, person_contract_firsts, person_dates
+from claimscore.operators.lookup import BROADCAST_MAX_ROWS
 
 _OTHER_ITEM = "struct<contract_id:string,claim_id:string,loss_date:date,guarantee_code:string>"
 _EVIDENCE_ITEM = "struct<claim_id:string,loss_date:date,guarantee_code:string>"
@@ -290,15 +294,54 @@ def person_rules(
     return table if rec is None else _join_by_date(table, rec)
 
 
-def join_person_rules(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Attach the rule table to each row by person and loss date (NULL dates match NULL)."""
-    rule_cols = [c for c in table.columns if c not in (*PERSON, "loss_date")]
+# Items that the claims of one person and date may list together before they are
+# dealt out to several tasks: some 25 MB of text.
+LISTED_PER_PART = 500_000
+
+
+def crowded_dates(claims: DataFrame, listed: int = LISTED_PER_PART) -> DataFrame | None:
+    """Persons' loss dates whose claims may list more than ``listed`` items, and the ``_parts`` to deal them into.
+
+    A claim lists no more other contracts than its person has claims, so only persons
+    with over sqrt(``listed``) claims count. They are few, at most one for as many claims.
+    None without such a date.
+    """
+    dated = claims.where(person_known() & F.col("loss_date").isNotNull())
+    busy = dated.groupBy(*PERSON).agg(F.count(F.lit(1)).alias("_all")).where(F.col("_all") * F.col("_all") > listed)
+    by_date = dated.join(F.broadcast(busy), list(PERSON)).groupBy(*PERSON, "loss_date", "_all").count()
+    parts = F.ceil(F.col("count") * F.col("_all") / listed).cast("int")
+    crowded = by_date.select(*PERSON, "loss_date", parts.alias("_parts")).where("_parts > 1")
+    found = crowded.limit(BROADCAST_MAX_ROWS + 1).collect()
+    if len(found) > BROADCAST_MAX_ROWS:
+        return crowded
+    return F.broadcast(claims.sparkSession.createDataFrame(found, crowded.schema)) if found else None
+
+
+def join_person_rules(rows: DataFrame, table: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
+    """Attach the rule table to each row by person and loss date (NULL dates match NULL).
+
+    The rows of ``crowded`` dates are dealt into parts by claim, and each part gets
+    its own copy of the date's rules.
+    """
+    if crowded is not None:
+        keys, columns = [*PERSON, "loss_date"], rows.columns
+        parts = F.coalesce("_parts", F.lit(1))
+        table = table.join(crowded, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        dealt = rows.join(crowded, keys, "left").withColumn("_part", F.pmod(F.xxhash64("claim_id"), parts).cast("int"))
+        joined = _join_person_rules(dealt.select(*columns, "_part"), table.drop("_parts"), ["_part"])
+        return joined.drop("_part")
+    return _join_person_rules(rows, table, [])
+
+
+def _join_person_rules(rows: DataFrame, table: DataFrame, more_keys: list[str]) -> DataFrame:
+    keys = [*PERSON, *more_keys]
+    rule_cols = [c for c in table.columns if c not in (*keys, "loss_date")]
     t = table.select(
-        *[F.col(c).alias(f"_p_{c}") for c in (*PERSON, "loss_date")],
+        *[F.col(c).alias(f"_p_{c}") for c in (*keys, "loss_date")],
         *[F.col(c).alias(f"_r_{c}") for c in rule_cols],
         F.lit(True).alias("_r_matched"),
     )
-    cond = [rows[c] == t[f"_p_{c}"] for c in PERSON] + [rows["loss_date"].eqNullSafe(t["_p_loss_date"])]
+    cond = [rows[c] == t[f"_p_{c}"] for c in keys] + [rows["loss_date"].eqNullSafe(t["_p_loss_date"])]
     joined = rows.join(t, cond, "left")
     return joined.select(*[rows[c] for c in rows.columns], *[F.col(f"_r_{c}") for c in rule_cols], "_r_matched")
 
@@ -325,9 +368,15 @@ def rule_columns(thresholds: Thresholds = DEFAULT.thresholds) -> dict[str, Colum
     }
 
 
-def with_rules(rows: DataFrame, table: DataFrame, names: list[str], thresholds: Thresholds = DEFAULT.thresholds) -> DataFrame:
-    """Rows with the named per-row rule columns."""
-    joined = join_person_rules(rows, table)
+def with_rules(
+    rows: DataFrame,
+    table: DataFrame,
+    names: list[str],
+    thresholds: Thresholds = DEFAULT.thresholds,
+    crowded: DataFrame | None = None,
+) -> DataFrame:
+    """Rows with the named per-row rule columns; ``crowded`` as for :func:`join_person_rules`."""
+    joined = join_person_rules(rows, table, crowded)
     cols = rule_columns(thresholds)
     out = joined.withColumns({name: cols[name] for name in names})
     return out.select(*rows.columns, *names)
@@ -346,7 +395,7 @@ def annual_recurrence(claims: DataFrame, thresholds: Thresholds = DEFAULT.thresh
 def recurrence_evidence(claims: DataFrame, thresholds: Thresholds = DEFAULT.thresholds) -> DataFrame:
     """Each claim with the earlier claims that make it a yearly recurrence, newest first."""
     table = person_rules(claims, thresholds, calendar=False, contracts=False, recurrence="evidence")
-    return with_rules(claims.select(*CLAIM_KEY), table, ["evidence"], thresholds)
+    return with_rules(claims.select(*CLAIM_KEY), table, ["evidence"], thresholds, crowded_dates(claims))
 
 
 def recurrence_pairs(claims: DataFrame, thresholds: Thresholds = DEFAULT.thresholds) -> DataFrame:
@@ -389,7 +438,7 @@ def contract_multiplicity(claims: DataFrame) -> DataFrame:
 def other_contract_evidence(claims: DataFrame, thresholds: Thresholds = DEFAULT.thresholds) -> DataFrame:
     """Each claim with one example earlier or same-day claim per other contract of its person."""
     table = person_contract_lists(claims)
-    return with_rules(claims.select(*CLAIM_KEY), table, ["others"], thresholds)
+    return with_rules(claims.select(*CLAIM_KEY), table, ["others"], thresholds, crowded_dates(claims))
 
 
 def _calendar_rule(claims: DataFrame, names: list[str], thresholds: Thresholds) -> DataFrame:

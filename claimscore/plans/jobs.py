@@ -32,6 +32,7 @@ from claimscore.operators.explain import explanation_column
 from claimscore.operators.quality import check_row_count, check_unique, row_count_report
 from claimscore.operators.rules import (
     amendment_points,
+    crowded_dates,
     inception_points,
     person_rules,
     score_column,
@@ -106,7 +107,8 @@ def score_claims(enriched: DataFrame, claims: DataFrame, config: JobConfig = DEF
     """
     th, w = config.thresholds, config.weights
     table = person_rules(claims, th, calendar=False, contracts=True, recurrence="evidence")
-    rows = with_rules(enriched, table, ["recurrence_count", "evidence", "contract_count", "others"], th)
+    names = ["recurrence_count", "evidence", "contract_count", "others"]
+    rows = with_rules(enriched, table, names, th, crowded_dates(claims))
     scored = rows.withColumns(
         {
             "inception_delay": F.datediff("effective_date", "loss_date"),

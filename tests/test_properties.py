@@ -17,6 +17,7 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimscore.functions.columns import CLAIM_KEY
 from claimscore.config import DEFAULT
@@ -190,3 +191,25 @@ def test_hot_identity_is_reduced_to_one_row_per_date(spark):
         expected = sum(n for b, n in per_date.items() if (a - b).days >= 366 and ((a - b).days - 2 + 30) % 365 <= 60)
         assert (got[a]["recurrence_count"] or 0) == expected
         assert got[a]["contract_count"] == 40
+
+
+def test_claims_of_a_crowded_date_are_dealt_out_to_several_tasks(spark):
+    # Each claim of the placeholder lists its other contracts, so a date with many of its claims is much work.
+    lines = [settlement(f"c{i}", f"K{i}", "2020-01-01" if i % 2 else "2021-02-01", last="HOT") for i in range(80)]
+    claims = claims_of(spark, lines + [settlement("d", "K1", "2020-01-01"), settlement("e", "K2", None, last="HOT")])
+    table = rules.person_rules(claims, calendar=False)
+    crowded = rules.crowded_dates(claims, listed=400)
+    assert rules.crowded_dates(claims) is None and sorted(r["_parts"] for r in crowded.collect()) == [8, 8]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        names = ["evidence", "others", "contract_count"]
+        got = rules.with_rules(claims, table, names, crowded=crowded)
+        tasks = got.where("last_name = 'HOT' AND loss_date = '2020-01-01'").select(F.spark_partition_id()).distinct().count()
+        assert tasks > 1
+        assert sorted(got.collect(), key=repr) == sorted(rules.with_rules(claims, table, names).collect(), key=repr)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
